@@ -368,3 +368,285 @@ def sector_median(spark, data_dir):
     """Median return on capital employed per sector."""
     (payloads,) = _tables(spark, data_dir, "payloads")
     return P.sector_median(_ratio_columns(payloads))
+
+
+# ---------------------------------------------------------------- chart responses
+
+
+def chart_bars(spark, data_dir):
+    """One row per bar position of every chart response."""
+    from tickerlake.sources import chart as C
+    (payloads,) = _tables(spark, data_dir, "payloads")
+    return C.chart_bars(C.decode_chart(payloads))
+
+
+def chart_dividends(spark, data_dir):
+    """Dated dividends of every chart response."""
+    from tickerlake.sources import chart as C
+    (payloads,) = _tables(spark, data_dir, "payloads")
+    return C.chart_dividends(C.decode_chart(payloads))
+
+
+def chart_splits(spark, data_dir):
+    """Dated splits of every chart response."""
+    from tickerlake.sources import chart as C
+    (payloads,) = _tables(spark, data_dir, "payloads")
+    return C.chart_splits(C.decode_chart(payloads))
+
+
+def chart_errors(spark, data_dir):
+    """Chart responses that failed, with the reason."""
+    from tickerlake.sources import chart as C
+    (payloads,) = _tables(spark, data_dir, "payloads")
+    return C.chart_errors(C.decode_chart(payloads))
+
+
+def chart_meta(spark, data_dir):
+    """Exchange zone and price precision per symbol from its newest chart."""
+    from tickerlake.sources import chart as C
+    (payloads,) = _tables(spark, data_dir, "payloads")
+    return C.chart_meta(payloads)
+
+
+def round_prices(spark, data_dir):
+    """Chart bar prices rounded half to even at each response's precision."""
+    from tickerlake.operators.history import round_prices as _round
+    from tickerlake.sources import chart as C
+    (payloads,) = _tables(spark, data_dir, "payloads")
+    return _round(C.chart_bars(C.decode_chart(payloads))).select(
+        "payload_id", "pos", "open", "high", "low", "close", "adj_close")
+
+
+def price_history(spark, data_dir, auto_adjust=True, actions=True):
+    """Finished price history per symbol from its newest usable chart response."""
+    from tickerlake.operators.history import price_history as _history
+    from tickerlake.sources.chart import newest_decodable_charts
+    (payloads,) = _tables(spark, data_dir, "payloads")
+    return _history(newest_decodable_charts(payloads), auto_adjust, actions)
+
+
+def price_history_failures(spark, data_dir):
+    """Symbols without a usable chart response, with the reason of their newest failure."""
+    from tickerlake.sources import chart as C
+    (payloads,) = _tables(spark, data_dir, "payloads")
+    errors = C.chart_errors(C.decode_chart(payloads))
+    usable = C.newest_decodable_charts(payloads).select("symbol")
+    fetched = payloads.select("payload_id", "fetched_at")
+    newest = (errors.join(usable, "symbol", "left_anti").join(fetched, "payload_id")
+              .groupBy("symbol")
+              .agg(F.max(F.struct("fetched_at", "payload_id", "reason", "message")).alias("e")))
+    return newest.select("symbol", F.col("e.payload_id").alias("payload_id"),
+                         F.col("e.reason").alias("reason"), F.col("e.message").alias("message"))
+
+
+def bars_with_actions(spark, data_dir):
+    """Each symbol's chart bars joined to its dividends and splits on the exact timestamp."""
+    from tickerlake.operators.history import bars_with_actions as _bwa
+    from tickerlake.sources.chart import newest_decodable_charts
+    (payloads,) = _tables(spark, data_dir, "payloads")
+    return _bwa(newest_decodable_charts(payloads))
+
+
+def corporate_actions(spark, data_dir, which="actions"):
+    """Each symbol's dividends and splits as one action history."""
+    from tickerlake.operators.history import corporate_actions as _ca
+    from tickerlake.sources.chart import newest_decodable_charts
+    (payloads,) = _tables(spark, data_dir, "payloads")
+    return _ca(newest_decodable_charts(payloads), which)
+
+
+# ---------------------------------------------------------------- embedded state
+
+
+def _all_modules(payloads):
+    from tickerlake.sources.embedded import quote_pages, store_modules
+    return store_modules(quote_pages(payloads))
+
+
+def _newest_modules(payloads):
+    from tickerlake.sources.embedded import newest_quote_pages, store_modules
+    return store_modules(newest_quote_pages(payloads))
+
+
+def embedded_store(spark, data_dir):
+    """Quote-summary modules of every quote page as unwrapped JSON text."""
+    (payloads,) = _tables(spark, data_dir, "payloads")
+    return _all_modules(payloads)
+
+
+def financial_statements(spark, data_dir):
+    """Income, balance-sheet and cash-flow items per period from every quote page."""
+    from tickerlake.operators.statements import financial_statements as _fs
+    (payloads,) = _tables(spark, data_dir, "payloads")
+    return _fs(_all_modules(payloads))
+
+
+def earnings_history(spark, data_dir):
+    """Revenue and earnings history and quarterly results from every quote page."""
+    from tickerlake.operators.statements import earnings_history as _eh
+    (payloads,) = _tables(spark, data_dir, "payloads")
+    return _eh(_all_modules(payloads))
+
+
+def esg_scores(spark, data_dir):
+    """Scalar sustainability scores of every quote page."""
+    from tickerlake.operators.statements import esg_scores as _esg
+    from tickerlake.sources.embedded import quote_pages, store_entries
+    (payloads,) = _tables(spark, data_dir, "payloads")
+    return _esg(store_entries(quote_pages(payloads)))
+
+
+def earnings_calendar(spark, data_dir):
+    """Upcoming earnings dates with estimates from every quote page."""
+    from tickerlake.operators.statements import earnings_calendar as _ec
+    (payloads,) = _tables(spark, data_dir, "payloads")
+    return _ec(_all_modules(payloads))
+
+
+def recommendations(spark, data_dir):
+    """Analyst rating changes per symbol in time order."""
+    from tickerlake.operators.statements import recommendations as _rec
+    (payloads,) = _tables(spark, data_dir, "payloads")
+    return _rec(_newest_modules(payloads))
+
+
+def company_info(spark, data_dir):
+    """Merged company profile per symbol."""
+    from tickerlake.operators.statements import company_info as _ci
+    from tickerlake.sources.embedded import newest_quote_pages, store_entries
+    (payloads,) = _tables(spark, data_dir, "payloads")
+    return _ci(store_entries(newest_quote_pages(payloads)))
+
+
+def latest_statement_items(spark, data_dir):
+    """EBIT and net income of each symbol's newest income statements."""
+    from tickerlake.operators.statements import financial_statements as _fs
+    from tickerlake.operators.statements import latest_statement_items as _lsi
+    (payloads,) = _tables(spark, data_dir, "payloads")
+    return _lsi(_fs(_newest_modules(payloads)))
+
+
+def period_growth(spark, data_dir):
+    """Latest quarterly cash per symbol and its growth."""
+    from tickerlake.operators.statements import financial_statements as _fs
+    from tickerlake.operators.statements import period_growth as _pg
+    (payloads,) = _tables(spark, data_dir, "payloads")
+    return _pg(_fs(_newest_modules(payloads)))
+
+
+def title_labels(spark, data_dir):
+    """Readable titles of statement item names."""
+    from tickerlake.operators.statements import financial_statements as _fs
+    from tickerlake.operators.statements import title_labels as _tl
+    (payloads,) = _tables(spark, data_dir, "payloads")
+    return _tl(_fs(_all_modules(payloads)))
+
+
+def unwrap_values(spark, data_dir):
+    """Every leaf of every quote page's embedded state with its unwrapped value."""
+    from tickerlake.sources.embedded import quote_pages, store_leaves
+    (payloads,) = _tables(spark, data_dir, "payloads")
+    return store_leaves(quote_pages(payloads)).select("payload_id", "path", "value_text",
+                                                      "value_num")
+
+
+def website_domains(spark, data_dir, prefix="https://logo.example/"):
+    """Company web host and a logo link built from it."""
+    from tickerlake.functions.text import website_domain
+    info = company_info(spark, data_dir)
+    site = info.groupBy("symbol").agg(
+        F.max(F.when(F.col("attribute") == "website", F.col("value_text"))).alias("website"))
+    domain = website_domain("website")
+    return site.select("symbol", domain.alias("domain")).select(
+        "symbol", "domain",
+        F.when(F.col("domain") == "", F.lit("")).otherwise(F.concat(F.lit(prefix), "domain"))
+        .alias("logo_url"))
+
+
+# ---------------------------------------------------------------- options and feeds
+
+
+def option_chain(spark, data_dir):
+    """Calls and puts of every options response."""
+    from tickerlake.sources.options import option_chain as _oc
+    (payloads,) = _tables(spark, data_dir, "payloads")
+    return _oc(payloads)
+
+
+def option_tables(spark, data_dir):
+    """Calls and puts of every options page."""
+    from tickerlake.sources.options import option_tables as _ot
+    (payloads,) = _tables(spark, data_dir, "payloads")
+    return _ot(html_rows(of_kind(payloads, "options_page")))
+
+
+def option_expirations(spark, data_dir):
+    """Each symbol's option expiry dates."""
+    from tickerlake.sources.options import option_expirations as _oe
+    (payloads,) = _tables(spark, data_dir, "payloads")
+    return _oe(payloads)
+
+
+def chain_for_expiry(spark, data_dir, as_of=None, expiration=None):
+    """Contracts of a named expiry, or per symbol the earliest on or after as_of."""
+    from tickerlake.operators.rankings import chain_for_expiry as _cfe
+    from tickerlake.sources.options import option_chain as _oc
+    payloads, bar_feed = _tables(spark, data_dir, "payloads", "bar_feed")
+    if expiration is None:
+        as_of = _resolve_as_of(bar_feed, as_of)
+    out = _cfe(_oc(payloads), as_of, _as_date(expiration))
+    return out.select("symbol", "expiration", "side", "contract_symbol", "strike", "last_price",
+                      "bid", "ask", "volume", "open_interest", "implied_volatility",
+                      "in_the_money")
+
+
+def quote_history(spark, data_dir):
+    """Daily adjusted close and volume from legacy quote responses."""
+    from tickerlake.sources.feeds import quote_history as _qh
+    (payloads,) = _tables(spark, data_dir, "payloads")
+    return _qh(payloads)
+
+
+def offset_bars(spark, data_dir):
+    """Bars decoded from intraday text feeds."""
+    from tickerlake.sources.feeds import offset_bars as _ob
+    (payloads,) = _tables(spark, data_dir, "payloads")
+    return _ob(payloads)
+
+
+def symbol_directory(spark, data_dir):
+    """Symbols listed in exchange directories."""
+    from tickerlake.sources.feeds import symbol_directory as _sd
+    (payloads,) = _tables(spark, data_dir, "payloads")
+    return _sd(payloads)
+
+
+def isin_lookup(spark, data_dir):
+    """Each symbol's ISIN from its newest search response."""
+    from tickerlake.sources.feeds import isin_lookup as _il
+    (payloads,) = _tables(spark, data_dir, "payloads")
+    return _il(newest_payloads(payloads, "isin_search"))
+
+
+def top_movers(spark, data_dir, k=100):
+    """Each day's top gainers, losers and most active symbols."""
+    from tickerlake.operators.rankings import top_movers as _tm
+    (bar_feed,) = _tables(spark, data_dir, "bar_feed")
+    return _tm(B.daily_bars(bar_feed), k)
+
+
+# ---------------------------------------------------------------- company tables
+
+
+def fundamentals_snapshot(spark, data_dir, as_of=None, exclude=()):
+    """One wide row of ratios per universe member."""
+    from tickerlake.plans.company import fundamentals_snapshot as _fs
+    listings, payloads, bar_feed = _tables(spark, data_dir, "listings", "payloads", "bar_feed")
+    return _fs(listings, payloads, _resolve_as_of(bar_feed, as_of), tuple(exclude))
+
+
+def company_metrics(spark, data_dir):
+    """One row of valuation, statistics, cash and income metrics per listed symbol."""
+    from tickerlake.plans.company import company_metrics as _cm
+    listings, payloads = _tables(spark, data_dir, "listings", "payloads")
+    return _cm(listings, payloads)

@@ -650,3 +650,37 @@ def company_metrics(spark, data_dir):
     from tickerlake.plans.company import company_metrics as _cm
     listings, payloads = _tables(spark, data_dir, "listings", "payloads")
     return _cm(listings, payloads)
+
+
+# ---------------------------------------------------------------- stored tables and streams
+
+
+def _run_dir(spark, name: str) -> str:
+    import uuid
+    from tickerlake.session import state_dir
+    return f"{state_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def merge_bar_feed(spark, data_dir):
+    """The stored bars table after merging the whole feed into an empty store."""
+    from tickerlake.plans.bar_store import merge_feed, read_bars
+    (bar_feed,) = _tables(spark, data_dir, "bar_feed")
+    store = _run_dir(spark, "bar-store")
+    merge_feed(spark, store, bar_feed)
+    return read_bars(spark, store)
+
+
+def incremental_ingest(spark, data_dir):
+    """Chart bars decoded from the payloads table read as a stream into a fresh store."""
+    from tickerlake.streaming.ingest import run_ingest
+    run = _run_dir(spark, "ingest")
+    return run_ingest(spark, data_dir, f"{run}/bars", f"{run}/checkpoint",
+                      file_glob="payloads.parquet")
+
+
+def stream_latest_price(spark, data_dir):
+    """Per-symbol latest close kept by a stream over the bar feed."""
+    from tickerlake.streaming.bars import run_latest_prices
+    run = _run_dir(spark, "latest-prices")
+    return run_latest_prices(spark, data_dir, f"{run}/table", f"{run}/checkpoint",
+                             file_glob="bar_feed.parquet")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.operators.windows import BY_SYMBOL, exact_mean
+from tickerlake.operators.windows import by_symbol, exact_mean
 
 RULES = ("cross_above", "near_rising", "near_falling", "volume_spike", "volume_dry")
 
@@ -18,20 +18,20 @@ RULES = ("cross_above", "near_rising", "near_falling", "volume_spike", "volume_d
 def screen_features(bars: DataFrame, n: int = 100, spike_k: int = 6,
                     dry_k: int = 20) -> DataFrame:
     """Every bar with c, ma, c_prev, ma_prev, trailing volume medians and an is_last flag."""
-    cur = BY_SYMBOL.rowsBetween(-(n - 1), 0)
-    prev = BY_SYMBOL.rowsBetween(-n, -1)
-    spike = BY_SYMBOL.rowsBetween(-spike_k, -1)
-    dry = BY_SYMBOL.rowsBetween(-dry_k, -1)
+    cur = by_symbol().rowsBetween(-(n - 1), 0)
+    prev = by_symbol().rowsBetween(-n, -1)
+    spike = by_symbol().rowsBetween(-spike_k, -1)
+    dry = by_symbol().rowsBetween(-dry_k, -1)
     return bars.select(
         "symbol", "ts", "adj_close", "volume",
         exact_mean("adj_close", cur).alias("ma"),
-        F.lag("adj_close").over(BY_SYMBOL).alias("adj_close_prev"),
+        F.lag("adj_close").over(by_symbol()).alias("adj_close_prev"),
         exact_mean("adj_close", prev).alias("ma_prev"),
         F.percentile("volume", F.lit(0.5)).over(spike).alias("median_spike"),
         F.count("volume").over(spike).alias("n_spike"),
         F.percentile("volume", F.lit(0.5)).over(dry).alias("median_dry"),
         F.count("volume").over(dry).alias("n_dry"),
-        F.lead("ts").over(BY_SYMBOL).isNull().alias("is_last"))
+        F.lead("ts").over(by_symbol()).isNull().alias("is_last"))
 
 
 def rule_conditions(band: float = 0.02, spike_k: int = 6, factor: float = 3.0,

@@ -10,7 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BY_SYMBOL = Window.partitionBy("symbol").orderBy("ts")
+
+
+def by_symbol():
+    """Each symbol's bars in time order."""
+    return Window.partitionBy("symbol").orderBy("ts")
 
 
 def exact_mean(c: str, frame) -> F.Column:
@@ -25,18 +29,18 @@ def exact_mean(c: str, frame) -> F.Column:
 
 def moving_average(bars: DataFrame, n: int = 100) -> DataFrame:
     """adj_close, its n-bar mean ending at each bar, and both one bar earlier."""
-    cur = BY_SYMBOL.rowsBetween(-(n - 1), 0)
-    prev = BY_SYMBOL.rowsBetween(-n, -1)
+    cur = by_symbol().rowsBetween(-(n - 1), 0)
+    prev = by_symbol().rowsBetween(-n, -1)
     return bars.select(
         "symbol", "ts", "adj_close",
         exact_mean("adj_close", cur).alias("ma"),
-        F.lag("adj_close").over(BY_SYMBOL).alias("adj_close_prev"),
+        F.lag("adj_close").over(by_symbol()).alias("adj_close_prev"),
         exact_mean("adj_close", prev).alias("ma_prev"))
 
 
 def trailing_median(c: str, k: int) -> F.Column:
     """Exact median of the k values before each row (fewer at the start)."""
-    return F.percentile(F.col(c), F.lit(0.5)).over(BY_SYMBOL.rowsBetween(-k, -1))
+    return F.percentile(F.col(c), F.lit(0.5)).over(by_symbol().rowsBetween(-k, -1))
 
 
 def trailing_volume_median(bars: DataFrame) -> DataFrame:
@@ -45,4 +49,4 @@ def trailing_volume_median(bars: DataFrame) -> DataFrame:
         "symbol", "ts", "volume",
         trailing_median("volume", 6).alias("median_6"),
         trailing_median("volume", 20).alias("median_20"),
-        F.count("volume").over(BY_SYMBOL.rowsBetween(-20, -1)).cast("int").alias("n_prev"))
+        F.count("volume").over(by_symbol().rowsBetween(-20, -1)).cast("int").alias("n_prev"))

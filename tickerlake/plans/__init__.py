@@ -1 +1,14 @@
 """End-to-end jobs that read a folder of tables and return a DataFrame, plus sinks."""
+
+from pathlib import Path
+
+_SQL_DIR = Path(__file__).with_name("sql")
+
+
+def query_sql() -> dict[str, str]:
+    """DuckDB SQL stating what some jobs return, keyed by job name.
+
+    Each file reads the tables as views named after them and is an
+    independent statement of the job's result, used to test the Spark jobs.
+    """
+    return {p.stem: p.read_text() for p in sorted(_SQL_DIR.glob("*.sql"))}

@@ -340,3 +340,26 @@ def exchange_time(bars: DataFrame, zones: DataFrame) -> DataFrame:
     return df.select("symbol", "interval", "ts", "fetched_at", "zone",
                      F.when(intraday, lt).alias("local_time"),
                      F.to_date(lt).alias("local_date"))
+
+
+def price_panel(daily: DataFrame, symbols: list[str], field: str = "close",
+                group_by: str = "field") -> DataFrame:
+    """Symbols side by side on the union of their timestamps.
+
+    The panel's width grows with the symbol count, so the caller names the
+    symbols; pivoting on an explicit list also spares Spark a pass to find
+    the distinct values.  ``group_by='symbol'`` gives one column per symbol
+    named ``<symbol>_<field>`` for several fields (``field`` may be a comma
+    list); ``group_by='field'`` orders them field first as ``<field>_<symbol>``.
+    With one field there is one column per symbol.
+    """
+    fields = [f.strip() for f in field.split(",")]
+    df = daily.filter(F.col("symbol").isin(*symbols))
+    aggs = [F.first(F.col(f), ignorenulls=True).alias(f) for f in fields]
+    wide = df.groupBy("ts").pivot("symbol", list(symbols)).agg(*aggs)
+    if len(fields) > 1 and group_by == "field":
+        # Columns grouped by field first: <field>_<symbol>.
+        order = [f"{s}_{f}" for f in fields for s in symbols]
+        return wide.select("ts", *[F.col(f"`{c}`").alias("_".join(reversed(c.rsplit("_", 1))))
+                                   for c in order])
+    return wide

@@ -684,3 +684,16 @@ def stream_latest_price(spark, data_dir):
     run = _run_dir(spark, "latest-prices")
     return run_latest_prices(spark, data_dir, f"{run}/table", f"{run}/checkpoint",
                              file_glob="bar_feed.parquet")
+
+
+def price_panel(spark, data_dir, universe="narrow", field="close"):
+    """Daily closes of one universe's symbols side by side, one column per symbol.
+
+    The universe's symbols are read first (a short list, one row per
+    member) and become the pivot's explicit column list.
+    """
+    bar_feed, listings = _tables(spark, data_dir, "bar_feed", "listings")
+    members = (listings.filter(F.col("universe") == universe)
+               .select(F.upper(F.trim("symbol")).alias("s")).distinct().orderBy("s"))
+    symbols = [r.s for r in members.collect()]
+    return B.price_panel(B.daily_bars(bar_feed, by_symbol=False), symbols, field)

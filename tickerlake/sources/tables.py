@@ -22,3 +22,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Lazily scan one stored table."""
     ensure_utc(spark)
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def read_delimited(spark: SparkSession, path: str, schema=None, sep: str = "\t",
+                   header: bool = True) -> DataFrame:
+    """Read universes, listings or snapshots stored as TSV or CSV with a header.
+
+    Give a schema for production reads; without one, every column is text.
+    """
+    reader = spark.read.option("sep", sep).option("header", header)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.csv(path)

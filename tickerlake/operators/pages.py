@@ -21,12 +21,16 @@ def _data_rows(rows: DataFrame) -> DataFrame:
     return rows.filter(~F.col("is_header"))
 
 
-def _header_of_tables(rows: DataFrame) -> DataFrame:
-    """The first header row of each table: (payload_id, table_pos, header)."""
-    return (rows.filter(F.col("is_header"))
-            .groupBy("payload_id", "table_pos")
-            .agg(F.min(F.struct("row_pos", "cells")).alias("_h"))
-            .select("payload_id", "table_pos", F.col("_h.cells").alias("header")))
+def with_table_header(rows: DataFrame) -> DataFrame:
+    """Rows with their table's first header row attached as ``header`` (NULL when none).
+
+    A window over each table, so the rows are read once rather than joined
+    to themselves.
+    """
+    table = (Window.partitionBy("payload_id", "table_pos").orderBy("row_pos")
+             .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return rows.withColumn("header", F.first(F.when(F.col("is_header"), F.col("cells")),
+                                             ignorenulls=True).over(table))
 
 
 def _data_pos() -> F.Column:
@@ -84,11 +88,10 @@ def valuation_measures(rows: DataFrame, label: str = "Trailing P/E") -> DataFram
     One row per data row and value column; ``period`` is the column's header
     and column 1 is the current one.
     """
-    marked = (rows.filter(F.trim(F.get("cells", 0)) == label)
-              .groupBy("payload_id").agg(F.min("table_pos").alias("table_pos")))
-    t = rows.join(marked, ["payload_id", "table_pos"], "left_semi")
-    header = _header_of_tables(t)
-    data = _data_rows(t).join(header, ["payload_id", "table_pos"], "left")
+    page = Window.partitionBy("payload_id")
+    first_table = F.min(F.when(F.trim(F.get("cells", 0)) == label, F.col("table_pos"))).over(page)
+    t = rows.withColumn("_t", first_table).filter(F.col("table_pos") == F.col("_t"))
+    data = _data_rows(with_table_header(t))
     cells = data.select("payload_id", "symbol", "row_pos", "header",
                         F.get("cells", 0).alias("attribute"),
                         F.posexplode("cells").alias("col", "value_text"))
@@ -112,8 +115,7 @@ def holder_tables(rows: DataFrame, kinds=HOLDER_KINDS) -> DataFrame:
     kind = F.lit("other")
     for i, name in reversed(list(enumerate(kinds))):
         kind = F.when(F.col("table_pos") == i, F.lit(name)).otherwise(kind)
-    header = _header_of_tables(rows)
-    data = (_data_rows(rows).join(header, ["payload_id", "table_pos"], "left")
+    data = (_data_rows(with_table_header(rows))
             .withColumn("holder_kind", kind).withColumn("pos", _data_pos()))
 
     def field(name, fallback_pos):
@@ -136,8 +138,7 @@ def holder_tables(rows: DataFrame, kinds=HOLDER_KINDS) -> DataFrame:
 
 def analyst_estimates(rows: DataFrame) -> DataFrame:
     """Analyst tables in long form, each named by its first header cell."""
-    header = _header_of_tables(rows)
-    data = _data_rows(rows).join(header, ["payload_id", "table_pos"], "inner")
+    data = _data_rows(with_table_header(rows)).filter(F.col("header").isNotNull())
     data = data.withColumn("row_pos", _data_pos())
     cells = data.select("payload_id", "symbol", F.get("header", 0).alias("table_name"),
                         "row_pos", "header", F.get("cells", 0).alias("attribute"),
@@ -162,8 +163,7 @@ def market_tables(rows: DataFrame) -> DataFrame:
     Columns are found by header text; range and chart columns are dropped.
     """
     first = rows.filter(F.col("table_pos") == 0)
-    header = _header_of_tables(first)
-    data = _data_rows(first).join(header, ["payload_id", "table_pos"], "inner")
+    data = _data_rows(with_table_header(first)).filter(F.col("header").isNotNull())
     data = data.withColumn("pos", _data_pos())
     return data.select(
         "payload_id", "kind", "pos",
@@ -181,8 +181,7 @@ def market_tables(rows: DataFrame) -> DataFrame:
 def index_members(rows: DataFrame) -> DataFrame:
     """Sorted symbols of a constituents page's first table, repeats kept."""
     first = rows.filter(F.col("table_pos") == 0)
-    header = _header_of_tables(first)
-    data = _data_rows(first).join(header, ["payload_id", "table_pos"], "inner")
+    data = _data_rows(with_table_header(first)).filter(F.col("header").isNotNull())
     syms = data.select("payload_id", F.trim(_by_header("Symbol")).alias("symbol"))
     syms = syms.filter(F.col("symbol").isNotNull() & (F.col("symbol") != ""))
     rank = F.row_number().over(Window.partitionBy("payload_id")

@@ -44,12 +44,13 @@ def ensure_utc(spark: SparkSession) -> None:
 def state_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and stored tables.
 
-    Read from ``spark.checkpoint.dir``; on a cluster this must be a shared
-    file system path.  The caller sets it when the cluster does not.
+    This is the session's checkpoint directory (``spark.checkpoint.dir`` or
+    ``SparkContext.setCheckpointDir``); on a cluster it must be a shared file
+    system path.  The caller sets it when the cluster does not.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
+            "no checkpoint directory is set; point spark.checkpoint.dir at a shared folder "
             "for checkpoints and stored tables")
     return path.rstrip("/")

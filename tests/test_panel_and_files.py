@@ -6,8 +6,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tickerlake.operators.bars import daily_bars, price_panel
-from tickerlake.plans.sinks import write_snapshot
-from tickerlake.sources.tables import read_delimited
+from tickerlake.plans.sinks import KEEP_SPACES, write_snapshot
+from tickerlake.sources.tables import LISTING_SCHEMA, read_delimited
 
 
 def test_panel_matches_brute_force(spark, odd):
@@ -42,3 +42,38 @@ def test_snapshot_round_trip(spark):
     write_snapshot(snap, root, day)
     back = read_delimited(spark, f"{root}/as_of={day}", schema=snap.schema)
     assert sorted(back.collect()) == sorted(snap.collect())
+
+
+def test_delimited_round_trip_keeps_odd_text(spark):
+    # Made-up listing rows with the text a delimited file gets wrong most easily.
+    rows = [(" abc", "watch", "ABC.", 'Quote "Q" & Co, Ltd', "", None, "Europe/London",
+             dt.date(2020, 1, 1)),
+            ("ZZZ-B.L", "broad", "ZZZ.B", "Zürich Ålesund 株式会社", "Tech ", "Software",
+             None, None),
+            ("^IDX", "narrow", None, None, None, None, "America/New_York",
+             dt.date(1999, 12, 1))]
+    df = spark.createDataFrame(rows, LISTING_SCHEMA)
+    for sep in ("\t", ","):
+        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        (df.write.mode("overwrite").options(**KEEP_SPACES).option("header", True)
+         .option("sep", sep).csv(root + "/f"))
+        back = read_delimited(spark, root + "/f", schema=LISTING_SCHEMA, sep=sep)
+        assert back.columns == df.columns
+        # Spaces, quotes, separators and Unicode survive; an empty field reads as NULL.
+        want = [tuple(None if v == "" else v for v in r) for r in df.collect()]
+        assert sorted(map(tuple, back.collect()), key=str) == sorted(want, key=str)
+
+
+def test_saved_report_and_snapshot_read_back_the_jobs(spark, odd):
+    from tickerlake.plans import jobs
+    report = jobs.daily_screen(spark, odd)
+    back = jobs.saved_report(spark, odd)
+    assert back.schema.simpleString() == report.schema.simpleString()
+    assert sorted(back.collect(), key=str) == sorted(report.collect(), key=str)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = jobs.saved_snapshot(spark, odd, root=root)
+    snap = jobs.fundamentals_snapshot(spark, odd)
+    assert first.schema.simpleString() == snap.schema.simpleString()
+    assert sorted(first.collect(), key=str) == sorted(snap.collect(), key=str)
+    # A second run finds every universe written and keeps the files as they are.
+    assert jobs.saved_snapshot(spark, odd, root=root).count() == snap.count()

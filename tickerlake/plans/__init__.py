@@ -11,4 +11,8 @@ def query_sql() -> dict[str, str]:
     Each file reads the tables as views named after them and is an
     independent statement of the job's result, used to test the Spark jobs.
     """
-    return {p.stem: p.read_text() for p in sorted(_SQL_DIR.glob("*.sql"))}
+    sql = {p.stem: p.read_text() for p in sorted(_SQL_DIR.glob("*.sql"))}
+    # Files written by the sinks and read back hold exactly the rows of the job written.
+    sql["write_reports"] = sql["daily_screen"]
+    sql["write_snapshot"] = sql["fundamentals_snapshot"]
+    return sql

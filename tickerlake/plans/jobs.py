@@ -661,6 +661,41 @@ def _run_dir(spark, name: str) -> str:
     return f"{state_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def saved_report(spark, data_dir, as_of=None, root=None):
+    """The daily report written as one delimited file per universe and rule, read back.
+
+    The files go under ``root/as_of=<day>`` (``root`` defaults to a fresh
+    folder in the state directory).  A day already complete there is not
+    written again, so what is returned is what the files hold.
+    """
+    from tickerlake.plans.sinks import read_written, write_reports
+    (bar_feed,) = _tables(spark, data_dir, "bar_feed")
+    as_of = _resolve_as_of(bar_feed, as_of)
+    report = daily_screen(spark, data_dir, as_of)
+    root = root or _run_dir(spark, "reports")
+    write_reports(report, root, as_of)
+    back = read_written(spark, f"{root}/as_of={as_of.isoformat()}",
+                        report.drop("as_of").schema, ("universe", "rule"))
+    return back.select(F.lit(as_of).alias("as_of"), *back.columns)
+
+
+def saved_snapshot(spark, data_dir, as_of=None, root=None):
+    """The fundamentals snapshot written per universe as delimited files, read back.
+
+    Universes already written under ``root/as_of=<day>`` are kept as they
+    are and only new ones are written.
+    """
+    from tickerlake.plans.sinks import read_written, write_snapshot
+    (bar_feed,) = _tables(spark, data_dir, "bar_feed")
+    as_of = _resolve_as_of(bar_feed, as_of)
+    snap = fundamentals_snapshot(spark, data_dir, as_of)
+    root = root or _run_dir(spark, "snapshots")
+    write_snapshot(snap, root, as_of, ("universe",))
+    back = read_written(spark, f"{root}/as_of={as_of.isoformat()}", snap.drop("as_of").schema,
+                        ("universe",))
+    return back.select(F.lit(as_of).alias("as_of"), *back.columns)
+
+
 def merge_bar_feed(spark, data_dir):
     """The stored bars table after merging the whole feed into an empty store."""
     from tickerlake.plans.bar_store import merge_feed, read_bars

@@ -10,9 +10,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# Spark's CSV writer trims fields unless told not to; files keep text exactly.
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def _fs_path(spark: SparkSession, path: str):
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -56,7 +60,7 @@ def write_reports(report: DataFrame, root: str, as_of: dt.date, sep: str = "\t")
         return False
     (report.drop("as_of").repartition("universe", "rule")
      .sortWithinPartitions("universe", "rule", "symbol")
-     .write.mode("overwrite").partitionBy("universe", "rule")
+     .write.mode("overwrite").partitionBy("universe", "rule").options(**KEEP_SPACES)
      .option("header", True).option("sep", sep).csv(target))
     return True
 
@@ -93,8 +97,23 @@ def write_snapshot(snapshot: DataFrame, root: str, as_of: dt.date,
     return new
 
 
+def read_written(spark: SparkSession, path: str, schema: StructType,
+                 partition_by: tuple[str, ...] = (), sep: str = "\t") -> DataFrame:
+    """Read delimited files written by :func:`write_reports` or :func:`write_snapshot` back.
+
+    ``schema`` is the schema of the DataFrame that was written (without
+    ``as_of``); the ``partition_by`` columns come from the folder names and
+    are typed by it too.  The result has the columns in ``schema`` order.
+    """
+    data = [f for f in schema.fields if f.name not in partition_by]
+    parts = [schema[c] for c in partition_by]
+    df = (spark.read.schema(StructType(data + parts)).option("header", True)
+          .option("sep", sep).csv(path))
+    return df.select(*schema.fieldNames())
+
+
 def _save(writer, path: str, fmt: str) -> None:
     if fmt == "csv":
-        writer.option("header", True).option("sep", "\t").csv(path)
+        writer.options(**KEEP_SPACES).option("header", True).option("sep", "\t").csv(path)
     else:
         writer.format(fmt).save(path)

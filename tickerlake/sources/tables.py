@@ -13,6 +13,10 @@ from tickerlake.session import ensure_utc
 
 TABLES = ("bar_feed", "payloads", "listings", "watchlists", "session_hours")
 
+# Declared types of listings kept as delimited files, symbol first.
+LISTING_SCHEMA = ("symbol string, universe string, epic string, company_name string, "
+                  "sector string, industry string, exchange_tz string, listed_since date")
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -28,7 +32,11 @@ def read_delimited(spark: SparkSession, path: str, schema=None, sep: str = "\t",
                    header: bool = True) -> DataFrame:
     """Read universes, listings or snapshots stored as TSV or CSV with a header.
 
-    Give a schema for production reads; without one, every column is text.
+    Give a schema (a ``StructType`` or DDL string such as
+    :data:`LISTING_SCHEMA`) for production reads; without one, every column
+    is text.  Empty fields read as NULL, quoted or not, so an empty string
+    written to a file comes back as NULL.  Fields must not hold line breaks: files are split across
+    tasks by byte range, which a multi-line record would straddle.
     """
     reader = spark.read.option("sep", sep).option("header", header)
     if schema is not None:

@@ -7,7 +7,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tickerlake.operators.bars import latest_price, resample_bars
-from tickerlake.plans.bar_store import merge_feed, read_bars, read_quarantine
+from tickerlake.plans.bar_store import (BAR_COLUMNS, live_copies, merge_feed, read_bars,
+                                        read_quarantine)
 from tickerlake.plans.sinks import write_reports, write_snapshot
 from tickerlake.sources.chart import chart_bars, decode_chart
 from tickerlake.streaming.bars import run_latest_prices, run_rollup
@@ -41,13 +42,31 @@ def test_unfinished_version_is_ignored(spark, odd):
     store = scratch()
     merge_feed(spark, store, feed)
     before = spark_rows(read_bars(spark, store))
-    # A crashed merge leaves a version folder without its commit marker.
-    feed.limit(3).write.parquet(f"{store}/v=000002/bars")
+    # A crashed merge leaves partition copies without their commit marker.
+    crashed = feed.filter(F.col("interval") == "1d").limit(3).select(*BAR_COLUMNS)
+    crashed.write.parquet(f"{store}/bars/interval=1d/month=202612/c=2")
     assert spark_rows(read_bars(spark, store)) == before
-    merge_feed(spark, store, feed)
+    assert merge_feed(spark, store, feed) == 3
     assert spark_rows(read_bars(spark, store)) == before
 
 
+def test_merge_rewrites_only_touched_months(spark, odd):
+    feed = spark.read.parquet(f"{odd}/bar_feed.parquet")
+    store = scratch()
+    early = feed.filter(F.col("ts") < F.lit(dt.datetime(2026, 12, 1)))
+    merge_feed(spark, store, early)
+    before = live_copies(spark, store)
+    late = feed.filter(F.col("ts") >= F.lit(dt.datetime(2026, 12, 1)))
+    merge_feed(spark, store, late)
+    after = live_copies(spark, store)
+    # Partitions before December keep their first copy; December is new.
+    assert all(after[k] == v for k, v in before.items() if k[1] < 202612)
+    assert all(k[1] == 202612 for k in set(after) - set(before))
+    whole = scratch()
+    merge_feed(spark, whole, feed)
+    assert spark_rows(read_bars(spark, store)) == spark_rows(read_bars(spark, whole))
+
+
 def _stage(df, folder, n):
     df.repartitionByRange(n, "fetched_at").write.mode("overwrite").parquet(folder)
     files = sorted(f for f in os.listdir(folder) if f.startswith("part-"))

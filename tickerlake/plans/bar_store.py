@@ -1,29 +1,49 @@
 """The stored bars table: validate the feed, quarantine bad rows, and upsert the rest.
 
-The table lives in a folder of committed versions (``v=000001``, ...).  A
-merge reads the newest committed version, combines it with the batch, keeps
-one row per (symbol, interval, ts) and writes the next version, which
-counts only once its ``_COMMITTED`` marker exists.  Readers never see a
-half-written merge, a crashed merge is simply redone, and because the row
-kept per key is the greatest in one fixed order, merging the same feed again,
-or in any split into batches in any order, gives the same table.
-
-Old versions are kept; removing them is a retention decision for the
+Layout under the store folder::
+
+    bars/interval=<i>/month=<yyyymm>/c=<n>/part-*.parquet   rows of one partition
+    quarantine/c=<n>/part-*.parquet                          bad rows of one merge
+    commits/<n>                                              marker: merge n finished
+
+A merge touches only the (interval, month) partitions its batch has rows
+in.  For each, it reads the partition's newest committed copy, combines it
+with the batch, keeps one row per (symbol, interval, ts) and writes a new
+copy under a new commit number ``n``, which counts once ``commits/<n>``
+exists.  Readers take every partition from its newest committed copy, so
+they never see a half-written merge, and a crashed merge is simply redone
+under a new number (numbers are never reused, so its leftovers are never
+mixed in).  The cost of a merge grows with the months it touches, not with
+the table.
+
+The row kept per key is the greatest in one fixed order (see
+:func:`tickerlake.operators.bars.latest_revision`), so merging the same
+feed again, or in any split into batches in any order, gives the same table.
+Superseded copies are kept; removing them is a retention decision for the
 table's owner.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.functions.numbers import is_missing
 from tickerlake.operators.bars import BAR_KEY, latest_revision
-from tickerlake.plans.sinks import list_dirs, path_exists, write_marker
+from tickerlake.plans.sinks import _fs_path, path_exists, write_marker
 
-COMMITTED = "_COMMITTED"
 BAR_COLUMNS = ("symbol", "interval", "ts", "open", "high", "low", "close", "adj_close", "volume",
                "fetched_at", "source")
+PARTITION = ("interval", "month")
+_COPY = re.compile(r"/interval=([^/]+)/month=(\d+)/c=(\d+)$")
+
+
+def month_key(ts) -> F.Column:
+    """The partition month of a bar start, as the integer yyyymm of its UTC date."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return (F.year(ts) * 100 + F.month(ts)).cast("int")
 
 
 def validate_bars(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -42,50 +62,100 @@ def validate_bars(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def _versions(spark: SparkSession, store: str) -> list[int]:
-    out = []
-    for name in list_dirs(spark, store):
-        if name.startswith("v=") and path_exists(spark, f"{store}/{name}/{COMMITTED}"):
-            out.append(int(name[2:]))
-    return sorted(out)
+def _glob(spark: SparkSession, pattern: str) -> list[str]:
+    fs, p = _fs_path(spark, pattern)
+    found = fs.globStatus(p)
+    return [] if found is None else [s.getPath().toString() for s in found]
+
+
+def _committed(spark: SparkSession, store: str) -> set[int]:
+    return {int(p.rsplit("/", 1)[1]) for p in _glob(spark, f"{store}/commits/*")}
+
+
+def _all_numbers(spark: SparkSession, store: str) -> set[int]:
+    """Every commit number in use, finished or not."""
+    used = set(_committed(spark, store))
+    for p in _glob(spark, f"{store}/bars/interval=*/month=*/c=*"):
+        used.add(int(p.rsplit("=", 1)[1]))
+    for p in _glob(spark, f"{store}/quarantine/c=*"):
+        used.add(int(p.rsplit("=", 1)[1]))
+    return used
+
+
+def live_copies(spark: SparkSession, store: str) -> dict[tuple[str, int], str]:
+    """Path of the newest committed copy of each (interval, month) partition.
+
+    One glob over partition folders, whose number grows with intervals,
+    months and merges, not with rows.
+    """
+    done = _committed(spark, store)
+    best: dict[tuple[str, int], tuple[int, str]] = {}
+    for p in _glob(spark, f"{store}/bars/interval=*/month=*/c=*"):
+        m = _COPY.search(p)
+        if m is None or int(m.group(3)) not in done:
+            continue
+        key, n = (m.group(1), int(m.group(2))), int(m.group(3))
+        if key not in best or n > best[key][0]:
+            best[key] = (n, p)
+    return {k: v[1] for k, v in best.items()}
 
 
 def current_version(spark: SparkSession, store: str) -> int | None:
-    v = _versions(spark, store)
-    return v[-1] if v else None
+    """Number of the newest finished merge (None for an empty store)."""
+    done = _committed(spark, store.rstrip("/"))
+    return max(done) if done else None
+
+
+def _read_copies(spark: SparkSession, store: str, paths: list[str]) -> DataFrame:
+    fs, base = _fs_path(spark, f"{store}/bars")
+    return (spark.read.option("basePath", fs.makeQualified(base).toString()).parquet(*paths)
+            .select(*BAR_COLUMNS, "month"))
 
 
 def read_bars(spark: SparkSession, store: str) -> DataFrame | None:
-    """The stored bars table at its newest committed version (None when empty)."""
-    v = current_version(spark, store)
-    if v is None:
+    """The stored bars table as of the newest finished merge (None when empty)."""
+    store = store.rstrip("/")
+    paths = sorted(live_copies(spark, store).values())
+    if not paths:
         return None
-    return spark.read.parquet(f"{store}/v={v:06d}/bars").select(*BAR_COLUMNS)
+    return _read_copies(spark, store, paths).select(*BAR_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, store: str) -> DataFrame | None:
-    v = current_version(spark, store)
-    return None if v is None else spark.read.parquet(f"{store}/v={v:06d}/quarantine")
+    """Bad rows of every finished merge, each once, with their reason."""
+    store = store.rstrip("/")
+    paths = [f"{store}/quarantine/c={n:06d}" for n in sorted(_committed(spark, store))]
+    paths = [p for p in paths if path_exists(spark, p)]
+    if not paths:
+        return None
+    return spark.read.parquet(*paths).distinct()
 
 
 def merge_feed(spark: SparkSession, store: str, feed: DataFrame) -> int:
-    """Merge one batch of the feed into the store; returns the new version number.
+    """Merge one batch of the feed into the store; returns the new commit number.
 
     The newest row per key wins by (fetched_at, source, then prices), so a
-    stored row is replaced only by a later revision.  Quarantined rows are
-    kept once each, with their reason.
+    stored row is replaced only by a later revision.  The batch's partitions
+    (a short list of interval and month pairs) are found first; only their
+    stored copies are read and rewritten.
     """
     store = store.rstrip("/")
     good, bad = validate_bars(feed)
-    v = current_version(spark, store)
-    bars, quarantine = good, bad
-    if v is not None:
-        bars = spark.read.parquet(f"{store}/v={v:06d}/bars").unionByName(good)
-        quarantine = spark.read.parquet(f"{store}/v={v:06d}/quarantine").unionByName(bad)
-    nxt = (v or 0) + 1
-    target = f"{store}/v={nxt:06d}"
-    (latest_revision(bars, BAR_KEY).repartition("interval", "symbol")
-     .write.mode("overwrite").partitionBy("interval").parquet(f"{target}/bars"))
-    quarantine.distinct().write.mode("overwrite").parquet(f"{target}/quarantine")
-    write_marker(spark, f"{target}/{COMMITTED}")
-    return nxt
+    good = good.withColumn("month", month_key("ts"))
+    touched = {(r["interval"], r["month"])
+               for r in good.select(*PARTITION).distinct().collect()}
+    live = live_copies(spark, store)
+    n = max(_all_numbers(spark, store), default=0) + 1
+    old = [live[k] for k in sorted(touched) if k in live]
+    rows = good if not old else _read_copies(spark, store, old).unionByName(good)
+    # One shuffle: hash on (interval, month, symbol) serves the revision pick
+    # (its key holds all three) and gives each written file whole symbols.
+    # A symbol has at most one bar per start and interval, so a hot symbol's
+    # share of one task is bounded by the bar starts in a month.
+    merged = latest_revision(rows.repartition("interval", "month", "symbol"),
+                             (*BAR_KEY, "month"))
+    (merged.withColumn("c", F.lit(n)).sortWithinPartitions("interval", "month", "symbol", "ts")
+     .write.mode("append").partitionBy("interval", "month", "c").parquet(f"{store}/bars"))
+    bad.distinct().write.mode("overwrite").parquet(f"{store}/quarantine/c={n:06d}")
+    write_marker(spark, f"{store}/commits/{n}")
+    return n

@@ -119,3 +119,30 @@ def test_calendar_bars_conserve_volume(spark, sf001, unit):
     total = days.agg(F.sum(F.coalesce("volume", F.lit(0)))).first()[0]
     assert out.agg(F.sum("volume")).first()[0] == total
     assert out.agg(F.sum("n_days")).first()[0] == days.count()
+
+
+def test_running_sum_means_equal_frame_means(spark, odd):
+    from tickerlake.operators.windows import by_symbol, exact_mean, with_trailing_means
+    bars = B.daily_bars(spark.read.parquet(f"{odd}/bar_feed.parquet"))
+    frames = {"m0": (-99, 0), "m1": (-100, -1), "m2": (-4, -2), "m3": (0, 0), "m4": (-1, -1)}
+    fast = with_trailing_means(bars, "adj_close", frames)
+    slow = bars.select("symbol", "ts", *[exact_mean("adj_close", by_symbol().rowsBetween(lo, hi))
+                                         .alias(f"{name}_slow") for name, (lo, hi) in frames.items()])
+    both = fast.join(slow, ["symbol", "ts"])
+    assert both.count() == bars.count()
+    for name in frames:
+        a, b = F.col(name), F.col(f"{name}_slow")
+        assert both.filter(~a.eqNullSafe(b)).count() == 0, name
+
+
+def test_latest_features_equal_full_history_features(spark, odd):
+    feed = spark.read.parquet(f"{odd}/bar_feed.parquet")
+    bars = B.screen_bars(feed)
+    full = S.screen_features(bars).filter("is_last")
+    fast = S.latest_features(bars)
+    cols = full.columns
+    assert fast.columns == cols
+    assert sorted(map(tuple, fast.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
+    short = S.latest_features(bars, n=3, spike_k=2, dry_k=4)
+    want = S.screen_features(bars, n=3, spike_k=2, dry_k=4).filter("is_last")
+    assert sorted(map(tuple, short.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)

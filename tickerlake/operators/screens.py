@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.operators.windows import by_symbol, exact_mean
+from tickerlake.operators.windows import by_symbol, last_bars, with_trailing_means
 
 RULES = ("cross_above", "near_rising", "near_falling", "volume_spike", "volume_dry")
 
@@ -18,15 +18,12 @@ RULES = ("cross_above", "near_rising", "near_falling", "volume_spike", "volume_d
 def screen_features(bars: DataFrame, n: int = 100, spike_k: int = 6,
                     dry_k: int = 20) -> DataFrame:
     """Every bar with c, ma, c_prev, ma_prev, trailing volume medians and an is_last flag."""
-    cur = by_symbol().rowsBetween(-(n - 1), 0)
-    prev = by_symbol().rowsBetween(-n, -1)
     spike = by_symbol().rowsBetween(-spike_k, -1)
     dry = by_symbol().rowsBetween(-dry_k, -1)
-    return bars.select(
-        "symbol", "ts", "adj_close", "volume",
-        exact_mean("adj_close", cur).alias("ma"),
-        F.lag("adj_close").over(by_symbol()).alias("adj_close_prev"),
-        exact_mean("adj_close", prev).alias("ma_prev"),
+    means = with_trailing_means(bars, "adj_close", {"ma": (-(n - 1), 0), "ma_prev": (-n, -1)})
+    return means.select(
+        "symbol", "ts", "adj_close", "volume", "ma",
+        F.lag("adj_close").over(by_symbol()).alias("adj_close_prev"), "ma_prev",
         F.percentile("volume", F.lit(0.5)).over(spike).alias("median_spike"),
         F.count("volume").over(spike).alias("n_spike"),
         F.percentile("volume", F.lit(0.5)).over(dry).alias("median_dry"),
@@ -34,6 +31,18 @@ def screen_features(bars: DataFrame, n: int = 100, spike_k: int = 6,
         F.lead("ts").over(by_symbol()).isNull().alias("is_last"))
 
 
+def latest_features(bars: DataFrame, n: int = 100, spike_k: int = 6,
+                    dry_k: int = 20) -> DataFrame:
+    """:func:`screen_features` of each symbol's latest bar only.
+
+    The latest bar's features look back at most ``max(n, spike_k, dry_k)``
+    bars, so only each symbol's last bars that many plus one are kept first.
+    """
+    keep = max(n, spike_k, dry_k) + 1
+    feats = screen_features(last_bars(bars, keep), n, spike_k, dry_k)
+    return feats.filter(F.col("is_last"))
+
+
 def rule_conditions(band: float = 0.02, spike_k: int = 6, factor: float = 3.0,
                     dry_k: int = 20, divisor: float = 3.0) -> dict[str, F.Column]:
     """Each rule as a boolean column over :func:`screen_features`."""

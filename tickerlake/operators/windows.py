@@ -3,6 +3,11 @@
 Frames count rows (bars), not calendar days.  All features use one window
 partitioning (symbol, ordered by ts), so Spark evaluates them with a single
 sort per partition and no extra shuffle.
+
+Trailing means come from running decimal sums: the sum over rows
+[i+lo, i+hi] is S(i+hi) - S(i+lo-1), where S is the running sum.  Decimal
+addition is exact, so this equals the frame's own sum, and it costs one pass
+per row instead of one pass over the frame per row.
 """
 
 from __future__ import annotations
@@ -27,15 +32,48 @@ def exact_mean(c: str, frame) -> F.Column:
     return total / F.count(c).over(frame)
 
 
+def with_trailing_means(bars: DataFrame, c: str, frames: dict[str, tuple[int, int]]) -> DataFrame:
+    """Add, per name, the exact mean of ``c`` over rows [lo, hi] before each row (hi <= 0).
+
+    Equal to :func:`exact_mean` over ``rowsBetween(lo, hi)``: NULL values do
+    not count, and a frame without values gives NULL.
+    """
+    run = by_symbol().rowsBetween(Window.unboundedPreceding, 0)
+    w = by_symbol()
+    df = bars.withColumns({
+        "_run_sum": F.coalesce(F.sum(F.col(c).cast("decimal(20,8)")).over(run),
+                               F.lit(0).cast("decimal(20,8)")),
+        "_run_n": F.count(c).over(run)})
+
+    def at(col: str, back: int) -> F.Column:
+        zero = F.lit(0).cast("decimal(20,8)") if col == "_run_sum" else F.lit(0)
+        return F.col(col) if back == 0 else F.coalesce(F.lag(col, back).over(w), zero)
+
+    means = {}
+    for name, (lo, hi) in frames.items():
+        total = at("_run_sum", -hi) - at("_run_sum", 1 - lo)
+        count = at("_run_n", -hi) - at("_run_n", 1 - lo)
+        means[name] = F.when(count > 0, total.cast("double") / count)
+    return df.withColumns(means).drop("_run_sum", "_run_n")
+
+
+def last_bars(bars: DataFrame, k: int) -> DataFrame:
+    """Each symbol's last ``k`` bars (all of them when it has fewer).
+
+    Counted from the end with the ascending order the features use, so the
+    sort is shared and the features that follow need no new one.
+    """
+    w = by_symbol()
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (bars.withColumns({"_n": F.count(F.lit(1)).over(whole), "_rn": F.row_number().over(w)})
+            .filter(F.col("_n") - F.col("_rn") < k).drop("_n", "_rn"))
+
+
 def moving_average(bars: DataFrame, n: int = 100) -> DataFrame:
     """adj_close, its n-bar mean ending at each bar, and both one bar earlier."""
-    cur = by_symbol().rowsBetween(-(n - 1), 0)
-    prev = by_symbol().rowsBetween(-n, -1)
-    return bars.select(
-        "symbol", "ts", "adj_close",
-        exact_mean("adj_close", cur).alias("ma"),
-        F.lag("adj_close").over(by_symbol()).alias("adj_close_prev"),
-        exact_mean("adj_close", prev).alias("ma_prev"))
+    out = with_trailing_means(bars, "adj_close", {"ma": (-(n - 1), 0), "ma_prev": (-n, -1)})
+    return out.select("symbol", "ts", "adj_close", "ma",
+                      F.lag("adj_close").over(by_symbol()).alias("adj_close_prev"), "ma_prev")
 
 
 def trailing_median(c: str, k: int) -> F.Column:

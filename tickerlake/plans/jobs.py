@@ -171,7 +171,7 @@ def trailing_volume_median(spark, data_dir):
 
 
 def _features(bar_feed: DataFrame, as_of) -> DataFrame:
-    return S.screen_features(B.screen_bars(bar_feed, _resolve_as_of(bar_feed, as_of)))
+    return S.latest_features(B.screen_bars(bar_feed, _resolve_as_of(bar_feed, as_of)))
 
 
 def screen_cross_above(spark, data_dir, as_of=None):
@@ -232,7 +232,7 @@ def daily_screen(spark, data_dir, as_of=None):
     """The daily report: latest-bar screen hits with listing names and fundamentals."""
     bar_feed, listings, payloads = _tables(spark, data_dir, "bar_feed", "listings", "payloads")
     as_of = _resolve_as_of(bar_feed, as_of)
-    hits = S.latest_hits(S.screen_features(B.screen_bars(bar_feed, as_of)))
+    hits = S.latest_hits(S.latest_features(B.screen_bars(bar_feed, as_of)))
     ratios = _ratio_columns(payloads).groupBy("symbol").agg(
         F.max(F.when(F.col("attribute") == "P/E Ratio", F.col("value_num"))).alias("pe_ratio"),
         F.max(F.when(F.col("attribute") == "ROCE (%)", F.col("value_num"))).alias("roce"))

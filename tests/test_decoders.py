@@ -15,6 +15,8 @@ from tickerlake.sources.feeds import isin_lookup, offset_bars, quote_history, sy
 from tickerlake.sources.html import html_rows, parse_tables
 from tickerlake.sources.options import option_chain, option_expirations
 
+from .compare import spark_rows
+
 SCHEMA = "payload_id long, symbol string, kind string, fetched_at timestamp, body string"
 T0 = dt.datetime(2026, 1, 1)
 
@@ -233,3 +235,19 @@ def test_option_chain_and_expirations(spark):
     assert rows["P1"].volume == 3 and rows["P1"].strike is None
     exps = sorted((r.symbol, r.expiration) for r in option_expirations(p).collect())
     assert exps == [("A", dt.date(2027, 1, 7)), ("A", dt.date(2027, 1, 14))]
+
+
+def test_chart_rows_match_the_separate_decoders(spark, odd):
+    dec = C.decode_chart(spark.read.parquet(f"{odd}/payloads.parquet"))
+    rows = C.chart_rows(dec)
+    bar_cols = ["payload_id", "symbol", "pos", "ts", "open", "high", "low", "close", "adj_close",
+                "volume", "price_hint"]
+    pairs = [
+        (rows.filter("kind = 'bar'").select(*bar_cols), C.chart_bars(dec).select(*bar_cols)),
+        (rows.filter("kind = 'dividend'").select("payload_id", "symbol", "ts", "dividend"),
+         C.chart_dividends(dec)),
+        (rows.filter("kind = 'split'").select("payload_id", "symbol", "ts", "split_ratio"),
+         C.chart_splits(dec).select("payload_id", "symbol", "ts", "split_ratio")),
+    ]
+    for got, want in pairs:
+        assert spark_rows(got) == spark_rows(want)

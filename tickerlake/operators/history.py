@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.numbers import is_missing, round_half_even
 from tickerlake.operators.bars import auto_adjust as _auto_adjust
-from tickerlake.sources.chart import chart_bars, chart_dividends, chart_splits
+from tickerlake.sources.chart import chart_bars, chart_dividends, chart_rows, chart_splits
 
 PRICES = ("open", "high", "low", "close", "adj_close")
 DEFAULT_PRICE_HINT = 2
@@ -39,18 +39,39 @@ def actions_by_ts(decoded: DataFrame) -> DataFrame:
     return div.join(spl, ["symbol", "ts"], "full")
 
 
+BAR_FIELDS = ("open", "high", "low", "close", "adj_close", "volume", "price_hint")
+
+
+def bars_and_actions_by_ts(decoded: DataFrame) -> DataFrame:
+    """Per (symbol, ts) present in any of bars, dividends and splits: the bar, the actions.
+
+    ``bar`` is the bar at the greatest array position (NULL when the ts has
+    none), ``dividend`` the sum of its dividends, ``split_ratio`` its split
+    ratio and ``has_action`` whether a dividend or split is dated there.
+    This is the full outer join of the three on the exact timestamp as one
+    aggregation, so it shuffles once.
+    """
+    is_bar = F.col("kind") == "bar"
+    return chart_rows(decoded).groupBy("symbol", "ts").agg(
+        F.max(F.when(is_bar, F.struct("pos", *BAR_FIELDS))).alias("bar"),
+        F.sum(F.when(F.col("kind") == "dividend", F.col("dividend"))).alias("dividend"),
+        F.max(F.when(F.col("kind") == "split", F.col("split_ratio"))).alias("split_ratio"),
+        F.max(~is_bar).alias("has_action"))
+
+
+def _zero_if_null(c: str) -> F.Column:
+    return F.coalesce(F.col(c), F.lit(0.0)).alias(c)
+
+
 def bars_with_actions(decoded: DataFrame) -> DataFrame:
     """Full outer join of bars, dividends and splits on the exact timestamp.
 
     ``decoded`` holds one chart per symbol.  Missing actions become 0; an
     action without a bar gives a row with NULL prices.
     """
-    bars = last_in_array_order(chart_bars(decoded).drop("payload_id", "exchange_tz",
-                                                       "price_hint"))
-    out = bars.join(actions_by_ts(decoded), ["symbol", "ts"], "full")
-    return out.select("symbol", "ts", "open", "high", "low", "close", "adj_close", "volume",
-                      F.coalesce(F.col("dividend"), F.lit(0.0)).alias("dividend"),
-                      F.coalesce(F.col("split_ratio"), F.lit(0.0)).alias("split_ratio"))
+    out = bars_and_actions_by_ts(decoded)
+    return out.select("symbol", "ts", *[F.col(f"bar.{c}").alias(c) for c in BAR_FIELDS[:-1]],
+                      _zero_if_null("dividend"), _zero_if_null("split_ratio"))
 
 
 def price_history(decoded: DataFrame, auto_adjust: bool = True,
@@ -62,24 +83,33 @@ def price_history(decoded: DataFrame, auto_adjust: bool = True,
     scaled by close / adj_close, close becomes the adjusted close and the
     adj_close column is NULL.
     """
-    bars = last_in_array_order(chart_bars(decoded).drop("payload_id", "exchange_tz"))
-    bad = None
-    for c in ("open", "high", "low", "close"):
-        m = is_missing(c)
-        bad = m if bad is None else bad | m
-    bars = bars.filter(~bad).withColumn("volume", F.coalesce("volume", F.lit(0)).cast("long"))
+    if actions:
+        # Bars and actions come from one aggregation; a bar with a missing
+        # price is dropped, leaving NULL prices where an action is dated.
+        both = bars_and_actions_by_ts(decoded)
+        good = F.col("bar").isNotNull()
+        for c in ("open", "high", "low", "close"):
+            good = good & ~is_missing(f"bar.{c}")
+        fields = {c: F.when(good, F.col(f"bar.{c}")) for c in BAR_FIELDS}
+        fields["volume"] = F.when(good, F.coalesce("bar.volume", F.lit(0)).cast("long"))
+        bars = both.filter(good | F.col("has_action")).select(
+            "symbol", "ts", *[v.alias(c) for c, v in fields.items()],
+            _zero_if_null("dividend"), _zero_if_null("split_ratio"))
+    else:
+        bars = last_in_array_order(chart_bars(decoded).drop("payload_id", "exchange_tz"))
+        bad = None
+        for c in ("open", "high", "low", "close"):
+            m = is_missing(c)
+            bad = m if bad is None else bad | m
+        bars = (bars.filter(~bad)
+                .withColumn("volume", F.coalesce("volume", F.lit(0)).cast("long"))
+                .withColumns({"dividend": F.lit(None).cast("double"),
+                              "split_ratio": F.lit(None).cast("double")}))
     if auto_adjust:
         bars = _auto_adjust(bars).withColumn("adj_close", F.lit(None).cast("double"))
     bars = round_prices(bars).drop("price_hint")
-    if actions:
-        bars = bars.join(actions_by_ts(decoded), ["symbol", "ts"], "full")
-        dividend = F.coalesce(F.col("dividend"), F.lit(0.0))
-        split = F.coalesce(F.col("split_ratio"), F.lit(0.0))
-    else:
-        dividend = F.lit(None).cast("double")
-        split = F.lit(None).cast("double")
     return bars.select("symbol", "ts", "open", "high", "low", "close", "adj_close", "volume",
-                       dividend.alias("dividend"), split.alias("split_ratio"))
+                       "dividend", "split_ratio")
 
 
 def corporate_actions(decoded: DataFrame, which: str = "actions") -> DataFrame:

@@ -91,8 +91,9 @@ def write_snapshot(snapshot: DataFrame, root: str, as_of: dt.date,
     new = sorted(r[0] for r in todo.select(col).distinct().collect())
     if not new:
         return []
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    writer = todo.repartition(col).write.mode("overwrite").partitionBy(col)
+    # Dynamic overwrite for this write only: existing partitions are left alone.
+    writer = (todo.repartition(col).write.mode("overwrite")
+              .option("partitionOverwriteMode", "dynamic").partitionBy(col))
     _save(writer, target, fmt)
     return new
 

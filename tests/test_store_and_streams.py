@@ -193,3 +193,20 @@ def test_snapshot_skips_existing_partitions(spark):
     assert write_snapshot(more, root, day, ("universe",)) == ["narrow"]
     back = spark.read.option("sep", "\t").option("header", True).csv(f"{root}/as_of={day}")
     assert back.count() == 2
+
+
+def test_merge_writes_one_file_per_bucket(spark, odd):
+    feed = spark.read.parquet(f"{odd}/bar_feed.parquet")
+    small = scratch()
+    merge_feed(spark, small, feed, rows_per_file=500)
+    whole = scratch()
+    merge_feed(spark, whole, feed)
+    assert spark_rows(read_bars(spark, small)) == spark_rows(read_bars(spark, whole))
+    for (interval, month), path in live_copies(spark, small).items():
+        folder = path.split(":", 1)[-1]
+        files = [f for f in os.listdir(folder) if f.endswith(".parquet")]
+        rows = spark.read.parquet(path).count()
+        assert 1 <= len(files) <= -(-rows // 500) + 1, (interval, month, len(files), rows)
+    for path in live_copies(spark, whole).values():
+        folder = path.split(":", 1)[-1]
+        assert len([f for f in os.listdir(folder) if f.endswith(".parquet")]) == 1

@@ -131,29 +131,56 @@ def read_quarantine(spark: SparkSession, store: str) -> DataFrame | None:
     return spark.read.parquet(*paths).distinct()
 
 
-def merge_feed(spark: SparkSession, store: str, feed: DataFrame) -> int:
+def _partition_rows(spark: SparkSession, store: str, good: DataFrame,
+                    live: dict[tuple[str, int], str]) -> dict[tuple[str, int], int]:
+    """Rows per touched (interval, month): the batch's plus its stored copy's.
+
+    Both are small aggregates brought to the driver, one row per partition;
+    counting the stored copies reads only Parquet footers.
+    """
+    rows = {(r["interval"], r["month"]): r["count"]
+            for r in good.groupBy(*PARTITION).count().collect()}
+    old = [live[k] for k in sorted(rows) if k in live]
+    if old:
+        for r in _read_copies(spark, store, old).groupBy(*PARTITION).count().collect():
+            rows[(r["interval"], r["month"])] += r["count"]
+    return rows
+
+
+def merge_feed(spark: SparkSession, store: str, feed: DataFrame,
+               rows_per_file: int = 2_000_000) -> int:
     """Merge one batch of the feed into the store; returns the new commit number.
 
     The newest row per key wins by (fetched_at, source, then prices), so a
     stored row is replaced only by a later revision.  The batch's partitions
     (a short list of interval and month pairs) are found first; only their
-    stored copies are read and rewritten.
+    stored copies are read and rewritten, each as files of about
+    ``rows_per_file`` rows.
     """
     store = store.rstrip("/")
     good, bad = validate_bars(feed)
     good = good.withColumn("month", month_key("ts"))
-    touched = {(r["interval"], r["month"])
-               for r in good.select(*PARTITION).distinct().collect()}
     live = live_copies(spark, store)
+    sizes = _partition_rows(spark, store, good, live)
     n = max(_all_numbers(spark, store), default=0) + 1
-    old = [live[k] for k in sorted(touched) if k in live]
+    old = [live[k] for k in sorted(sizes) if k in live]
     rows = good if not old else _read_copies(spark, store, old).unionByName(good)
-    # One shuffle: hash on (interval, month, symbol) serves the revision pick
-    # (its key holds all three) and gives each written file whole symbols.
-    # A symbol has at most one bar per start and interval, so a hot symbol's
-    # share of one task is bounded by the bar starts in a month.
-    merged = latest_revision(rows.repartition("interval", "month", "symbol"),
-                             (*BAR_KEY, "month"))
+    # Each partition is cut into buckets of symbols sized to its row count.
+    # The bucket table has one row per touched partition (built on the
+    # driver from the list above), so broadcasting it is bounded.
+    buckets = spark.createDataFrame(
+        [(i, m, max(1, -(-count // rows_per_file))) for (i, m), count in sorted(sizes.items())],
+        "interval string, month int, n_buckets int")
+    rows = (rows.join(F.broadcast(buckets), list(PARTITION))
+            .withColumn("bucket", F.pmod(F.xxhash64("symbol"), F.col("n_buckets")))
+            .drop("n_buckets"))
+    # One shuffle on (interval, month, bucket) serves the revision pick (its
+    # key holds all three) and puts each bucket in one task, so a partition
+    # gets one file per bucket, not one per task.  A symbol has at most one
+    # bar per start and interval, so a hot symbol's share of a bucket is
+    # bounded by the bar starts in a month.
+    merged = latest_revision(rows.repartition("interval", "month", "bucket"),
+                             (*BAR_KEY, "month", "bucket")).drop("bucket")
     (merged.withColumn("c", F.lit(n)).sortWithinPartitions("interval", "month", "symbol", "ts")
      .write.mode("append").partitionBy("interval", "month", "c").parquet(f"{store}/bars"))
     bad.distinct().write.mode("overwrite").parquet(f"{store}/quarantine/c={n:06d}")

@@ -117,8 +117,9 @@ def resample_bars(spark, data_dir, source_interval="15m", width_minutes=30):
 def calendar_bars(spark, data_dir, unit="1wk"):
     """Daily bars rolled into weekly, monthly or quarterly bars in local dates."""
     bar_feed, listings = _tables(spark, data_dir, "bar_feed", "listings")
-    return B.calendar_bars(B.daily_bars(bar_feed, by_symbol=False), U.symbol_zones(listings),
-                           unit)
+    # Hashing daily bars on symbol once serves the revision pick and the
+    # (symbol, period) rollup, so the feed is shuffled a single time.
+    return B.calendar_bars(B.daily_bars(bar_feed), U.symbol_zones(listings), unit)
 
 
 def realign_bars(spark, data_dir):

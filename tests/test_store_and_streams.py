@@ -210,3 +210,21 @@ def test_merge_writes_one_file_per_bucket(spark, odd):
     for path in live_copies(spark, whole).values():
         folder = path.split(":", 1)[-1]
         assert len([f for f in os.listdir(folder) if f.endswith(".parquet")]) == 1
+
+
+def test_report_after_crash_is_redone(spark):
+    root = scratch()
+    day = dt.date(2026, 12, 31)
+    folder = f"{root}/as_of={day.isoformat()}"
+    # A crashed run leaves a partial rule folder and no _SUCCESS marker.
+    os.makedirs(f"{folder}/universe=broad/rule=volume_dry")
+    with open(f"{folder}/universe=broad/rule=volume_dry/part-00000.csv", "w") as fh:
+        fh.write("symbol\tcompany_name\nZZZ\tpartial\n")
+    report = spark.createDataFrame([(day, "broad", "cross_above", "AAA", "Alpha")],
+                                   "as_of date, universe string, rule string, symbol string, "
+                                   "company_name string")
+    assert write_reports(report, root, day)
+    assert os.path.exists(f"{folder}/_SUCCESS")
+    assert sorted(os.listdir(f"{folder}/universe=broad")) == ["rule=cross_above"]
+    back = spark.read.option("sep", "\t").option("header", True).csv(folder)
+    assert [(r.symbol, r.rule) for r in back.collect()] == [("AAA", "cross_above")]

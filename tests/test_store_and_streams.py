@@ -228,3 +228,17 @@ def test_report_after_crash_is_redone(spark):
     assert sorted(os.listdir(f"{folder}/universe=broad")) == ["rule=cross_above"]
     back = spark.read.option("sep", "\t").option("header", True).csv(folder)
     assert [(r.symbol, r.rule) for r in back.collect()] == [("AAA", "cross_above")]
+
+
+def test_read_bars_as_of_each_merge(spark, odd):
+    feed = spark.read.parquet(f"{odd}/bar_feed.parquet")
+    cut = F.lit(dt.datetime(2026, 6, 1))
+    first, second = feed.filter(F.col("fetched_at") < cut), feed.filter(F.col("fetched_at") >= cut)
+    store = scratch()
+    v1 = merge_feed(spark, store, first)
+    v2 = merge_feed(spark, store, second)
+    only_first = scratch()
+    merge_feed(spark, only_first, first)
+    assert spark_rows(read_bars(spark, store, v1)) == spark_rows(read_bars(spark, only_first))
+    assert spark_rows(read_bars(spark, store, v2)) == spark_rows(read_bars(spark, store))
+    assert read_bars(spark, store, 0) is None

@@ -82,13 +82,17 @@ def _all_numbers(spark: SparkSession, store: str) -> set[int]:
     return used
 
 
-def live_copies(spark: SparkSession, store: str) -> dict[tuple[str, int], str]:
+def live_copies(spark: SparkSession, store: str,
+                version: int | None = None) -> dict[tuple[str, int], str]:
     """Path of the newest committed copy of each (interval, month) partition.
 
-    One glob over partition folders, whose number grows with intervals,
-    months and merges, not with rows.
+    With ``version``, only merges up to that number count, which gives the
+    table as it was after that merge.  One glob over partition folders,
+    whose number grows with intervals, months and merges, not with rows.
     """
     done = _committed(spark, store)
+    if version is not None:
+        done = {n for n in done if n <= version}
     best: dict[tuple[str, int], tuple[int, str]] = {}
     for p in _glob(spark, f"{store}/bars/interval=*/month=*/c=*"):
         m = _COPY.search(p)
@@ -106,16 +110,27 @@ def current_version(spark: SparkSession, store: str) -> int | None:
     return max(done) if done else None
 
 
+# Stored copies are read with declared types, partition columns included:
+# inferred from folder names, ``interval=1d`` alone would read as a number.
+STORE_SCHEMA = ("symbol string, ts timestamp, open double, high double, low double, "
+                "close double, adj_close double, volume bigint, fetched_at timestamp, "
+                "source string, interval string, month int, c int")
+
+
 def _read_copies(spark: SparkSession, store: str, paths: list[str]) -> DataFrame:
     fs, base = _fs_path(spark, f"{store}/bars")
-    return (spark.read.option("basePath", fs.makeQualified(base).toString()).parquet(*paths)
+    return (spark.read.schema(STORE_SCHEMA)
+            .option("basePath", fs.makeQualified(base).toString()).parquet(*paths)
             .select(*BAR_COLUMNS, "month"))
 
 
-def read_bars(spark: SparkSession, store: str) -> DataFrame | None:
-    """The stored bars table as of the newest finished merge (None when empty)."""
+def read_bars(spark: SparkSession, store: str, version: int | None = None) -> DataFrame | None:
+    """The stored bars table after the newest finished merge, or after merge ``version``.
+
+    None when no merge (up to ``version``) has finished.
+    """
     store = store.rstrip("/")
-    paths = sorted(live_copies(spark, store).values())
+    paths = sorted(live_copies(spark, store, version).values())
     if not paths:
         return None
     return _read_copies(spark, store, paths).select(*BAR_COLUMNS)

@@ -77,3 +77,18 @@ def test_saved_report_and_snapshot_read_back_the_jobs(spark, odd):
     assert sorted(first.collect(), key=str) == sorted(snap.collect(), key=str)
     # A second run finds every universe written and keeps the files as they are.
     assert jobs.saved_snapshot(spark, odd, root=root).count() == snap.count()
+
+
+def test_empty_report_and_snapshot_read_back_empty(spark):
+    from tickerlake.plans.sinks import read_written, write_reports
+    day = dt.date(2026, 12, 31)
+    schema = "as_of date, universe string, rule string, symbol string, roce double"
+    empty = spark.createDataFrame([], schema)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    assert write_snapshot(empty, root, day, ("universe",)) == []
+    back = read_written(spark, f"{root}/as_of={day}", empty.drop("as_of").schema, ("universe",))
+    assert back.count() == 0 and back.columns == ["universe", "rule", "symbol", "roce"]
+    assert write_reports(empty, root + "/r", day)
+    back = read_written(spark, f"{root}/r/as_of={day}", empty.drop("as_of").schema,
+                        ("universe", "rule"))
+    assert back.count() == 0

@@ -104,12 +104,16 @@ def read_written(spark: SparkSession, path: str, schema: StructType,
 
     ``schema`` is the schema of the DataFrame that was written (without
     ``as_of``); the ``partition_by`` columns come from the folder names and
-    are typed by it too.  The result has the columns in ``schema`` order.
+    are typed by it too.  The result has the columns in ``schema`` order,
+    and no rows when nothing was written.
     """
     data = [f for f in schema.fields if f.name not in partition_by]
     parts = [schema[c] for c in partition_by]
-    df = (spark.read.schema(StructType(data + parts)).option("header", True)
-          .option("sep", sep).csv(path))
+    full = StructType(data + parts)
+    if not path_exists(spark, path):
+        # Nothing was written (an empty snapshot has no folder): no rows.
+        return spark.createDataFrame([], full).select(*schema.fieldNames())
+    df = spark.read.schema(full).option("header", True).option("sep", sep).csv(path)
     return df.select(*schema.fieldNames())
 
 

@@ -59,3 +59,24 @@ def test_valuation_measures(spark):
     got = [(r.col, r.period, r.value_num, r.is_current)
            for r in P.valuation_measures(rows_of(spark, "stats_page", page)).collect()]
     assert sorted(got) == [(1, "Current", 1500.0, True), (2, "9/30/2026", None, False)]
+
+
+def test_coerce_numbers_matches_brute_force(spark, odd):
+    import re
+    from tickerlake.functions.numbers import PLAIN_DECIMAL
+    from tickerlake.plans import jobs
+    out = jobs.coerce_numbers(spark, odd).collect()
+    assert out
+    pattern = re.compile(PLAIN_DECIMAL)
+    numbers = 0
+    for r in out:
+        t = None if r.value_text is None else r.value_text.strip(" ").replace(",", "")
+        want = float(t) if t is not None and pattern.fullmatch(t) else None
+        assert r.value_num == want, (r.value_text, r.value_num)
+        numbers += want is not None
+    assert 0 < numbers < len(out)
+    # Every data cell of every page appears once.
+    rows = html_rows(spark.read.parquet(f"{odd}/payloads.parquet")
+                     .filter("kind LIKE '%\\\\_page'"))
+    cells = rows.filter("NOT is_header").selectExpr("sum(size(cells))").first()[0]
+    assert len(out) == cells

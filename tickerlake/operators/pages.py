@@ -208,6 +208,19 @@ def quote_table(rows: DataFrame, prices: DataFrame) -> DataFrame:
                        plain_number("value_text").alias("value_num"))
 
 
+def coerce_cells(rows: DataFrame) -> DataFrame:
+    """Every data cell of every table, its text kept and its number where it is a plain one.
+
+    ``value_num`` is the cell read as a plain decimal (sign and thousands
+    commas allowed), NULL for any other text; ``value_text`` is unchanged.
+    """
+    cells = _data_rows(rows).select("payload_id", "kind", "symbol", "table_pos", "row_pos",
+                                    F.posexplode("cells").alias("col", "value_text"))
+    return cells.select("payload_id", "kind", "symbol", "table_pos", "row_pos",
+                        F.col("col").cast("int").alias("col"), "value_text",
+                        plain_number("value_text").alias("value_num"))
+
+
 def magnitude_cells(rows: DataFrame) -> DataFrame:
     """Every data cell after the first column, with its magnitude-parsed number."""
     cells = _data_rows(rows).select("payload_id", "table_pos", "row_pos",

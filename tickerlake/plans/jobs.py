@@ -343,6 +343,12 @@ def quote_table(spark, data_dir):
     return P.quote_table(rows, B.latest_price(bar_feed))
 
 
+def coerce_numbers(spark, data_dir):
+    """Every data cell of every saved page: its text, and its number where it is one."""
+    (payloads,) = _tables(spark, data_dir, "payloads")
+    return P.coerce_cells(html_tables(payloads))
+
+
 def parse_magnitudes(spark, data_dir):
     """Display numbers of statistics pages as numbers."""
     (payloads,) = _tables(spark, data_dir, "payloads")

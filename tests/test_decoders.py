@@ -251,3 +251,27 @@ def test_chart_rows_match_the_separate_decoders(spark, odd):
     ]
     for got, want in pairs:
         assert spark_rows(got) == spark_rows(want)
+
+
+def test_price_history_failures_match_brute_force(spark, odd):
+    from tickerlake.plans import jobs
+    got = {r.symbol: r for r in jobs.price_history_failures(spark, odd).collect()}
+    charts = (spark.read.parquet(f"{odd}/payloads.parquet").filter("kind = 'chart'")
+              .select("payload_id", "symbol", "fetched_at", "body").collect())
+
+    def usable(body):
+        try:
+            doc = json.loads(body)
+            return doc["chart"]["result"][0]["timestamp"] is not None
+        except (ValueError, TypeError, KeyError, IndexError):
+            return False
+
+    by_symbol = {}
+    for r in charts:
+        by_symbol.setdefault(r.symbol, []).append(r)
+    failed = {s: max(rs, key=lambda r: (r.fetched_at, r.payload_id))
+              for s, rs in by_symbol.items() if s is not None and not any(usable(r.body) for r in rs)}
+    assert set(got) == set(failed)
+    assert failed, "the odd tables hold symbols whose charts all failed"
+    for s, r in failed.items():
+        assert got[s].payload_id == r.payload_id and got[s].reason is not None

@@ -436,14 +436,7 @@ def price_history_failures(spark, data_dir):
     """Symbols without a usable chart response, with the reason of their newest failure."""
     from tickerlake.sources import chart as C
     (payloads,) = _tables(spark, data_dir, "payloads")
-    errors = C.chart_errors(C.decode_chart(payloads))
-    usable = C.newest_decodable_charts(payloads).select("symbol")
-    fetched = payloads.select("payload_id", "fetched_at")
-    newest = (errors.join(usable, "symbol", "left_anti").join(fetched, "payload_id")
-              .groupBy("symbol")
-              .agg(F.max(F.struct("fetched_at", "payload_id", "reason", "message")).alias("e")))
-    return newest.select("symbol", F.col("e.payload_id").alias("payload_id"),
-                         F.col("e.reason").alias("reason"), F.col("e.message").alias("message"))
+    return C.chart_failures(C.decode_chart(payloads))
 
 
 def bars_with_actions(spark, data_dir):

@@ -51,3 +51,22 @@ def test_scan_pushes_filters_and_prunes(spark, sf001):
     text = plan_text(jobs.latest_price(spark, sf001))
     read = re.findall(r"ReadSchema: (struct<[^>]*>)", text)
     assert read and all("open" not in r and "adj_close" not in r for r in read)
+
+
+def test_newest_payloads_broadcast_only_under_the_bound(spark, odd, monkeypatch):
+    from tickerlake.sources import payloads as SP
+    p = spark.read.parquet(f"{odd}/payloads.parquet")
+    small = SP.newest_payloads(p, "quote_page")
+    assert "strategy=broadcast" in small._jdf.queryExecution().analyzed().toString()
+    want = sorted(r.payload_id for r in small.select("payload_id").collect())
+    monkeypatch.setattr(SP, "MAX_BROADCAST_IDS", 0)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = SP.newest_payloads(p, "quote_page")
+        assert "strategy=broadcast" not in big._jdf.queryExecution().analyzed().toString()
+        got = sorted(r.payload_id for r in big.select("payload_id").collect())
+        assert "SortMergeJoin" in big._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert got == want and want

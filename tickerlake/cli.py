@@ -30,6 +30,9 @@ def _date(text):
 def main(argv=None) -> int:
     ap = argparse.ArgumentParser(prog="tickerlake")
     ap.add_argument("--master")
+    ap.add_argument("--checkpoint-dir",
+                    help="shared folder for checkpoints and stored tables, used only when the "
+                         "session has none (spark.checkpoint.dir)")
     sub = ap.add_subparsers(dest="cmd", required=True)
     for name in ("daily-screen", "fundamentals", "company-metrics"):
         p = sub.add_parser(name)
@@ -53,6 +56,9 @@ def main(argv=None) -> int:
     args = ap.parse_args(argv)
 
     spark = build_session(args.master)
+    if args.checkpoint_dir and not (spark.sparkContext.getCheckpointDir()
+                                    or spark.conf.get("spark.checkpoint.dir", None)):
+        spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
     if args.cmd == "daily-screen":
         as_of = _date(args.as_of) or jobs.latest_bar_date(read_table(spark, args.data, "bar_feed"))
         wrote = write_reports(jobs.daily_screen(spark, args.data, as_of), args.out, as_of)

@@ -242,3 +242,14 @@ def test_read_bars_as_of_each_merge(spark, odd):
     assert spark_rows(read_bars(spark, store, v1)) == spark_rows(read_bars(spark, only_first))
     assert spark_rows(read_bars(spark, store, v2)) == spark_rows(read_bars(spark, store))
     assert read_bars(spark, store, 0) is None
+
+
+def test_command_line_daily_screen_writes_once(spark, odd, capsys):
+    from tickerlake import cli
+    out = scratch()
+    assert cli.main(["daily-screen", "--data", odd, "--out", out, "--as-of", "2026-12-31"]) == 0
+    folder = f"{out}/as_of=2026-12-31"
+    assert os.path.exists(f"{folder}/_SUCCESS")
+    assert any(d.startswith("universe=") for d in os.listdir(folder))
+    assert cli.main(["daily-screen", "--data", odd, "--out", out, "--as-of", "2026-12-31"]) == 0
+    assert "already complete" in capsys.readouterr().out

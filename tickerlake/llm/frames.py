@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """Compute `df` once into the session's checkpoint folder and cut its lineage.
+def shared_folder(spark: SparkSession) -> str:
+    """The session's own folder under spark.checkpoint.dir, which all executors share.
 
-    The folder is the one named by spark.checkpoint.dir.  Where a session has none, the
-    files go beside the warehouse, which executors share as well.
+    Where a session has none, it is made beside the warehouse, which executors share as well.
     """
-    context = df.sparkSession.sparkContext
+    context = spark.sparkContext
     if not context.getCheckpointDir():
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        context.setCheckpointDir(folder or df.sparkSession.conf.get("spark.sql.warehouse.dir")
-                                 + "/_checkpoints")
+        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None)
+                                 or spark.conf.get("spark.sql.warehouse.dir") + "/_checkpoints")
+    return context.getCheckpointDir().rstrip("/")
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """Compute `df` once into the shared folder and cut its lineage."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm import exact_dedup, language_id, quality, toxicity
-from tickerlake.llm.frames import remainder
+from tickerlake.llm import exact_dedup, language_id, personal_data, pieces, quality, toxicity, training_order
+from tickerlake.llm.frames import remainder, shared_folder
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -41,3 +43,25 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents repeat another one's text, and which of each group is kept."""
     return exact_dedup.duplicate_groups(read(spark, data_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal_data.personal_data(read(spark, data_dir, "documents"))
+
+
+def piece_model() -> str:
+    """The SentencePiece model in the folder named by TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def tokenized_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """SentencePiece ids of every document, checked by decoding them again."""
+    documents = read(spark, data_dir, "documents").select("doc_id", "text")
+    return pieces.encode_documents(documents, model_path or piece_model()).drop("text")
+
+
+def training_sequences(spark: SparkSession, data_dir: str, key: str = "epoch-1") -> DataFrame:
+    """All documents written as shards in training order, with the place of every sequence."""
+    folder = f"{shared_folder(spark)}/training-{key}"
+    return training_order.write_in_training_order(read(spark, data_dir, "documents"), folder, key)

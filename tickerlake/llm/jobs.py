@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm import exact_dedup, language_id, personal_data, pieces, quality, toxicity, training_order
+from tickerlake.llm import (
+    decontamination, exact_dedup, language_id, personal_data, pieces, quality, toxicity, training_order,
+)
 from tickerlake.llm.frames import remainder, shared_folder
 
 
@@ -65,3 +67,8 @@ def training_sequences(spark: SparkSession, data_dir: str, key: str = "epoch-1")
     """All documents written as shards in training order, with the place of every sequence."""
     folder = f"{shared_folder(spark)}/training-{key}"
     return training_order.write_in_training_order(read(spark, data_dir, "documents"), folder, key)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold which benchmark items."""
+    return decontamination.contaminated(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))

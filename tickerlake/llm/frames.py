@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,3 +46,10 @@ def label_sample(labelled: DataFrame, key: str, label: str, per_label: int) -> D
         share = F.when(F.col(label) == F.lit(row[label]),
                        F.lit(min(1.0, per_label / row["count"]))).otherwise(share)
     return known.where(F.pmod(F.xxhash64(F.col(key)), F.lit(1 << 30)) < share * (1 << 30))
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """`df` written as Parquet under a new name in the shared folder, and read back."""
+    path = f"{shared_folder(df.sparkSession)}/{name.replace(' ', '_')}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.llm import (
-    decontamination, exact_dedup, language_id, personal_data, pieces, quality, toxicity, training_order,
+    decontamination, exact_dedup, language_id, near_dedup, personal_data, pieces, quality, toxicity,
+    training_order,
 )
 from tickerlake.llm.frames import remainder, shared_folder
 
@@ -72,3 +73,8 @@ def training_sequences(spark: SparkSession, data_dir: str, key: str = "epoch-1")
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents hold which benchmark items."""
     return decontamination.contaminated(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near-duplicates that every document belongs to."""
+    return near_dedup.near_duplicate_classes(read(spark, data_dir, "documents"))

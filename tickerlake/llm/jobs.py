@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.llm import (
-    decontamination, exact_dedup, language_id, near_dedup, personal_data, pieces, quality, toxicity,
-    training_order,
+    decontamination, exact_dedup, language_id, near_dedup, personal_data, pieces, quality, repeats,
+    toxicity, training_order,
 )
 from tickerlake.llm.frames import remainder, shared_folder
 
@@ -78,3 +78,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near-duplicates that every document belongs to."""
     return near_dedup.near_duplicate_classes(read(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once passages that also occur earlier are removed."""
+    return repeats.remove_repeats(read(spark, data_dir, "documents")).drop("kept_text")

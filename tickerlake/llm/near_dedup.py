@@ -5,9 +5,10 @@ samples that two texts share with a probability equal to their weighted Jaccard
 samples are banded, texts that meet in a band are compared exactly, and linked texts form
 classes.
 
-Texts of the same words are one node from the start.  Within a band no pairs are listed:
-every text is compared with one leader, and further rounds take other leaders for bands whose
-texts still lie in different classes, until a round finds no new link.
+Texts of the same words are one node from the start.  Within a band no pairs are listed: every
+text is compared with one leader.  Where the texts of a band still lie in different classes,
+further rounds take another leader in each band, so that a text meets as many partners as it
+has bands, until a round finds no new link.
 
 Document frequencies of all texts are summed in a table of fixed size, which tells how common
 a shingle is to within a small share of the corpus at any size.  A shingle counts for less only
@@ -23,11 +24,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.llm.frames import saved
-from tickerlake.llm.text import mix, owner, shingles, text_chunks, words
+from tickerlake.llm.text import CHUNK_BYTES, mix, owner, shingles, text_chunks, words
 
 SHINGLE = 5
 SLOT_BITS = 17
@@ -138,20 +140,23 @@ def similarities(first: pa.Array, second: pa.Array, frequencies: Frequencies) ->
 def connected(links: DataFrame) -> DataFrame:
     """The smallest node of each node's connected component, for links (a, b).
 
-    Every step takes the smallest label among neighbours and then the label of that label.
+    Labels start as the nodes themselves, and each step takes the smallest among neighbours.
+    Labels only fall, so an unchanged sum means that all have settled.
     """
-    both = saved(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-                 .distinct())
-    labels = saved(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("label")))
+    links = links.select("a", "b")
+    both = saved(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+                 .unionByName(links.select("a", F.col("a").alias("b")))
+                 .unionByName(links.select(F.col("b").alias("a"), "b")).distinct())
+    labels = both.groupBy("a").agg(F.min("b").alias("label"))
+    before = None
     while True:
-        near = (both.join(labels.withColumnRenamed("a", "b"), "b").groupBy("a").agg(F.min("label").alias("near"))
-                .join(labels, "a").select("a", "label", F.least("near", "label").alias("low")))
-        jump = labels.select(F.col("a").alias("low"), F.col("label").alias("lower"))
-        step = saved(near.join(jump, "low").select("a", "label", F.least("low", "lower").alias("new")))
-        done = step.where("new != label").isEmpty()
-        labels = step.select("a", F.col("new").alias("label"))
-        if done:
+        labels = saved(labels)
+        total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+        if total == before:
             return labels
+        before = total
+        labels = (both.join(labels.withColumnRenamed("a", "b"), "b").groupBy("a")
+                  .agg(F.min("label").alias("label")))
 
 
 def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8, bands: int = 12,
@@ -190,7 +195,8 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8, bands:
     member = nodes.select("node", F.explode("keys").alias("key"))
     several = member.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
     member = saved(member.join(several.select("key"), "key"))
-    texts = saved(documents.join(member.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"))
+    involved = documents.join(member.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    texts = saved(involved.mapInArrow(_squeezed, "doc_id long, text binary"))
     classes = _linked(member, texts, shared, similarity)
     by_node = nodes.join(classes, "node", "left").select(
         "mark", "mark_2", F.coalesce("class_id", "node").alias("class_id"))
@@ -200,11 +206,23 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8, bands:
         "kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
 
 
+def _squeezed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts compressed, as they are shuffled once for every round."""
+    squeeze = zstandard.ZstdCompressor(level=3)
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays(
+            [batch["doc_id"], pa.array([squeeze.compress((t or "").encode()) for t in batch["text"].to_pylist()],
+                                       pa.binary())], names=["doc_id", "text"])
+
+
 def _linked(member: DataFrame, texts: DataFrame, shared, similarity: float) -> DataFrame:
     """Classes (node, class_id) of the nodes that have a link."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            alike = similarities(chunk["text"], chunk["other"], shared.value)
+        plain = zstandard.ZstdDecompressor()
+        for chunk in text_chunks(batches, limit=CHUNK_BYTES // 4):
+            sides = [pa.array([plain.decompress(text).decode() for text in chunk[side].to_pylist()], pa.string())
+                     for side in ("text", "other")]
+            alike = similarities(*sides, shared.value)
             yield pa.RecordBatch.from_arrays([chunk["a"], chunk["b"], pa.array(alike >= similarity)],
                                              names=["a", "b", "linked"])
 
@@ -212,7 +230,7 @@ def _linked(member: DataFrame, texts: DataFrame, shared, similarity: float) -> D
     tried = None
     for turn in range(1_000_000):
         known = member.join(classes, "node", "left").withColumn("class_id", F.coalesce("class_id", "node"))
-        order = F.col("node") if turn == 0 else F.xxhash64("node", F.lit(turn))
+        order = F.col("node") if turn == 0 else F.xxhash64("node", "key", F.lit(turn))
         leaders = known.groupBy("key").agg(
             F.min("class_id").alias("low"), F.max("class_id").alias("high"),
             F.min(F.struct(order.alias("order"), "node", "class_id")).alias("leader")).where("low != high")

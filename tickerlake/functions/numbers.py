@@ -78,7 +78,7 @@ def percent_number(c, scale: str = "fraction") -> Column:
 def integer_number(c) -> Column:
     """Whole-number text with optional commas as a long, else NULL."""
     t = F.regexp_replace(F.trim(_col(c)), ",", "")
-    return F.when(t.rlike(r"^[+-]?[0-9]{1,18}$"), t.cast("long"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("long"))
 
 
 def round_half_even(x, digits) -> Column:

@@ -37,9 +37,14 @@ def latest_revision(bars: DataFrame, keys=BAR_KEY) -> DataFrame:
                         for c in bars.columns])
 
 
+def utc_midnight(day: dt.date) -> F.Column:
+    """Start of a UTC day as a timestamp literal, whatever the zone of the driver's machine."""
+    return F.lit(dt.datetime.combine(day, dt.time(), dt.timezone.utc))
+
+
 def day_after(as_of: dt.date) -> F.Column:
     """UTC midnight after ``as_of``, as a timestamp literal (pushed into the scan)."""
-    return F.lit(dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time()))
+    return utc_midnight(as_of + dt.timedelta(days=1))
 
 
 def daily_bars(bar_feed: DataFrame, as_of: dt.date | None = None,
@@ -150,9 +155,9 @@ def period_bounds(period: str = "1mo", start: dt.date | None = None,
 
 def history_range(bars: DataFrame, lo: dt.date | None, hi: dt.date) -> DataFrame:
     """Bars whose UTC date of ts lies in [lo, hi)."""
-    out = bars.filter(F.col("ts") < F.lit(dt.datetime.combine(hi, dt.time())))
+    out = bars.filter(F.col("ts") < utc_midnight(hi))
     if lo is not None:
-        out = out.filter(F.col("ts") >= F.lit(dt.datetime.combine(lo, dt.time())))
+        out = out.filter(F.col("ts") >= utc_midnight(lo))
     return out
 
 
@@ -359,7 +364,5 @@ def price_panel(daily: DataFrame, symbols: list[str], field: str = "close",
     wide = df.groupBy("ts").pivot("symbol", list(symbols)).agg(*aggs)
     if len(fields) > 1 and group_by == "field":
         # Columns grouped by field first: <field>_<symbol>.
-        order = [f"{s}_{f}" for f in fields for s in symbols]
-        return wide.select("ts", *[F.col(f"`{c}`").alias("_".join(reversed(c.rsplit("_", 1))))
-                                   for c in order])
+        return wide.select("ts", *[F.col(f"`{s}_{f}`").alias(f"{f}_{s}") for f in fields for s in symbols])
     return wide

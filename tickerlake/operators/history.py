@@ -42,18 +42,27 @@ def actions_by_ts(decoded: DataFrame) -> DataFrame:
 BAR_FIELDS = ("open", "high", "low", "close", "adj_close", "volume", "price_hint")
 
 
-def bars_and_actions_by_ts(decoded: DataFrame) -> DataFrame:
+def has_all_prices() -> F.Column:
+    """Whether open, high, low and close are all there."""
+    good = F.lit(True)
+    for c in ("open", "high", "low", "close"):
+        good = good & ~is_missing(c)
+    return good
+
+
+def bars_and_actions_by_ts(decoded: DataFrame, whole_bars: bool = False) -> DataFrame:
     """Per (symbol, ts) present in any of bars, dividends and splits: the bar, the actions.
 
     ``bar`` is the bar at the greatest array position (NULL when the ts has
-    none), ``dividend`` the sum of its dividends, ``split_ratio`` its split
+    none), with ``whole_bars`` among those that lack no price, ``dividend`` the sum of its dividends, ``split_ratio`` its split
     ratio and ``has_action`` whether a dividend or split is dated there.
     This is the full outer join of the three on the exact timestamp as one
     aggregation, so it shuffles once.
     """
     is_bar = F.col("kind") == "bar"
+    counts = is_bar & has_all_prices() if whole_bars else is_bar
     return chart_rows(decoded).groupBy("symbol", "ts").agg(
-        F.max(F.when(is_bar, F.struct("pos", *BAR_FIELDS))).alias("bar"),
+        F.max(F.when(counts, F.struct("pos", *BAR_FIELDS))).alias("bar"),
         F.sum(F.when(F.col("kind") == "dividend", F.col("dividend"))).alias("dividend"),
         F.max(F.when(F.col("kind") == "split", F.col("split_ratio"))).alias("split_ratio"),
         F.max(~is_bar).alias("has_action"))
@@ -78,30 +87,24 @@ def price_history(decoded: DataFrame, auto_adjust: bool = True,
                   actions: bool = True) -> DataFrame:
     """Decoded, cleaned, adjusted and rounded bars, joined to actions.
 
-    Missing volume is 0, bars with a missing price are dropped, repeated
-    timestamps keep the last in array order.  With ``auto_adjust`` prices are
+    Missing volume is 0, bars with a missing price are dropped, and of those
+    left repeated timestamps keep the last in array order.  With ``auto_adjust`` prices are
     scaled by close / adj_close, close becomes the adjusted close and the
     adj_close column is NULL.
     """
     if actions:
         # Bars and actions come from one aggregation; a bar with a missing
         # price is dropped, leaving NULL prices where an action is dated.
-        both = bars_and_actions_by_ts(decoded)
+        both = bars_and_actions_by_ts(decoded, whole_bars=True)
         good = F.col("bar").isNotNull()
-        for c in ("open", "high", "low", "close"):
-            good = good & ~is_missing(f"bar.{c}")
         fields = {c: F.when(good, F.col(f"bar.{c}")) for c in BAR_FIELDS}
         fields["volume"] = F.when(good, F.coalesce("bar.volume", F.lit(0)).cast("long"))
         bars = both.filter(good | F.col("has_action")).select(
             "symbol", "ts", *[v.alias(c) for c, v in fields.items()],
             _zero_if_null("dividend"), _zero_if_null("split_ratio"))
     else:
-        bars = last_in_array_order(chart_bars(decoded).drop("payload_id", "exchange_tz"))
-        bad = None
-        for c in ("open", "high", "low", "close"):
-            m = is_missing(c)
-            bad = m if bad is None else bad | m
-        bars = (bars.filter(~bad)
+        whole = chart_bars(decoded).drop("payload_id", "exchange_tz").filter(has_all_prices())
+        bars = (last_in_array_order(whole)
                 .withColumn("volume", F.coalesce("volume", F.lit(0)).cast("long"))
                 .withColumns({"dividend": F.lit(None).cast("double"),
                               "split_ratio": F.lit(None).cast("double")}))

@@ -189,6 +189,13 @@ def index_members(rows: DataFrame) -> DataFrame:
     return syms.select(rank.cast("int").alias("rank"), "symbol")
 
 
+def _plain_text(c: str) -> F.Column:
+    """A number as text without an exponent."""
+    text = F.col(c).cast("string")
+    full = F.regexp_replace(F.col(c).try_cast("decimal(38,12)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(text.contains("E"), full).otherwise(text)
+
+
 def quote_table(rows: DataFrame, prices: DataFrame) -> DataFrame:
     """Label/value list of each quote page's first two tables plus a ``Quote Price`` row.
 
@@ -199,7 +206,7 @@ def quote_table(rows: DataFrame, prices: DataFrame) -> DataFrame:
              .select("symbol", F.get("cells", 0).alias("attribute"),
                      F.get("cells", 1).alias("value_text")))
     quote = prices.select("symbol", F.lit("Quote Price").alias("attribute"),
-                          F.col("close").cast("string").alias("value_text"))
+                          _plain_text("close").alias("value_text"))
     pages = rows.select("symbol").distinct()
     quote = quote.join(pages, "symbol", "left_semi")
     allp = pairs.unionByName(quote).distinct()

@@ -22,14 +22,22 @@ def by_symbol():
     return Window.partitionBy("symbol").orderBy("ts")
 
 
+def _summable(c: str) -> F.Column:
+    """A price as a decimal with 18 places, for sums that do not depend on their order.
+
+    Prices of 1e15 and more are left out of every mean, like missing ones.
+    """
+    return F.when(F.abs(F.col(c)) < 1e15, F.col(c).cast("decimal(38,18)"))
+
+
 def exact_mean(c: str, frame) -> F.Column:
     """Mean over a frame, summed exactly as decimals before one division.
 
     Summing as decimals makes the mean independent of the order in which an
     engine adds the values, so strict comparisons against it are stable.
     """
-    total = F.sum(F.col(c).cast("decimal(20,8)")).over(frame).cast("double")
-    return total / F.count(c).over(frame)
+    total = F.sum(_summable(c)).over(frame).cast("double")
+    return total / F.count(_summable(c)).over(frame)
 
 
 def with_trailing_means(bars: DataFrame, c: str, frames: dict[str, tuple[int, int]]) -> DataFrame:
@@ -41,12 +49,12 @@ def with_trailing_means(bars: DataFrame, c: str, frames: dict[str, tuple[int, in
     run = by_symbol().rowsBetween(Window.unboundedPreceding, 0)
     w = by_symbol()
     df = bars.withColumns({
-        "_run_sum": F.coalesce(F.sum(F.col(c).cast("decimal(20,8)")).over(run),
-                               F.lit(0).cast("decimal(20,8)")),
-        "_run_n": F.count(c).over(run)})
+        "_run_sum": F.coalesce(F.sum(_summable(c)).over(run),
+                               F.lit(0).cast("decimal(38,18)")),
+        "_run_n": F.count(_summable(c)).over(run)})
 
     def at(col: str, back: int) -> F.Column:
-        zero = F.lit(0).cast("decimal(20,8)") if col == "_run_sum" else F.lit(0)
+        zero = F.lit(0).cast("decimal(38,18)") if col == "_run_sum" else F.lit(0)
         return F.col(col) if back == 0 else F.coalesce(F.lag(col, back).over(w), zero)
 
     means = {}

@@ -42,10 +42,10 @@ def _as_date(value) -> dt.date | None:
 
 def latest_bar_date(bar_feed: DataFrame) -> dt.date:
     """UTC date of the newest daily bar (one scalar brought to the driver)."""
-    row = bar_feed.filter(F.col("interval") == "1d").agg(F.max("ts").alias("m")).first()
+    row = bar_feed.filter(F.col("interval") == "1d").agg(F.to_date(F.max("ts")).alias("m")).first()
     if row is None or row["m"] is None:
         return dt.date.today()
-    return row["m"].date()
+    return row["m"]
 
 
 def _resolve_as_of(bar_feed: DataFrame, as_of) -> dt.date:
@@ -705,20 +705,21 @@ def merge_bar_feed(spark, data_dir):
     return read_bars(spark, store)
 
 
+# A file stream takes a folder or a pattern; as patterns, tables may be one file or a folder.
+
+
 def incremental_ingest(spark, data_dir):
     """Chart bars decoded from the payloads table read as a stream into a fresh store."""
     from tickerlake.streaming.ingest import run_ingest
     run = _run_dir(spark, "ingest")
-    return run_ingest(spark, data_dir, f"{run}/bars", f"{run}/checkpoint",
-                      file_glob="payloads.parquet")
+    return run_ingest(spark, f"{data_dir}/payloads.parque[t]", f"{run}/bars", f"{run}/checkpoint")
 
 
 def stream_latest_price(spark, data_dir):
     """Per-symbol latest close kept by a stream over the bar feed."""
     from tickerlake.streaming.bars import run_latest_prices
     run = _run_dir(spark, "latest-prices")
-    return run_latest_prices(spark, data_dir, f"{run}/table", f"{run}/checkpoint",
-                             file_glob="bar_feed.parquet")
+    return run_latest_prices(spark, f"{data_dir}/bar_feed.parque[t]", f"{run}/table", f"{run}/checkpoint")
 
 
 def price_panel(spark, data_dir, universe="narrow", field="close"):

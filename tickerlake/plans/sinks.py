@@ -8,6 +8,7 @@ overwritten) and a finished day is skipped.
 from __future__ import annotations
 
 import datetime as dt
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -80,13 +81,13 @@ def write_snapshot(snapshot: DataFrame, root: str, as_of: dt.date,
     if not partition_by:
         if is_complete(spark, target):
             return []
-        writer = data.coalesce(1).write.mode("overwrite")
+        writer = data.write.mode("overwrite")
         _save(writer, target, fmt)
         return ["*"]
     if len(partition_by) != 1:
         raise ValueError("partition by one column")
     col = partition_by[0]
-    done = {d.split("=", 1)[1] for d in list_dirs(spark, target) if d.startswith(f"{col}=")}
+    done = {unquote(d.split("=", 1)[1]) for d in list_dirs(spark, target) if d.startswith(f"{col}=")}
     todo = data.filter(~data[col].isin(*done)) if done else data
     new = sorted(r[0] for r in todo.select(col).distinct().collect())
     if not new:

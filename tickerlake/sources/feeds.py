@@ -32,6 +32,7 @@ def quote_history(payloads: DataFrame) -> DataFrame:
 
 FEED_HEADER_LINES = 7
 DEFAULT_FEED_INTERVAL = 60
+LAST_SECOND = 253402300799  # end of the year 9999
 
 
 def offset_bars(payloads: DataFrame) -> DataFrame:
@@ -39,11 +40,11 @@ def offset_bars(payloads: DataFrame) -> DataFrame:
 
     Seven header lines are skipped; the period comes from ``INTERVAL=n``.
     Lines with fewer than six fields, a non-numeric price or volume, or no
-    anchor yet are dropped.  Times are UTC.
+    anchor yet are dropped, as are times after the year 9999.  Times are UTC.
     """
     interval = F.coalesce(
         F.nullif(F.regexp_extract("body", r"(?m)^INTERVAL=([0-9]+)\r?$", 1), F.lit(""))
-        .cast("long"), F.lit(DEFAULT_FEED_INTERVAL))
+        .try_cast("long"), F.lit(DEFAULT_FEED_INTERVAL))
     lines = of_kind(payloads, "intraday_feed").select(
         "payload_id", "symbol", interval.alias("interval"),
         F.posexplode(F.split("body", "\n")).alias("i", "line"))
@@ -52,19 +53,21 @@ def offset_bars(payloads: DataFrame) -> DataFrame:
                          F.split(F.regexp_replace("line", "\r$", ""), ",").alias("f"))
     lines = lines.filter(F.col("line_no") > FEED_HEADER_LINES)
     t = F.trim(F.get("f", 0))
-    anchor = F.when(t.rlike("^a[0-9]+$"), F.substring(t, 2, 30).cast("long"))
-    offset = F.when(t.rlike("^a[0-9]+$"), F.lit(0)).when(t.rlike("^[0-9]+$"), t.cast("long"))
+    anchor = F.when(t.rlike("^a[0-9]+$"), F.substr(t, F.lit(2)).try_cast("long"))
+    offset = F.when(t.rlike("^a[0-9]+$"), F.lit(0)).when(t.rlike("^[0-9]+$"), t.try_cast("long"))
     w = (Window.partitionBy("payload_id").orderBy("line_no")
          .rowsBetween(Window.unboundedPreceding, 0))
     lines = lines.withColumn("anchor", F.last(anchor, ignorenulls=True).over(w)) \
         .withColumn("k", offset)
     num = f"^{PLAIN_DECIMAL}$"
-    ok = (F.size("f") >= 6) & F.col("anchor").isNotNull() & F.col("k").isNotNull()
+    seconds = F.expr("try_add(anchor, try_multiply(k, interval))")
+    seconds = F.when(seconds.between(0, LAST_SECOND), seconds)
+    ok = (F.size("f") >= 6) & seconds.isNotNull()
     for i in range(1, 6):
         ok = ok & F.trim(F.get("f", i)).rlike(num)
     return lines.filter(ok).select(
         "payload_id", "line_no", "symbol",
-        F.timestamp_seconds(F.col("anchor") + F.col("k") * F.col("interval")).alias("ts"),
+        F.timestamp_seconds(seconds).alias("ts"),
         *[F.trim(F.get("f", i)).cast("double").alias(n)
           for i, n in enumerate(("open", "high", "low", "close"), start=1)],
         F.trim(F.get("f", 5)).cast("double").cast("long").alias("volume"))

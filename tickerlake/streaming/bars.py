@@ -36,7 +36,7 @@ def rollup_stream(bars: DataFrame, width: str = "30 minutes", lateness: str = "1
     """Closed buckets of arriving bars; rows behind the watermark are dropped."""
     b = bars.filter(F.col("interval").isin(*intervals)).withWatermark("ts", lateness)
     # Ties on ts: the row fetched last wins, for the first open as for the last close.
-    first_key = F.struct(F.col("ts"), (-F.unix_micros("fetched_at")).alias("f"))
+    first_key = F.struct(F.col("ts"), (-F.unix_micros("fetched_at")).alias("f"), "source")
     last_key = F.struct("ts", "fetched_at", "source")
     agg = b.groupBy("symbol", "interval", F.window("ts", width).alias("w")).agg(
         F.min_by("open", F.when(F.col("open").isNotNull(), first_key)).alias("open"),
@@ -71,7 +71,7 @@ def latest_price_stream(bars: DataFrame) -> DataFrame:
 def _publish(table_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         target = f"{table_dir}/batch={batch_id:09d}"
-        batch.coalesce(1).write.mode("overwrite").parquet(target)
+        batch.write.mode("overwrite").parquet(target)
         write_marker(batch.sparkSession, f"{target}/_COMMITTED")
     return write
 

@@ -7,8 +7,7 @@ classes.
 
 Texts of the same words are one node from the start.  Within a band no pairs are listed: every
 text is compared with one leader.  Where the texts of a band still lie in different classes,
-further rounds take another leader in each band, so that a text meets as many partners as it
-has bands, until a round finds no new link.
+further rounds take three other leaders in each band, until a round finds no new link.
 
 Document frequencies of all texts are summed in a table of fixed size, which tells how common
 a shingle is to within a small share of the corpus at any size.  A shingle counts for less only
@@ -230,11 +229,13 @@ def _linked(member: DataFrame, texts: DataFrame, shared, similarity: float) -> D
     tried = None
     for turn in range(1_000_000):
         known = member.join(classes, "node", "left").withColumn("class_id", F.coalesce("class_id", "node"))
-        order = F.col("node") if turn == 0 else F.xxhash64("node", "key", F.lit(turn))
+        orders = [F.col("node")] if turn == 0 else [F.xxhash64("node", "key", F.lit(3 * turn + k)) for k in range(3)]
         leaders = known.groupBy("key").agg(
             F.min("class_id").alias("low"), F.max("class_id").alias("high"),
-            F.min(F.struct(order.alias("order"), "node", "class_id")).alias("leader")).where("low != high")
-        pairs = (known.join(leaders, "key").where("class_id != leader.class_id")
+            F.array(*[F.min(F.struct(order.alias("order"), "node", "class_id")) for order in orders]).alias("leaders")
+        ).where("low != high")
+        pairs = (known.join(leaders, "key").select("node", "class_id", F.explode("leaders").alias("leader"))
+                 .where("class_id != leader.class_id")
                  .select(F.greatest("node", "leader.node").alias("a"), F.least("node", "leader.node").alias("b"))
                  .distinct())
         if tried is not None:

@@ -42,6 +42,14 @@ def test_odd_rows_and_empty_tables(spark, name):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_texts_without_letters_have_no_language(spark):
+    texts = ["plain words here", "— … 😀 12", "", None, "日本語"]
+    docs = documents(spark, texts)
+    got = {r.doc_id: (r.lang_pred, r.accepted) for r in language_id.identify(docs, language_id.train(docs)).collect()}
+    assert {k for k, (lang, _) in got.items() if lang == language_id.UNKNOWN} == {1, 2, 3}
+    assert not any(got[k][1] for k in (1, 2, 3))
+
+
 def test_exact_groups_keep_the_largest_id(spark):
     got = {r.doc_id: (r.keep_id, r.group_size, r.kept)
            for r in exact_dedup.duplicate_groups(documents(spark, ["Ab", "aB", "É", "é", None, ""])).collect()}
@@ -136,6 +144,13 @@ def test_personal_data_patterns():
     assert set(base) <= set(spans) and ("secret", "7b52009b64fd0a2a49e6d8a939753077792b0554") in [(k, text[a:b]) for k, a, b in spans]
 
 
+def test_addresses_after_signs_without_a_domain():
+    # Made-up addresses.
+    text = "@home a@b c@d@e.example x@y.example@z.example " + "@" * 200_000
+    pattern = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+    assert personal_data.base_spans(text) == [("email", m.start(), m.end()) for m in re.finditer(pattern, text)]
+
+
 def test_classifiers_on_held_out_rows(spark, sf001):
     data = sf001.replace("sf0.01", "sf0.1")
     labels = spark.read.parquet(f"{data}/labels.parquet")

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,12 +41,15 @@ class LanguageModel:
     threshold: float = 0.0
 
 
-def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Letters of all texts with gaps, offsets by text, and the number of letters by text."""
+def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Letters of all texts with gaps, and offsets by text."""
     raw, offsets = joined_bytes(texts)
-    letters = _LETTERS[raw]
-    seen = np.concatenate([[0], np.cumsum(letters != _GAP)])
-    return letters.astype(np.uint32), offsets, np.diff(seen[offsets])
+    return _LETTERS[raw].astype(np.uint32), offsets
+
+
+def _has_letters(texts: pa.Array) -> np.ndarray:
+    """Whether each text holds a letter of any script; dashes, digits and emoji are none."""
+    return pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
 
 
 def _buckets(letters: np.ndarray, size: int) -> np.ndarray:
@@ -58,9 +62,9 @@ def _buckets(letters: np.ndarray, size: int) -> np.ndarray:
     return value >> np.uint32(32 - (BUCKETS.bit_length() - 1))
 
 
-def _averages(texts: pa.Array, embeddings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Average embedding and number of letters of each text."""
-    letters, offsets, counts = _grams(texts)
+def _averages(texts: pa.Array, embeddings: np.ndarray) -> np.ndarray:
+    """Average embedding of each text."""
+    letters, offsets = _grams(texts)
     total = np.zeros((len(texts), embeddings.shape[1]), np.float64)
     for size in GRAMS:
         buckets = _buckets(letters, size)
@@ -68,7 +72,7 @@ def _averages(texts: pa.Array, embeddings: np.ndarray) -> tuple[np.ndarray, np.n
             total += np.bincount(buckets, minlength=BUCKETS) @ embeddings
         else:
             total += np.add.reduceat(embeddings[buckets], offsets[:-1])
-    return total / (len(GRAMS) * np.diff(offsets))[:, None], counts
+    return total / (len(GRAMS) * np.diff(offsets))[:, None]
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -80,10 +84,9 @@ def _sparse_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     """Distinct buckets of each text with their share of its n-grams."""
     for chunk in text_chunks(batches):
         rows = {"key": [], "label": [], "buckets": [], "shares": []}
-        for key, label, text in zip(chunk["key"], chunk["label"], chunk["text"]):
-            letters, _, counts = _grams(pa.array([text.as_py()], pa.string()))
-            if not counts[0]:
-                continue
+        taught = chunk.filter(pa.array(_has_letters(chunk["text"])))
+        for key, label, text in zip(taught["key"], taught["label"], taught["text"]):
+            letters, _ = _grams(pa.array([text.as_py()], pa.string()))
             found = np.concatenate([_buckets(letters, size) for size in GRAMS])
             buckets, times = np.unique(found, return_counts=True)
             rows["key"].append(key.as_py())
@@ -173,14 +176,14 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
         model = shared.value
         table = model.embeddings.astype(np.float32)
         for chunk in text_chunks(batches):
-            average, letters = _averages(chunk["text"], table)
+            average, letters = _averages(chunk["text"], table), _has_letters(chunk["text"])
             chances = _softmax((average @ model.weights + model.bias) / model.temperature)
             best = chances.argmax(axis=1)
-            score = np.where(letters > 0, chances[np.arange(len(best)), best], 0.0)
-            names = [model.labels[k] if n else UNKNOWN for k, n in zip(best, letters)]
+            score = np.where(letters, chances[np.arange(len(best)), best], 0.0)
+            names = [model.labels[k] if known else UNKNOWN for k, known in zip(best, letters)]
             yield pa.RecordBatch.from_arrays(
                 [*chunk.columns, pa.array(names, pa.string()), pa.array(score),
-                 pa.array((letters > 0) & (score >= model.threshold))],
+                 pa.array(letters & (score >= model.threshold))],
                 names=[*chunk.schema.names, *added])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)

@@ -51,6 +51,36 @@ def weekdays_between(start, end) -> Column:
     return (weekdays_before(end) - weekdays_before(start)).cast("int")
 
 
+MONTHS = ("january", "february", "march", "april", "may", "june", "july", "august", "september",
+          "october", "november", "december")
+
+
+def written_date(text) -> Column:
+    """The day that a text means: epoch seconds, year-month-day, or English month day, year.
+
+    NULL for any other text, for impossible dates and for years outside 1 to 9999.
+    """
+    t = _col(text)
+    seconds = F.when(t.rlike("^-?[0-9]{1,12}$"), t.try_cast("long"))
+    days = F.floor(seconds / 86400).cast("int")
+    epoch = F.when(days.between(-719162, 2932896), F.date_add(F.lit("1970-01-01").cast("date"), days))
+
+    def day(year, month, day_of_month):
+        return F.concat_ws("-", F.lpad(year, 4, "0"), F.lpad(month, 2, "0"),
+                           F.lpad(day_of_month, 2, "0")).try_cast("date")
+
+    iso = r"^0*([0-9]{1,4})-0*([0-9]{1,2})-0*([0-9]{1,2})$"
+    english = r"^([A-Za-z]+)\s+0*([0-9]{1,2})\s*,\s*0*([0-9]{1,4})$"
+    word = F.lower(F.regexp_extract(t, english, 1))
+    month = F.greatest(F.array_position(F.array(*map(F.lit, MONTHS)), word),
+                       F.array_position(F.array(*[F.lit(m[:3]) for m in MONTHS]), word))
+    found = (F.when(t.rlike(iso), day(*[F.regexp_extract(t, iso, k) for k in (1, 2, 3)]))
+             .when(t.rlike(english), day(F.regexp_extract(t, english, 3), month.cast("string"),
+                                         F.regexp_extract(t, english, 2)))
+             .otherwise(epoch))
+    return F.when(F.year(found) >= 1, found)
+
+
 def local_time(ts, zone) -> Column:
     """Wall-clock time of a UTC instant in an IANA zone, as ``timestamp_ntz``.
 

@@ -308,19 +308,15 @@ def bar_coverage(bar_feed: DataFrame) -> DataFrame:
               .otherwise(0)).alias("late"),
         F.sum(F.when(bad, 1).otherwise(0)).alias("bad"),
         F.sum(F.when(F.col("volume").isNull(), 1).otherwise(0)).alias("null_vol"))
-    per_day = (per_ts.filter(F.col("interval") == "1d")
-               .select("symbol", "interval", d.alias("d"))
-               .filter(F.weekday("d") < 5)
-               .distinct()
-               .groupBy("symbol", "interval").agg(F.count(F.lit(1)).alias("bar_weekdays")))
-    summary = per_ts.groupBy("symbol", "interval").agg(
+    weekday = F.when((F.col("interval") == "1d") & (F.weekday(d) < 5), d)
+    out = per_ts.groupBy("symbol", "interval").agg(
+        F.count_distinct(weekday).alias("bar_weekdays"),
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
         F.sum("rows").alias("n_rows"), F.count(F.lit(1)).alias("n_bars"),
         F.sum("late").alias("n_late"), F.sum("bad").alias("n_bad_price"),
         F.sum("null_vol").alias("n_null_volume"))
     span = (weekdays_before(F.date_add(F.to_date("last_ts"), 1))
             - weekdays_before(F.to_date("first_ts")))
-    out = summary.join(per_day, ["symbol", "interval"], "left")
     return out.select(
         "symbol", "interval", "first_ts", "last_ts", "n_rows", "n_bars",
         (F.col("n_rows") - F.col("n_bars")).alias("n_repeated"),
@@ -328,7 +324,7 @@ def bar_coverage(bar_feed: DataFrame) -> DataFrame:
         F.col("n_bad_price").cast("long").alias("n_bad_price"),
         F.col("n_null_volume").cast("long").alias("n_null_volume"),
         F.when(F.col("interval") == "1d",
-               (span - F.coalesce(F.col("bar_weekdays"), F.lit(0))).cast("long"))
+               (span - F.col("bar_weekdays")).cast("long"))
         .alias("missing_weekdays"))
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.numbers import is_missing, round_half_even
 from tickerlake.operators.bars import auto_adjust as _auto_adjust
-from tickerlake.sources.chart import chart_bars, chart_dividends, chart_rows, chart_splits
+from tickerlake.operators.bars import back_adjust as _back_adjust
+from tickerlake.sources.chart import chart_bars, chart_rows
 
 PRICES = ("open", "high", "low", "close", "adj_close")
 DEFAULT_PRICE_HINT = 2
@@ -32,11 +33,8 @@ def round_prices(bars: DataFrame) -> DataFrame:
 
 def actions_by_ts(decoded: DataFrame) -> DataFrame:
     """Dividend and split ratio per (symbol, ts); one row per dated action."""
-    div = (chart_dividends(decoded).groupBy("symbol", "ts")
-           .agg(F.sum("dividend").alias("dividend")))
-    spl = (chart_splits(decoded).groupBy("symbol", "ts")
-           .agg(F.max("split_ratio").alias("split_ratio")))
-    return div.join(spl, ["symbol", "ts"], "full")
+    return chart_rows(decoded).filter(F.col("kind") != "bar").groupBy("symbol", "ts").agg(
+        F.sum("dividend").alias("dividend"), F.max("split_ratio").alias("split_ratio"))
 
 
 BAR_FIELDS = ("open", "high", "low", "close", "adj_close", "volume", "price_hint")
@@ -84,13 +82,16 @@ def bars_with_actions(decoded: DataFrame) -> DataFrame:
 
 
 def price_history(decoded: DataFrame, auto_adjust: bool = True,
-                  actions: bool = True) -> DataFrame:
+                  actions: bool = True, back_adjust: bool = False,
+                  rounding: bool = True) -> DataFrame:
     """Decoded, cleaned, adjusted and rounded bars, joined to actions.
 
     Missing volume is 0, bars with a missing price are dropped, and of those
     left repeated timestamps keep the last in array order.  With ``auto_adjust`` prices are
     scaled by close / adj_close, close becomes the adjusted close and the
-    adj_close column is NULL.
+    adj_close column is NULL.  Otherwise ``back_adjust`` scales open, high and
+    low by adj_close / close and leaves the close raw.  Without ``rounding``
+    prices keep all their decimals.
     """
     if actions:
         # Bars and actions come from one aggregation; a bar with a missing
@@ -110,7 +111,10 @@ def price_history(decoded: DataFrame, auto_adjust: bool = True,
                               "split_ratio": F.lit(None).cast("double")}))
     if auto_adjust:
         bars = _auto_adjust(bars).withColumn("adj_close", F.lit(None).cast("double"))
-    bars = round_prices(bars).drop("price_hint")
+    elif back_adjust:
+        bars = _back_adjust(bars)
+    if rounding:
+        bars = round_prices(bars)
     return bars.select("symbol", "ts", "open", "high", "low", "close", "adj_close", "volume",
                        "dividend", "split_ratio")
 

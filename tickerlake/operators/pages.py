@@ -202,14 +202,22 @@ def quote_table(rows: DataFrame, prices: DataFrame) -> DataFrame:
     ``prices`` has (symbol, close).  Repeated (attribute, value_text) pairs
     appear once; ``rank`` orders by attribute, then value_text.
     """
-    pairs = (rows.filter((F.col("table_pos") <= 1) & (F.size("cells") == 2))
-             .select("symbol", F.get("cells", 0).alias("attribute"),
-                     F.get("cells", 1).alias("value_text")))
-    quote = prices.select("symbol", F.lit("Quote Price").alias("attribute"),
-                          _plain_text("close").alias("value_text"))
-    pages = rows.select("symbol").distinct()
-    quote = quote.join(pages, "symbol", "left_semi")
-    allp = pairs.unionByName(quote).distinct()
+    def pair(attribute, value, is_price):
+        return F.struct(attribute.cast("string").alias("attribute"),
+                        value.cast("string").alias("value_text"), F.lit(is_price).alias("is_price"))
+
+    listed = (F.col("table_pos") <= 1) & (F.size("cells") == 2)
+    # Every page also gives an empty pair that takes the price, so pages are parsed once.
+    slot = pair(F.lit("Quote Price"), F.lit(None), True)
+    found = rows.select("symbol", F.inline(
+        F.when(listed, F.array(pair(F.get("cells", 0), F.get("cells", 1), False), slot))
+        .otherwise(F.array(slot)))).distinct()
+    quote = prices.select("symbol", _plain_text("close").alias("price"))
+    allp = (found.join(quote, "symbol", "left")
+            .filter(~F.col("is_price") | F.col("price").isNotNull())
+            .select("symbol", "attribute",
+                    F.when(F.col("is_price"), F.col("price")).otherwise(F.col("value_text"))
+                    .alias("value_text")).distinct())
     rank = F.row_number().over(Window.partitionBy("symbol").orderBy("attribute", "value_text"))
     return allp.select("symbol", rank.cast("int").alias("rank"), "attribute", "value_text",
                        plain_number("value_text").alias("value_num"))

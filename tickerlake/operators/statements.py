@@ -107,24 +107,19 @@ def earnings_history(modules: DataFrame) -> DataFrame:
     """Yearly and quarterly revenue and earnings, and quarterly actual against estimate."""
     e = modules.filter(F.col("module") == "earnings").select(
         "payload_id", "symbol", F.from_json("value_json", EARNINGS_SCHEMA).alias("e"))
-    parts = []
-    for series, path in (("yearly", "e.financialsChart.yearly"),
-                         ("quarterly", "e.financialsChart.quarterly")):
-        parts.append(e.select("payload_id", "symbol", F.lit(series).alias("series"),
-                              F.posexplode(path).alias("pos", "x")).select(
-            "payload_id", "symbol", "series", "pos", F.col("x.date").alias("period"),
-            F.col("x.revenue").alias("revenue"), F.col("x.earnings").alias("earnings"),
-            F.lit(None).cast("double").alias("actual"),
-            F.lit(None).cast("double").alias("estimate")))
-    parts.append(e.select("payload_id", "symbol", F.lit("results").alias("series"),
-                          F.posexplode("e.earningsChart.quarterly").alias("pos", "x")).select(
-        "payload_id", "symbol", "series", "pos", F.col("x.date").alias("period"),
-        F.lit(None).cast("double").alias("revenue"), F.lit(None).cast("double").alias("earnings"),
-        F.col("x.actual").alias("actual"), F.col("x.estimate").alias("estimate")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("pos", F.col("pos").cast("int"))
+
+    def series(name, path, *fields):
+        def row(x, i):
+            numbers = [(x[f] if f in fields else F.lit(None)).cast("double").alias(f)
+                       for f in ("revenue", "earnings", "actual", "estimate")]
+            return F.struct(F.lit(name).alias("series"), i.cast("int").alias("pos"),
+                            x["date"].alias("period"), *numbers)
+        return F.transform(F.col(path), row)
+
+    rows = F.array(series("yearly", "e.financialsChart.yearly", "revenue", "earnings"),
+                   series("quarterly", "e.financialsChart.quarterly", "revenue", "earnings"),
+                   series("results", "e.earningsChart.quarterly", "actual", "estimate"))
+    return e.select("payload_id", "symbol", F.inline(F.flatten(F.array_compact(rows))))
 
 
 def esg_scores(entries: DataFrame) -> DataFrame:
@@ -191,13 +186,20 @@ def company_info(entries: DataFrame) -> DataFrame:
                               for x in (F.lit(m), F.lit(i))])
     e = entries.filter(F.col("module").isin(*PROFILE_MODULES)).withColumn(
         "priority", priority[F.col("module")])
-    won = e.groupBy("symbol", F.col("key").alias("attribute")).agg(
-        F.max_by("value_json", "priority").alias("value_json"))
-    symbols = won.select("symbol").distinct()
-    price = symbols.join(
-        won.filter(F.col("attribute") == "regularMarketOpen").select("symbol", "value_json"),
-        "symbol", "left").withColumn("attribute", F.lit("regularMarketPrice"))
-    won = won.filter(F.col("attribute") != "regularMarketPrice").unionByName(price)
+
+    def entry(attribute, value, rank):
+        return F.struct(attribute.alias("attribute"), value.cast("string").alias("value_json"),
+                        rank.cast("int").alias("priority"))
+
+    key, value, rank = F.col("key"), F.col("value_json"), F.col("priority")
+    price = F.lit("regularMarketPrice")
+    # The first key of a module also stands for a missing price, below any real one.
+    own = F.when(key != price, entry(key, value, rank))
+    copied = (F.when(key == "regularMarketOpen", entry(price, value, rank))
+              .when(F.col("pos") == 0, entry(price, F.lit(None), F.lit(-1))))
+    won = (e.select("symbol", F.inline(F.array_compact(F.array(own, copied))))
+           .groupBy("symbol", "attribute")
+           .agg(F.max_by("value_json", "priority").alias("value_json")))
     kind = json_kind("value_json")
     return won.select(
         "symbol", "attribute",

@@ -63,3 +63,9 @@ def normalize_symbols(watchlists: DataFrame, listings: DataFrame) -> DataFrame:
         .withColumn("known", F.lit(True))
     return (pieces.join(known, "symbol", "left")
             .select("watch_id", "symbol", F.coalesce(F.col("known"), F.lit(False)).alias("known")))
+
+
+def requested_symbols(watchlists: DataFrame) -> DataFrame:
+    """The distinct upper-case symbols typed into any watch list."""
+    pieces = F.explode(F.split(F.upper("symbols_text"), r"[,\s]+")).alias("symbol")
+    return watchlists.select(pieces).filter(F.col("symbol") != "").distinct()

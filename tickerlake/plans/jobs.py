@@ -52,6 +52,14 @@ def _resolve_as_of(bar_feed: DataFrame, as_of) -> dt.date:
     return _as_date(as_of) or latest_bar_date(bar_feed)
 
 
+def _date_range(bar_feed: DataFrame, period: str, start, end, as_of) -> tuple:
+    """Bounds of a history request; the newest bar's date stands in for a missing end."""
+    end, as_of = _as_date(end), _as_date(as_of)
+    if as_of is None and (end is None or period == "ytd"):
+        as_of = latest_bar_date(bar_feed)
+    return B.period_bounds(period, _as_date(start), end, as_of)
+
+
 # ---------------------------------------------------------------- bars
 
 
@@ -84,13 +92,7 @@ def back_adjust(spark, data_dir):
 def history_range(spark, data_dir, period="1mo", start=None, end=None, as_of=None):
     """Daily bars within a date range or a period counted back from the end."""
     (bar_feed,) = _tables(spark, data_dir, "bar_feed")
-    as_of = _as_date(as_of)
-    end = _as_date(end)
-    if end is None and as_of is None:
-        as_of = latest_bar_date(bar_feed)
-    if period == "ytd" and as_of is None:
-        as_of = latest_bar_date(bar_feed)
-    lo, hi = B.period_bounds(period, _as_date(start), end, as_of)
+    lo, hi = _date_range(bar_feed, period, start, end, as_of)
     daily = B.history_range(bar_feed.filter(F.col("interval") == "1d"), lo, hi)
     out = B.latest_revision(daily.drop("interval"), ("symbol", "ts"))
     return out.select("symbol", "ts", "open", "high", "low", "close", "adj_close", "volume")
@@ -424,12 +426,48 @@ def round_prices(spark, data_dir):
         "payload_id", "pos", "open", "high", "low", "close", "adj_close")
 
 
-def price_history(spark, data_dir, auto_adjust=True, actions=True):
+def _in_range(spark, data_dir, history, period, start, end, as_of):
+    """Rows of a price history within the wanted dates; all of them when none are given."""
+    if period == "max" and start is None and end is None and as_of is None:
+        return history
+    (bar_feed,) = _tables(spark, data_dir, "bar_feed")
+    return B.history_range(history, *_date_range(bar_feed, period, start, end, as_of))
+
+
+def price_history(spark, data_dir, auto_adjust=True, actions=True, back_adjust=False,
+                  rounding=True, period="max", start=None, end=None, as_of=None):
     """Finished price history per symbol from its newest usable chart response."""
     from tickerlake.operators.history import price_history as _history
     from tickerlake.sources.chart import newest_decodable_charts
     (payloads,) = _tables(spark, data_dir, "payloads")
-    return _history(newest_decodable_charts(payloads), auto_adjust, actions)
+    out = _history(newest_decodable_charts(payloads), auto_adjust, actions, back_adjust, rounding)
+    return _in_range(spark, data_dir, out, period, start, end, as_of)
+
+
+def bulk_download(spark, data_dir, interval="1d", period="max", start=None, end=None, as_of=None,
+                  auto_adjust=False, back_adjust=False, rounding=False, actions=False):
+    """Price history of every symbol on a watch list, raw unless adjustments are asked for.
+
+    Symbols without a chart response of the wanted interval give no rows;
+    ``price_history_failures`` tells why responses failed.
+    """
+    from tickerlake.operators.history import price_history as _history
+    from tickerlake.sources.chart import newest_decodable_charts
+    watchlists, payloads = _tables(spark, data_dir, "watchlists", "payloads")
+    charts = payloads.withColumn("symbol", F.upper(F.trim("symbol"))).join(
+        U.requested_symbols(watchlists), "symbol", "left_semi")
+    out = _history(newest_decodable_charts(charts, interval), auto_adjust, actions, back_adjust,
+                   rounding)
+    out = _in_range(spark, data_dir, out, period, start, end, as_of)
+    return out if actions else out.drop("dividend", "split_ratio")
+
+
+def normalize_dates(spark, data_dir):
+    """Every distinct date text of the saved documents with the day that it means."""
+    from tickerlake.operators.document_dates import normalize_dates as _normalize
+    from tickerlake.operators.document_dates import written_dates
+    (payloads,) = _tables(spark, data_dir, "payloads")
+    return _normalize(written_dates(payloads, html_rows(of_kind(payloads, "holders_page"))))
 
 
 def price_history_failures(spark, data_dir):

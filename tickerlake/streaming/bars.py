@@ -33,13 +33,22 @@ def read_stream(spark: SparkSession, source_dir: str, schema, file_glob: str | N
 
 def rollup_stream(bars: DataFrame, width: str = "30 minutes", lateness: str = "1 hour",
                   intervals=("1m", "15m")) -> DataFrame:
-    """Closed buckets of arriving bars; rows behind the watermark are dropped."""
-    b = bars.filter(F.col("interval").isin(*intervals)).withWatermark("ts", lateness)
+    """Closed buckets of arriving bars; rows behind the watermark are dropped.
+
+    The watermark only moves between micro-batches.  Where the rows carry
+    ``newest_seen``, the newest ts that had arrived before them, rows that
+    came too late within their own batch are dropped as well.
+    """
+    b = (bars.filter(F.col("interval").isin(*intervals)).withWatermark("ts", lateness)
+         .withColumn("w", F.window("ts", width)))
+    if "newest_seen" in bars.columns:
+        closed = F.col("w.end") <= F.col("newest_seen") - F.expr(f"INTERVAL {lateness}")
+        b = b.filter(~F.coalesce(closed, F.lit(False)))
     # Ties on ts: the row fetched last wins, for the first open as for the last close.
-    first_key = F.struct(F.col("ts"), (-F.unix_micros("fetched_at")).alias("f"), "source")
+    first_key = F.struct((-F.unix_micros("ts")).alias("t"), "fetched_at", "source")
     last_key = F.struct("ts", "fetched_at", "source")
-    agg = b.groupBy("symbol", "interval", F.window("ts", width).alias("w")).agg(
-        F.min_by("open", F.when(F.col("open").isNotNull(), first_key)).alias("open"),
+    agg = b.groupBy("symbol", "interval", "w").agg(
+        F.max_by("open", F.when(F.col("open").isNotNull(), first_key)).alias("open"),
         F.max("high").alias("high"), F.min("low").alias("low"),
         F.max_by("close", F.when(F.col("close").isNotNull(), last_key)).alias("close"),
         F.coalesce(F.sum("volume"), F.lit(0)).cast("long").alias("volume"),

@@ -23,13 +23,13 @@ BAR_KEY = ("symbol", "interval", "ts")
 REVISION_ORDER = ("fetched_at", "source", "close", "open", "high", "low", "adj_close", "volume")
 
 
-def latest_revision(bars: DataFrame, keys=BAR_KEY) -> DataFrame:
-    """One row per key: the greatest (fetched_at, source), then greatest prices.
+def latest_revision(bars: DataFrame, keys=BAR_KEY, by=REVISION_ORDER) -> DataFrame:
+    """One row per key: the greatest by the columns `by`, the newest fetch first.
 
     Applying it twice gives the same result.
     """
     keys = list(keys)
-    order = [c for c in REVISION_ORDER if c in bars.columns and c not in keys]
+    order = [c for c in by if c in bars.columns and c not in keys]
     rest = [c for c in bars.columns if c not in keys and c not in order]
     packed = F.max(F.struct(*[F.col(c) for c in order + rest])).alias("_rev")
     out = bars.groupBy(*keys).agg(packed)

@@ -37,6 +37,8 @@ from tickerlake.plans.sinks import _fs_path, path_exists, write_marker
 BAR_COLUMNS = ("symbol", "interval", "ts", "open", "high", "low", "close", "adj_close", "volume",
                "fetched_at", "source")
 PARTITION = ("interval", "month")
+# Of revisions fetched at the same time, the store keeps the greatest in this order.
+STORED_ORDER = ("fetched_at", "source", "open", "high", "low", "close", "adj_close", "volume")
 _COPY = re.compile(r"/interval=([^/]+)/month=(\d+)/c=(\d+)$")
 
 
@@ -195,7 +197,7 @@ def merge_feed(spark: SparkSession, store: str, feed: DataFrame,
     # bar per start and interval, so a hot symbol's share of a bucket is
     # bounded by the bar starts in a month.
     merged = latest_revision(rows.repartition("interval", "month", "bucket"),
-                             (*BAR_KEY, "month", "bucket")).drop("bucket")
+                             (*BAR_KEY, "month", "bucket"), STORED_ORDER).drop("bucket")
     (merged.withColumn("c", F.lit(n)).sortWithinPartitions("interval", "month", "symbol", "ts")
      .write.mode("append").partitionBy("interval", "month", "c").parquet(f"{store}/bars"))
     bad.distinct().write.mode("overwrite").parquet(f"{store}/quarantine/c={n:06d}")

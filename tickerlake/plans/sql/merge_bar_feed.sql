@@ -8,7 +8,7 @@ WITH good AS (
       AND NOT low > high AND (volume IS NULL OR volume >= 0))
 SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY symbol, interval, ts ORDER BY fetched_at DESC,
-        source DESC, close DESC NULLS LAST, open DESC NULLS LAST, high DESC NULLS LAST,
-        low DESC NULLS LAST, adj_close DESC NULLS LAST, volume DESC NULLS LAST) AS rn
+        source DESC, open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST,
+        close DESC NULLS LAST, adj_close DESC NULLS LAST, volume DESC NULLS LAST) AS rn
     FROM good)
 WHERE rn = 1

@@ -27,7 +27,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.numbers import is_missing
@@ -203,3 +203,30 @@ def merge_feed(spark: SparkSession, store: str, feed: DataFrame,
     bad.distinct().write.mode("overwrite").parquet(f"{store}/quarantine/c={n:06d}")
     write_marker(spark, f"{store}/commits/{n}")
     return n
+
+
+def bar_history(feed: DataFrame) -> DataFrame:
+    """Every state of every stored bar if the feed is merged once per UTC date of arrival.
+
+    `version_from` numbers the merge that stored a state, `version_to` the one that replaced it
+    (NULL while it stands).  Later merges hold later fetches, so the best row of each date is a
+    state, and merging a date again adds none.  Rows are shuffled once, on the bar's key.
+    """
+    merged_on = F.to_date("fetched_at").alias("merged_on")
+    # One row per arrival date, so numbering them in one task is bounded by the calendar.
+    merges = feed.select(merged_on).distinct().withColumn(
+        "version_from", F.row_number().over(Window.orderBy("merged_on")))
+    good, _ = validate_bars(feed)
+    states = latest_revision(good.select("*", merged_on).repartition(*BAR_KEY), (*BAR_KEY, "merged_on"),
+                             STORED_ORDER)
+    follows = F.lead("merged_on").over(Window.partitionBy(*BAR_KEY).orderBy("merged_on"))
+    states = states.withColumn("replaced_on", follows).join(merges, "merged_on")
+    ends = merges.select(F.col("merged_on").alias("replaced_on"), F.col("version_from").alias("version_to"))
+    return states.join(ends, "replaced_on", "left").select(
+        *BAR_KEY, "version_from", "version_to", "merged_on", *[c for c in BAR_COLUMNS if c not in BAR_KEY])
+
+
+def bars_as_of(history: DataFrame, version: int) -> DataFrame:
+    """The stored table as it was after merge `version`: one row per bar."""
+    stands = F.col("version_to").isNull() | (F.col("version_to") > version)
+    return history.filter((F.col("version_from") <= version) & stands).select(*BAR_COLUMNS)

@@ -771,3 +771,45 @@ def price_panel(spark, data_dir, universe="narrow", field="close"):
                .select(F.upper(F.trim("symbol")).alias("s")).distinct().orderBy("s"))
     symbols = [r.s for r in members.collect()]
     return B.price_panel(B.daily_bars(bar_feed, by_symbol=False), symbols, field)
+
+
+# ---------------------------------------------------------------- analysis across sources
+
+
+def screen_performance(spark, data_dir, horizons=(5, 20)):
+    """Returns after every historical hit of the five screen rules, beside those after any bar."""
+    from tickerlake.operators import returns as R
+    (bar_feed,) = _tables(spark, data_dir, "bar_feed")
+    return R.screen_performance(R.priced_daily_bars(bar_feed), horizons)
+
+
+def risk_report(spark, data_dir):
+    """Volatility, market beta and deepest fall of every symbol over its daily history."""
+    from tickerlake.operators import returns as R
+    (bar_feed,) = _tables(spark, data_dir, "bar_feed")
+    return R.risk_report(R.priced_daily_bars(bar_feed))
+
+
+def price_reconciliation(spark, data_dir):
+    """Closing prices of the bar feed, chart responses and legacy quotes, day by day."""
+    from tickerlake.operators.reconciliation import price_reconciliation as _pr
+    return _pr(*_tables(spark, data_dir, "bar_feed", "listings", "payloads"))
+
+
+def instrument_master(spark, data_dir):
+    """Names, classification, ISIN, zone and price span of every symbol known to any source."""
+    from tickerlake.operators.reconciliation import instrument_master as _im
+    return _im(*_tables(spark, data_dir, "listings", "payloads", "bar_feed"))
+
+
+def sector_ranking(spark, data_dir):
+    """Rank of each company within its sector on every company metric."""
+    from tickerlake.plans.company import sector_ranking as _sr
+    return _sr(company_metrics(spark, data_dir))
+
+
+def bar_store_history(spark, data_dir):
+    """Every state the stored bars have had when the feed is merged once per arrival date."""
+    from tickerlake.plans.bar_store import bar_history
+    (bar_feed,) = _tables(spark, data_dir, "bar_feed")
+    return bar_history(bar_feed)

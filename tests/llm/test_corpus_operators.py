@@ -109,6 +109,21 @@ def test_near_duplicates_match_brute_force(spark, sf001):
     assert all(sets[a] & sets[b] for a, b in classes.items())
 
 
+def test_near_duplicates_in_a_band_of_one_template(spark):
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(8))
+    template = " ".join(word() for _ in range(150))
+    texts = [f"{template} {' '.join(word() for _ in range(40))}" for _ in range(60)]
+    texts[41] = " ".join([*texts[40].split()[:-8], *(word() for _ in range(8))])
+    docs = documents(spark, texts)
+    member = docs.selectExpr("doc_id as node", "1L as key")
+    shared = spark.sparkContext.broadcast(near_dedup.document_frequencies(docs))
+    packed = docs.mapInArrow(near_dedup._squeezed, "doc_id long, text binary")
+    shared_folder(spark)
+    found = near_dedup._linked(member, packed, shared, 0.8).collect()
+    assert {(r.node, r.class_id) for r in found} == {(40, 40), (41, 40)}
+
+
 def test_benchmark_items_are_found_with_small_changes(spark):
     rng = random.Random(2)
     words = ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(2000)]

@@ -5,9 +5,10 @@ samples that two texts share with a probability equal to their weighted Jaccard
 samples are banded, texts that meet in a band are compared exactly, and linked texts form
 classes.
 
-Texts of the same words are one node from the start.  Within a band no pairs are listed: every
-text is compared with one leader.  Where the texts of a band still lie in different classes,
-further rounds take three other leaders in each band, until a round finds no new link.
+Texts of the same words are one node from the start.  Within a band every text is first
+compared with one leader, which links most copies of a large group without listing its pairs.
+The texts of bands that are still mixed are then joined exactly: two texts above the threshold
+share one of their rarest shingles, so no link depends on which leaders were taken.
 
 Document frequencies of all texts are summed in a table of fixed size, which tells how common
 a shingle is to within a small share of the corpus at any size.  A shingle counts for less only
@@ -136,6 +137,27 @@ def similarities(first: pa.Array, second: pa.Array, frequencies: Frequencies) ->
     return shared / (total - shared)
 
 
+def rarest(texts: pa.Array, frequencies: Frequencies, similarity: float) -> dict[str, np.ndarray]:
+    """The rarest shingles of each text, one of which any similar text must share.
+
+    Shingles are taken in one order for all texts.  Two texts of at least the given similarity
+    have a shingle in common that is in the list of the heavier text and in the short list of
+    the lighter one: what follows either list weighs less than the two must share.  `after` is
+    the weight of all shingles of the text that come later in the order.
+    """
+    grams, weights, bounds = weigh(texts, frequencies)
+    text = owner(bounds)
+    order = np.lexsort((grams, -frequencies.rarity(grams), text))
+    grams, weights = grams[order], weights[order]
+    total = np.add.reduceat(weights, bounds[:-1])[text]
+    before = np.cumsum(weights) - weights
+    before -= before[bounds[:-1]][text]
+    share = before / total - 1e-6
+    out = {"text": text, "gram": grams.view(np.int64), "held": weights, "after": total - before - weights,
+           "weight": total, "short": share <= 1 - 2 * similarity / (1 + similarity)}
+    return {name: values[share <= 1 - similarity] for name, values in out.items()}
+
+
 def connected(links: DataFrame) -> DataFrame:
     """The smallest node of each node's connected component, for links (a, b).
 
@@ -206,7 +228,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8, bands:
 
 
 def _squeezed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts compressed, as they are shuffled once for every round."""
+    """Texts compressed, as they are shuffled for every comparison."""
     squeeze = zstandard.ZstdCompressor(level=3)
     for batch in batches:
         yield pa.RecordBatch.from_arrays(
@@ -225,31 +247,39 @@ def _linked(member: DataFrame, texts: DataFrame, shared, similarity: float) -> D
             yield pa.RecordBatch.from_arrays([chunk["a"], chunk["b"], pa.array(alike >= similarity)],
                                              names=["a", "b", "linked"])
 
-    classes = member.select("node", F.col("node").alias("class_id")).limit(0)
-    tried = None
-    for turn in range(1_000_000):
-        known = member.join(classes, "node", "left").withColumn("class_id", F.coalesce("class_id", "node"))
-        orders = [F.col("node")] if turn == 0 else [F.xxhash64("node", "key", F.lit(3 * turn + k)) for k in range(3)]
-        leaders = known.groupBy("key").agg(
-            F.min("class_id").alias("low"), F.max("class_id").alias("high"),
-            F.array(*[F.min(F.struct(order.alias("order"), "node", "class_id")) for order in orders]).alias("leaders")
-        ).where("low != high")
-        pairs = (known.join(leaders, "key").select("node", "class_id", F.explode("leaders").alias("leader"))
-                 .where("class_id != leader.class_id")
-                 .select(F.greatest("node", "leader.node").alias("a"), F.least("node", "leader.node").alias("b"))
-                 .distinct())
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        checked = saved(pairs.join(texts.select(F.col("doc_id").alias("a"), "text"), "a")
-                        .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other")), "b")
-                        .select("a", "b", "text", "other").mapInArrow(compare, "a long, b long, linked boolean"))
-        links = checked.where("linked").select("a", "b")
-        if links.isEmpty():
-            return classes
-        refused = checked.where("not linked").select("a", "b")
-        tried = refused if tried is None else tried.unionByName(refused)
-        # Earlier classes enter as links to their smallest node.
-        classes = connected(links.unionByName(
-            classes.where("node != class_id").select(F.col("node").alias("a"), F.col("class_id").alias("b")))
-        ).select(F.col("a").alias("node"), F.col("label").alias("class_id"))
-    return classes
+    def list_rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        plain = zstandard.ZstdDecompressor()
+        for chunk in text_chunks(batches, limit=CHUNK_BYTES // 4):
+            own = pa.array([plain.decompress(text).decode() for text in chunk["text"].to_pylist()], pa.string())
+            found = rarest(own, shared.value, similarity)
+            node = chunk["doc_id"].take(pa.array(found.pop("text")))
+            yield pa.RecordBatch.from_arrays([node, *map(pa.array, found.values())], names=["node", *found])
+
+    def check(pairs: DataFrame) -> DataFrame:
+        return saved(pairs.join(texts.select(F.col("doc_id").alias("a"), "text"), "a")
+                     .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other")), "b")
+                     .select("a", "b", "text", "other").mapInArrow(compare, "a long, b long, linked boolean"))
+
+    leaders = member.groupBy("key").agg(F.min("node").alias("leader"))
+    tried = check(member.join(leaders, "key").where("node != leader")
+                  .select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct())
+    links = tried.where("linked").select("a", "b")
+    classes = connected(links).select(F.col("a").alias("node"), F.col("label").alias("class_id"))
+    known = member.join(classes, "node", "left").withColumn("class_id", F.coalesce("class_id", "node"))
+    mixed = known.groupBy("key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low != high")
+    mixed = saved(known.join(mixed, "key").select("node", "class_id").distinct())
+    listed = saved(texts.join(mixed.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").mapInArrow(
+        list_rarest, "node long, gram long, held double, after double, weight double, short boolean")
+        .join(mixed, "node"))
+    # What two texts can share at most: the listed shingles in common, and all after the last of them.
+    most = F.sum(F.least("heavy.held", "light.held")) + F.least(F.min("heavy.after"), F.min("light.after"))
+    both = F.first(F.col("heavy.weight") + F.col("light.weight"))
+    pairs = listed.alias("heavy").join(listed.where("short").alias("light"), F.expr(
+        "heavy.gram = light.gram and heavy.class_id != light.class_id"
+        " and (heavy.weight, heavy.node) > (light.weight, light.node)")
+        & (F.col("light.weight") >= F.col("heavy.weight") * (similarity - 1e-6))
+    ).groupBy(F.greatest("heavy.node", "light.node").alias("a"), F.least("heavy.node", "light.node").alias("b")).agg(
+        most.alias("most"), both.alias("both")
+    ).where(F.col("most") >= F.col("both") * (similarity / (1 + similarity) - 1e-6)).select("a", "b")
+    more = check(pairs.join(tried, ["a", "b"], "left_anti")).where("linked").select("a", "b")
+    return connected(links.unionByName(more)).select(F.col("a").alias("node"), F.col("label").alias("class_id"))

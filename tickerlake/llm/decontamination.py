@@ -1,13 +1,11 @@
-"""Benchmark decontamination with SimHash windows the size of each benchmark item.
+"""Benchmark decontamination by an exact search for each item's shingles.
 
-Every benchmark item has a 64-bit SimHash of its words.  Windows of exactly an item's length
-slide over the texts and are looked up by fingerprint.  The index cuts fingerprints into one
-more block than the radius has bits, so any fingerprint within the radius agrees with its item
-in at least one whole block and none is missed.  Candidates are then compared exactly: the
-weighted share of the item's five-word shingles that the window holds.
+An item is found in a text where a window of the item's length holds enough of its five-word
+shingles, by weight.  A text that is
+shorter than the item is one window.
 
-A window that holds fewer of the benchmark's shingles than any item of its size needs cannot
-pass that comparison, so only the other windows are fingerprinted.
+Shingles of the benchmark are looked up in every text.  Only items of which the whole text holds
+enough are then searched window by window, so no window that would pass is left out.
 """
 
 from __future__ import annotations
@@ -20,38 +18,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.llm.text import mix, shingles, text_chunks, words
+from tickerlake.llm.text import owner, shingles, text_chunks, words
 
 SHINGLE = 5
-_BITS = np.arange(64, dtype=np.uint64)
-
-
-def _signs(hashes: np.ndarray) -> np.ndarray:
-    """+1 or -1 for each of the 64 bits of every hash."""
-    return ((hashes[:, None] >> _BITS) & np.uint64(1)).astype(np.int32) * 2 - 1
-
-
-def _fingerprints(sums: np.ndarray) -> np.ndarray:
-    return np.packbits(sums > 0, axis=1, bitorder="little").view(np.uint64)[:, 0]
 
 
 @dataclass
 class BenchmarkIndex:
-    """Fingerprints, shingles and lookup blocks of a set of benchmark items."""
+    """The shingles of a set of benchmark items, and which items hold each."""
 
     ids: list
     sizes: np.ndarray  # words of each item
-    prints: np.ndarray
-    shingle_sets: list[tuple[np.ndarray, np.ndarray]]  # distinct shingles with their weights
     known: np.ndarray  # all shingles of the benchmark, sorted
     near: np.ndarray  # whether any known shingle starts with these 20 bits
-    blocks: list[tuple[int, int]]  # first bit and width
-    tables: list[tuple[np.ndarray, np.ndarray]]  # by block: its values in order, and their items
-    windows: list[tuple[int, int]]  # distinct item sizes, each with the fewest shingles that can match
-    radius: int
+    first: np.ndarray  # by known shingle: where its items start in the next two, and the end
+    items: np.ndarray
+    weights: np.ndarray  # share of the item's weight that the shingle has
 
 
-def build_index(item_ids: list, texts: list[str | None], similarity: float = 0.8, radius: int = 9) -> BenchmarkIndex:
+def build_index(item_ids: list, texts: list[str | None]) -> BenchmarkIndex:
     """Index benchmark items; those without a word are left out.
 
     Shingles are weighted by how few items hold them, so that phrases common to the whole
@@ -59,94 +44,81 @@ def build_index(item_ids: list, texts: list[str | None], similarity: float = 0.8
     """
     hashes, bounds = words(pa.array(texts, pa.string()))
     grams, gram_bounds = shingles(hashes, bounds, SHINGLE)
-    used = [k for k in range(len(texts)) if bounds[k + 1] > bounds[k]]
-    sets = [np.unique(grams[gram_bounds[k]:gram_bounds[k + 1]], return_counts=True) for k in used]
-    known, spread = np.unique(np.concatenate([s for s, _ in sets] or [np.zeros(0, np.uint64)]), return_counts=True)
-    rarity = np.log1p(len(used) / np.maximum(spread, 1))
-    weighted = [(s, n * rarity[np.searchsorted(known, s)]) for s, n in sets]
-    prints = np.array([_fingerprints(_signs(hashes[bounds[k]:bounds[k + 1]]).sum(axis=0)[None, :])[0]
-                       for k in used], dtype=np.uint64)
-    edges = np.linspace(0, 64, radius + 2).astype(int)
-    blocks = [(int(a), int(b - a)) for a, b in zip(edges, edges[1:])]
-    tables = []
-    for first, width in blocks:
-        values = _block(prints, first, width)
-        order = np.argsort(values, kind="stable")
-        tables.append((values[order], order))
-    sizes = np.diff(bounds)[used]
-    fewest: dict[int, int] = {}
-    for size, (_, weights) in zip(sizes.tolist(), weighted):
-        heaviest = np.cumsum(np.sort(weights)[::-1]) / weights.sum()
-        need = int(np.searchsorted(heaviest, similarity - 1e-9)) + 1
-        fewest[size] = min(need, fewest.get(size, need))
+    used = np.flatnonzero(np.diff(bounds))
+    item = np.searchsorted(used, owner(gram_bounds))
+    known, number = np.unique(grams, return_inverse=True)
+    held, times = np.unique(number * max(len(used), 1) + item, return_counts=True)
+    number, item = held // max(len(used), 1), held % max(len(used), 1)
+    spread = np.bincount(number, minlength=len(known))
+    weights = times * np.log1p(len(used) / np.maximum(spread, 1))[number]
+    weights = weights / np.bincount(item, weights, len(used))[item]
     near = np.zeros(1 << 20, dtype=bool)
     near[(known >> np.uint64(44)).astype(np.int64)] = True
-    return BenchmarkIndex([item_ids[k] for k in used], sizes, prints, weighted, known, near, blocks, tables,
-                          sorted(fewest.items()), radius)
-
-
-def _block(prints: np.ndarray, first: int, width: int) -> np.ndarray:
-    return prints >> np.uint64(first) & np.uint64((1 << width) - 1)
-
-
-def candidates(prints: np.ndarray, index: BenchmarkIndex) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs (fingerprint number, item number) within the radius."""
-    found = []
-    for (first, width), (values, items) in zip(index.blocks, index.tables):
-        wanted = _block(prints, first, width)
-        start = np.searchsorted(values, wanted, "left")
-        times = np.searchsorted(values, wanted, "right") - start
-        row = np.repeat(np.arange(len(prints)), times)
-        item = items[np.arange(len(row)) - np.repeat(np.cumsum(times) - times - start, times)]
-        close = np.bitwise_count(prints[row] ^ index.prints[item]) <= index.radius
-        found.append(row[close] * len(index.ids) + item[close])
-    pairs = np.unique(np.concatenate(found))
-    return pairs // len(index.ids), pairs % len(index.ids)
-
-
-def _held_share(window: np.ndarray, item: tuple[np.ndarray, np.ndarray]) -> float:
-    """Weighted share of an item's shingles that the window holds."""
-    grams, weights = item
-    return float(weights[np.isin(grams, window)].sum() / weights.sum())
-
-
-def matches(hashes: np.ndarray, grams: np.ndarray, index: BenchmarkIndex, similarity: float) -> list[tuple]:
+    sizes = np.diff(bounds)[used]
+    return BenchmarkIndex([item_ids[k] for k in used], sizes, known, near, np.concatenate([[0], np.cumsum(spread)]),
+                          item, weights)
+
+
+def _hits(grams: np.ndarray, index: BenchmarkIndex) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the benchmark's shingles among `grams`, and their numbers."""
+    places = np.flatnonzero(index.near[(grams >> np.uint64(44)).astype(np.int64)])
+    number = np.minimum(np.searchsorted(index.known, grams[places]), len(index.known) - 1)
+    same = index.known[number] == grams[places]
+    return places[same], number[same]
+
+
+def _items(numbers: np.ndarray, index: BenchmarkIndex) -> tuple[np.ndarray, np.ndarray]:
+    """For each shingle number all its entries in the index: position in `numbers`, and entry."""
+    times = index.first[numbers + 1] - index.first[numbers]
+    row = np.repeat(np.arange(len(numbers)), times)
+    return row, np.arange(len(row)) + np.repeat(index.first[numbers] - np.cumsum(times) + times, times)
+
+
+def _best_window(places: list[int], numbers: list[int], weights: list[float], held: int) -> tuple[float, int]:
+    """Largest weight of distinct shingles within `held` places, and where that window starts."""
+    inside: dict[int, int] = {}
+    best, start, share, oldest = 0.0, 0, 0.0, 0
+    for place, number, weight in zip(places, numbers, weights):
+        while places[oldest] <= place - held:
+            inside[numbers[oldest]] -= 1
+            if not inside[numbers[oldest]]:
+                share -= weights[oldest]
+            oldest += 1
+        if not inside.get(number):
+            share += weight
+        inside[number] = inside.get(number, 0) + 1
+        if share > best + 1e-9:
+            best, start = share, max(place - held + 1, 0)
+    return min(best, 1.0), start
+
+
+def matches(places: np.ndarray, numbers: np.ndarray, index: BenchmarkIndex, similarity: float) -> list[tuple]:
     """Benchmark items in one text: (item number, similarity, first word of the best window)."""
-    known = np.zeros(len(grams) + 1, dtype=np.int64)
-    hits = np.flatnonzero(index.near[(grams >> np.uint64(44)).astype(np.int64)])
-    place = np.minimum(np.searchsorted(index.known, grams[hits]), len(index.known) - 1)
-    known[hits[index.known[place] == grams[hits]] + 1] = 1
-    known = np.cumsum(known)
-    starts, sizes = [], []
-    for size, fewest in index.windows:
-        if size <= len(hashes):
-            held = max(size - SHINGLE, 0) + 1
-            start = np.flatnonzero(known[held:] - known[:-held] >= fewest)
-            starts.append(start)
-            sizes.append(np.full(len(start), size))
-    if not sum(map(len, starts)):
+    some = np.unique(numbers)
+    row, entry = _items(some, index)
+    total = np.bincount(index.items[entry], index.weights[entry], len(index.ids))
+    enough = total >= similarity - 1e-9
+    if not enough.any():
         return []
-    start, size = np.concatenate(starts), np.concatenate(sizes)
-    best: dict[int, tuple[float, int]] = {}
-    order = np.argsort(start, kind="stable")
-    start, size = start[order], size[order]
-    # Windows that lie apart are summed apart, so a long text is never expanded into bits whole.
-    for rows in np.split(np.arange(len(start)), np.flatnonzero(np.diff(start) > 1000) + 1):
-        for at in range(0, len(rows), 50_000):
-            first, long = start[rows[at:at + 50_000]], size[rows[at:at + 50_000]]
-            low, high = int(first.min()), int((first + long).max())
-            sums = np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(_signs(hashes[low:high]), axis=0)])
-            row, item = candidates(_fingerprints(sums[first - low + long] - sums[first - low]), index)
-            fits = index.sizes[item] == long[row]
-            for k, number in zip(row[fits].tolist(), item[fits].tolist()):
-                begin, held = int(first[k]), max(int(long[k]) - SHINGLE, 0) + 1
-                share = _held_share(grams[begin:begin + held], index.shingle_sets[number])
-                if share >= similarity and share > best.get(number, (0.0, 0))[0]:
-                    best[number] = (share, begin)
-    return [(item, share, begin) for item, (share, begin) in sorted(best.items())]
-
-
-def contaminated(documents: DataFrame, benchmark: DataFrame, similarity: float = 0.8, radius: int = 9,
+    wanted = enough[index.items[entry]]
+    found = []
+    order = np.argsort(numbers, kind="stable")
+    edges = np.searchsorted(numbers[order], some, "left"), np.searchsorted(numbers[order], some, "right")
+    row, entry = row[wanted], entry[wanted]
+    for item in np.flatnonzero(enough).tolist():
+        own = np.flatnonzero(index.items[entry] == item)
+        at = np.concatenate([order[edges[0][k]:edges[1][k]] for k in row[own]])
+        weight = np.repeat(index.weights[entry[own]], (edges[1] - edges[0])[row[own]])
+        by_place = np.argsort(at)
+        at, weight = at[by_place], weight[by_place]
+        share, start = _best_window(places[at].tolist(), numbers[at].tolist(), weight.tolist(),
+                                    max(int(index.sizes[item]) - SHINGLE, 0) + 1)
+        if share >= similarity - 1e-9:
+            found.append((item, share, start))
+    return found
+
+
+def contaminated(documents: DataFrame, benchmark: DataFrame, similarity: float = 0.8,
                  items_per_pass: int = 20_000) -> DataFrame:
     """One row per document and benchmark item found in it.
 
@@ -162,7 +134,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, similarity: float =
     for k in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k) if passes > 1 else items
         rows = part.toArrow().sort_by("item_id")
-        index = build_index(rows["item_id"].to_pylist(), rows["text"].to_pylist(), similarity, radius)
+        index = build_index(rows["item_id"].to_pylist(), rows["text"].to_pylist())
         found = _search(documents, index, similarity)
         out = found if out is None else out.unionByName(found)
     return out
@@ -178,12 +150,16 @@ def _search(documents: DataFrame, index: BenchmarkIndex, similarity: float) -> D
                 continue
             hashes, bounds = words(chunk["text"])
             grams, gram_bounds = shingles(hashes, bounds, SHINGLE)
-            near = np.concatenate([[0], np.cumsum(index.near[(grams >> np.uint64(44)).astype(np.int64)])])
+            places, numbers = _hits(grams, index)
+            text = np.searchsorted(gram_bounds, places, "right") - 1
+            places = places - gram_bounds[text]
+            order = np.lexsort((places, text))
+            text, places, numbers = text[order], places[order], numbers[order]
             rows = []
-            for k in np.flatnonzero(np.diff(near[gram_bounds])):
-                rows += [(chunk["doc_id"][int(k)].as_py(), index.ids[item], share, start) for item, share, start
-                         in matches(hashes[bounds[k]:bounds[k + 1]], grams[gram_bounds[k]:gram_bounds[k + 1]],
-                                    index, similarity)]
+            cuts = np.flatnonzero(np.diff(text, prepend=-1, append=-1)) if len(text) else []
+            for low, high in zip(cuts, cuts[1:]):
+                rows += [(chunk["doc_id"][int(text[low])].as_py(), index.ids[item], share, start)
+                         for item, share, start in matches(places[low:high], numbers[low:high], index, similarity)]
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.float64(), pa.int64()))],

@@ -138,18 +138,19 @@ def test_benchmark_items_are_found_with_small_changes(spark):
     assert decontamination.contaminated(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
-def test_benchmark_items_are_found_when_partly_replaced(spark):
+def test_benchmark_items_are_found_when_cut_short_or_partly_replaced(spark):
     rng = random.Random(4)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(7))
-    items = [[word() for _ in range(60)] for _ in range(40)]
-    texts = [" ".join(items[0])]
+    items = [[word() for _ in range(60)] for _ in range(40)] + [[word() for _ in range(3)]]
+    texts = [" ".join(items[0][:-1]), " ".join([word(), word(), *items[40], word(), word(), word()])]
     # A run of up to seven words replaced leaves at least 45 of an item's 56 shingles.
     for k in range(1, 40):
         at, run = 5 + k, k % 7 + 1
         texts.append(" ".join([word(), *items[k][:at], *(word() for _ in range(run)), *items[k][at + run:], word()]))
     benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
     found = decontamination.contaminated(documents(spark, texts), benchmark).collect()
-    assert {(r.doc_id, r.item_id) for r in found} == {(k, k) for k in range(40)}
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 40), *((k + 1, k) for k in range(1, 40))}
+    assert {r.first_word for r in found if r.item_id == 40} == {2}
 
 
 def test_piece_encoding_equals_the_reference_encoder():

@@ -1,7 +1,7 @@
 """Benchmark decontamination by an exact search for each item's shingles.
 
 An item is found in a text where a window of the item's length holds enough of its five-word
-shingles, by weight.  A text that is
+shingles, by weight.  Items of fewer words are one shingle of their own length.  A text that is
 shorter than the item is one window.
 
 Shingles of the benchmark are looked up in every text.  Only items of which the whole text holds
@@ -34,6 +34,7 @@ class BenchmarkIndex:
     first: np.ndarray  # by known shingle: where its items start in the next two, and the end
     items: np.ndarray
     weights: np.ndarray  # share of the item's weight that the shingle has
+    short: list[int]  # the sizes below SHINGLE that items have
 
 
 def build_index(item_ids: list, texts: list[str | None]) -> BenchmarkIndex:
@@ -56,7 +57,7 @@ def build_index(item_ids: list, texts: list[str | None]) -> BenchmarkIndex:
     near[(known >> np.uint64(44)).astype(np.int64)] = True
     sizes = np.diff(bounds)[used]
     return BenchmarkIndex([item_ids[k] for k in used], sizes, known, near, np.concatenate([[0], np.cumsum(spread)]),
-                          item, weights)
+                          item, weights, sorted(set(sizes[sizes < SHINGLE].tolist())))
 
 
 def _hits(grams: np.ndarray, index: BenchmarkIndex) -> tuple[np.ndarray, np.ndarray]:
@@ -153,6 +154,16 @@ def _search(documents: DataFrame, index: BenchmarkIndex, similarity: float) -> D
             places, numbers = _hits(grams, index)
             text = np.searchsorted(gram_bounds, places, "right") - 1
             places = places - gram_bounds[text]
+            for size in index.short:
+                # A shorter item is one shingle, which is looked up among those of its size.
+                short, short_bounds = shingles(hashes, bounds, size)
+                at, number = _hits(short, index)
+                whole = np.searchsorted(short_bounds, at, "right") - 1
+                # Texts of no more words than this have the same shingle above.
+                fits = np.diff(bounds)[whole] > size
+                fits &= index.sizes[index.items[index.first[number]]] == size
+                text, places, numbers = (np.concatenate(pair) for pair in (
+                    (text, whole[fits]), (places, (at - short_bounds[whole])[fits]), (numbers, number[fits])))
             order = np.lexsort((places, text))
             text, places, numbers = text[order], places[order], numbers[order]
             rows = []

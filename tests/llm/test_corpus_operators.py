@@ -197,16 +197,20 @@ def test_classifiers_on_held_out_rows(spark, sf001):
 def test_training_order_is_a_permutation_that_loses_nothing(spark):
     texts = [None, "", *("t%d " % k * (k % 90) for k in range(300))]
     folder = f"{shared_folder(spark)}/shards"
-    rows = training_order.write_in_training_order(documents(spark, texts).repartition(3).checkpoint(), folder, "k", 64, 50)
+    reference = sentencepiece.SentencePieceProcessor(model_file=jobs.piece_model())
+    rows = training_order.write_in_training_order(documents(spark, texts).repartition(3).checkpoint(), folder, "k",
+                                                  jobs.piece_model(), 64, 50)
     rows = rows.orderBy("slot").collect()
     ids = training_order.read_slots(folder, 0, 10**6, 64, 50)
     assert [r.slot for r in rows] == list(range(len(ids)))
     assert [r.sequence_sha256 for r in rows] == [hashlib.sha256(s.tobytes()).hexdigest() for s in ids]
     assert np.array_equal(training_order.read_slots(folder, 47, 9, 64, 50), ids[47:56])
     everything = ids[ids != training_order.PAD_ID]
-    assert (everything == training_order.END_ID).sum() == len(texts)
-    assert len(everything) == sum(len(t or "") + 1 for t in texts)
+    assert (everything == reference.eos_id()).sum() == len(texts)
+    assert len(everything) == sum(len(reference.encode(t or "")) + 1 for t in texts)
     order = training_order.SlotPermutation(len(ids), "k")
     unshuffled = ids[order.slots(np.arange(len(ids)))].ravel()
-    pieces_of = bytes(unshuffled[unshuffled != training_order.PAD_ID]).split(bytes([training_order.END_ID]))[:-1]
-    assert sorted(pieces_of) == sorted((t or "").encode() for t in texts)
+    unshuffled = unshuffled[unshuffled != training_order.PAD_ID]
+    pieces_of = [part[part != reference.eos_id()].tolist() for part in
+                 np.split(unshuffled, np.flatnonzero(unshuffled == reference.eos_id()) + 1)[:-1]]
+    assert sorted(pieces_of) == sorted(reference.encode(t or "") for t in texts)

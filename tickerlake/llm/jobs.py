@@ -64,10 +64,12 @@ def tokenized_documents(spark: SparkSession, data_dir: str, model_path: str | No
     return pieces.encode_documents(documents, model_path or piece_model()).drop("text")
 
 
-def training_sequences(spark: SparkSession, data_dir: str, key: str = "epoch-1") -> DataFrame:
+def training_sequences(spark: SparkSession, data_dir: str, key: str = "epoch-1",
+                       model_path: str | None = None) -> DataFrame:
     """All documents written as shards in training order, with the place of every sequence."""
     folder = f"{shared_folder(spark)}/training-{key}"
-    return training_order.write_in_training_order(read(spark, data_dir, "documents"), folder, key)
+    return training_order.write_in_training_order(read(spark, data_dir, "documents"), folder, key,
+                                                  model_path or piece_model())
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

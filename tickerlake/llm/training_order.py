@@ -1,13 +1,13 @@
 """Token sequences in training order, as binary shards of fixed stride.
 
-Texts are laid end to end as byte-level token ids and cut into sequences of equal length.  A
+Texts are laid end to end as ids of SentencePiece pieces and cut into sequences of equal length.  A
 keyed Feistel permutation, walked until it lands inside the range, gives every sequence a global
 slot: a reproducible shuffle of the whole corpus that needs no sort by random numbers and can be
 inverted.  Each range of slots becomes one file in which slot s starts at a known offset, so
 training reads sequentially and resumes at any step.
 
-One byte holds a token: an id is the UTF-8 byte, and the two special ids are byte values that
-UTF-8 never uses.
+Ids are little-endian 32-bit integers.  The model's own end id closes each text.  Texts are encoded
+once, into a stored table that is then counted and cut.
 """
 
 from __future__ import annotations
@@ -19,15 +19,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
+import sentencepiece
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.llm.text import mix
+from tickerlake.llm.frames import saved
+from tickerlake.llm.pieces import compiled
+from tickerlake.llm.text import mix, text_chunks
 
-END_ID = 0xFF  # closes each text
-PAD_ID = 0xFE  # fills the last sequence of an input partition
+ID = np.dtype("<i4")
+PAD_ID = -1  # no piece: fills the last sequence of an input partition
 
 
 class SlotPermutation:
@@ -61,37 +64,54 @@ class SlotPermutation:
         return self._walk(slots, self._keys[::-1])
 
 
+def _encoded(documents: DataFrame, model_path: str) -> DataFrame:
+    """doc_id and the ids of each text, closed by the end id, as a stored table."""
+    with open(model_path, "rb") as file:
+        model = file.read()
+    end = sentencepiece.SentencePieceProcessor(model_proto=model).eos_id()
+    if end < 0:
+        raise ValueError(f"{model_path} has no end id")
+    shared = documents.sparkSession.sparkContext.broadcast(model)  # one vocabulary
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        machine = compiled(shared.value)
+        for chunk in text_chunks(batches):
+            ids = [np.array([*machine.encode(text), end], ID).tobytes() for text in chunk["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([chunk["doc_id"], pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+
+    return saved(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary"))
+
+
 def _pack(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[bytes, list]]:
     """Sequences of `length` ids with the ids of the documents that each one touches."""
-    rest, touched = bytearray(), []
+    rest, touched, width = bytearray(), [], length * ID.itemsize
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            rest += text.as_py() or b""
-            rest.append(END_ID)
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"]):
+            rest += ids.as_py()
             touched.append(doc_id)
             start = 0
-            while len(rest) - start >= length:
-                yield bytes(rest[start:start + length]), touched
-                start += length
+            while len(rest) - start >= width:
+                yield bytes(rest[start:start + width]), touched
+                start += width
                 touched = [doc_id] if len(rest) > start else []
             del rest[:start]
     if rest:
-        yield bytes(rest).ljust(length, bytes([PAD_ID])), touched
+        yield bytes(rest) + np.full((width - len(rest)) // ID.itemsize, PAD_ID, ID).tobytes(), touched
 
 
-def write_in_training_order(documents: DataFrame, folder: str, key: str, length: int = 2048,
-                            per_shard: int = 8192) -> DataFrame:
+def write_in_training_order(documents: DataFrame, folder: str, key: str, model_path: str,
+                            length: int = 2048, per_shard: int = 8192) -> DataFrame:
     """Write all texts to `folder` as shards of `per_shard` sequences; return one row per sequence.
 
     Columns: slot, shard (file name), byte_offset, doc_ids (documents it touches, in order) and
     sequence_sha256.  The files are written when the result is computed, each under a temporary
     name and then renamed, so a repeated or second attempt leaves the same bytes.  `folder` is a
-    URI that all executors reach.  `documents` (doc_id, text) is read twice and must come in the
-    same partitions both times, as stored tables do; a difference ends the job with an error.
+    URI that all executors reach.  `documents` (doc_id, text) is read once, and encoded with the
+    SentencePiece model at `model_path`.
     A null text counts as empty and adds its end id alone.  An empty table gives no rows.
     """
-    rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    ids = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1)
+    rows = _encoded(documents, model_path)
+    ids = F.sum(F.octet_length("ids").cast("long") / ID.itemsize).cast("long")
     counts = {row["part"]: -(-row["ids"] // length) for row in
               rows.groupBy(F.spark_partition_id().alias("part")).agg(ids.alias("ids")).collect()}
     first, total = {}, 0
@@ -145,7 +165,7 @@ def write_in_training_order(documents: DataFrame, folder: str, key: str, length:
                 digests.append(hashlib.sha256(sequence).hexdigest())
             slots = batch["slot"].to_numpy()
             yield pa.RecordBatch.from_arrays(
-                [batch["slot"], pa.array(names), pa.array(slots % per_shard * length), batch["doc_ids"],
+                [batch["slot"], pa.array(names), pa.array(slots % per_shard * length * ID.itemsize), batch["doc_ids"],
                  pa.array(digests)], names=["slot", "shard", "byte_offset", "doc_ids", "sequence_sha256"])
         finish()
 
@@ -165,10 +185,10 @@ def read_slots(folder: str, start: int, count: int, length: int = 2048, per_shar
         if store.get_file_info(name).type == pyarrow.fs.FileType.NotFound:
             break
         with store.open_input_file(name) as file:
-            file.seek(slot % per_shard * length)
-            data = file.read(min(start + count - slot, per_shard - slot % per_shard) * length)
+            file.seek(slot % per_shard * length * ID.itemsize)
+            data = file.read(min(start + count - slot, per_shard - slot % per_shard) * length * ID.itemsize)
         if not data:
             break
-        parts.append(np.frombuffer(data, np.uint8).reshape(-1, length))
+        parts.append(np.frombuffer(data, ID).reshape(-1, length))
         slot += len(parts[-1])
-    return np.concatenate(parts) if parts else np.zeros((0, length), np.uint8)
+    return np.concatenate(parts) if parts else np.zeros((0, length), ID)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.llm import (
-    decontamination, exact_dedup, language_id, near_dedup, personal_data, pieces, quality, repeats,
+    decontamination, exact_dedup, language_id, mixing, near_dedup, personal_data, pieces, quality, repeats,
     toxicity, training_order,
 )
 from tickerlake.llm.frames import remainder, shared_folder
@@ -85,3 +85,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document once passages that also occur earlier are removed."""
     return repeats.remove_repeats(read(spark, data_dir, "documents")).drop("kept_text")
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix of one and a half times the corpus takes."""
+    return mixing.mix_sources(read(spark, data_dir, "documents"))

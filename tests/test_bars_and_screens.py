@@ -1,6 +1,9 @@
 """Bar operators and screens on small hand-built series, plus properties on the test tables."""
 
 import datetime as dt
+import itertools
+import math
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -121,18 +124,55 @@ def test_calendar_bars_conserve_volume(spark, sf001, unit):
     assert out.agg(F.sum("n_days")).first()[0] == days.count()
 
 
-def test_running_sum_means_equal_frame_means(spark, odd):
-    from tickerlake.operators.windows import by_symbol, exact_mean, with_trailing_means
-    bars = B.daily_bars(spark.read.parquet(f"{odd}/bar_feed.parquet"))
-    frames = {"m0": (-99, 0), "m1": (-100, -1), "m2": (-4, -2), "m3": (0, 0), "m4": (-1, -1)}
-    fast = with_trailing_means(bars, "adj_close", frames)
-    slow = bars.select("symbol", "ts", *[exact_mean("adj_close", by_symbol().rowsBetween(lo, hi))
-                                         .alias(f"{name}_slow") for name, (lo, hi) in frames.items()])
-    both = fast.join(slow, ["symbol", "ts"])
-    assert both.count() == bars.count()
-    for name in frames:
-        a, b = F.col(name), F.col(f"{name}_slow")
-        assert both.filter(~a.eqNullSafe(b)).count() == 0, name
+def frame_means(values, lo, hi):
+    """Means over a moving frame in exact fractions."""
+    out = []
+    for i in range(len(values)):
+        frame = [Fraction(v) for v in values[max(0, i + lo):max(0, i + hi + 1)]
+                 if v is not None and math.isfinite(v)]
+        out.append(float(sum(frame) / len(frame)) if frame else None)
+    return out
+
+
+def same_means(got, want):
+    return all(a is b is None or a == pytest.approx(b, rel=1e-15, abs=0) for a, b in zip(got, want, strict=True))
+
+
+FRAMES = {"m0": (-99, 0), "m1": (-100, -1), "m2": (-4, -2), "m3": (0, 0), "m4": (-1, -1)}
+
+
+def test_trailing_means_equal_exact_fractions(spark, odd):
+    from tickerlake.operators.windows import with_trailing_means
+    bars = B.daily_bars(spark.read.parquet(f"{odd}/bar_feed.parquet")).select("symbol", "ts", "adj_close")
+    for _, rows in itertools.groupby(sorted(with_trailing_means(bars, "adj_close", FRAMES).collect()),
+                                     lambda r: r.symbol):
+        rows = list(rows)
+        for name, (lo, hi) in FRAMES.items():
+            want = frame_means([r.adj_close for r in rows], lo, hi)
+            assert same_means([r[name] for r in rows], want), name
+
+
+@pytest.mark.parametrize("prices", [
+    [2e15, 4e15, 10.0], [1e-7, 3e-7, 1.0, 1e300, 1e-300, 5e-324, 7.0], [0.1] * 30 + [1e16, 0.1, 0.3],
+    [-2.5, 1e-9, -1e-9, 1e12, 2.0**40, None, float("nan"), float("inf"), 3.0]])
+def test_means_of_prices_of_any_size(spark, prices):
+    """Every finite price counts, whatever else is in its frame."""
+    from tickerlake.operators.windows import with_trailing_means
+    rows = [("A", dt.datetime(2025, 1, 1) + dt.timedelta(k), p) for k, p in enumerate(prices)]
+    bars = spark.createDataFrame(rows, "symbol string, ts timestamp, adj_close double").repartition(3)
+    frames = {"m1": (-1, 0), "m2": (-4, -1)}
+    got = sorted(with_trailing_means(bars, "adj_close", frames).collect(), key=lambda r: r.ts)
+    for name, (lo, hi) in frames.items():
+        assert same_means([r[name] for r in got], frame_means(prices, lo, hi)), name
+
+
+@pytest.mark.parametrize("price", [0.1, 1.2345e-7, 1 / 3, 1234.56, 2.3e15, 1e300])
+def test_a_flat_series_has_a_flat_mean(spark, price):
+    rows = [("A", dt.datetime(2025, 1, 1) + dt.timedelta(k), price, 5) for k in range(130)]
+    bars = spark.createDataFrame(rows, "symbol string, ts timestamp, adj_close double, volume long")
+    features = S.screen_features(bars)
+    assert {r.ma for r in features.collect()} == {price}
+    assert S.screen(features, "near_falling").count() == 1
 
 
 def test_latest_features_equal_full_history_features(spark, odd):

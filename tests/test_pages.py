@@ -80,3 +80,27 @@ def test_coerce_numbers_matches_brute_force(spark, odd):
                      .filter("kind LIKE '%\\\\_page'"))
     cells = rows.filter("NOT is_header").selectExpr("sum(size(cells))").first()[0]
     assert len(out) == cells
+
+
+def test_pages_without_tables_give_no_rows(spark):
+    """Whole batches of pages without a table, without a body, and no pages at all."""
+    for bodies in ([None], ["", "<p>no table</p>"], []):
+        pages = spark.createDataFrame(
+            [(k, "A", "stats_page", dt.datetime(2026, 1, 1), b) for k, b in enumerate(bodies)], SCHEMA)
+        assert html_rows(pages).collect() == []
+        assert P.key_stats(html_rows(pages)).collect() == []
+
+
+def test_company_ratios_take_rows_of_four_cells_only(spark):
+    page = ("<table class='full vertical'><tr><td>P/E Ratio</td><td>5</td></tr></table>"
+            "<table class='full vertical'><tr><td>A</td><td>1</td><td>B</td><td>2</td></tr>"
+            "<tr><td>C</td><td>3</td><td>D</td><td>4</td><td>E</td></tr></table>"
+            "<table class='full vertical'><tr><td>F</td><td>1</td><td>G</td><td>2</td></tr></table>")
+    assert {r.attribute for r in P.company_ratios(rows_of(spark, "ratios_page", page)).collect()} == {"A", "B"}
+
+
+def test_quote_page_without_tables_keeps_its_price(spark):
+    prices = spark.createDataFrame([("A", 12.5), ("B", 3.0)], "symbol string, close double")
+    symbols = spark.createDataFrame([("A",), ("A",), ("C",)], "symbol string")
+    got = P.quote_table(rows_of(spark, "quote_page", "<p>no table</p>"), prices, symbols).collect()
+    assert [tuple(r) for r in got] == [("A", 1, "Quote Price", "12.5", 12.5)]

@@ -77,7 +77,7 @@ def test_overlong_feed_times_are_dropped(spark):
 def test_large_quote_price_keeps_its_number(spark):
     rows = spark.createDataFrame([("A", 0, ["Open", "1.5"])], "symbol string, table_pos int, cells array<string>")
     prices = spark.createDataFrame([("A", 12345678.5)], "symbol string, close double")
-    got = {r.attribute: (r.value_text, r.value_num) for r in quote_table(rows, prices).collect()}
+    got = {r.attribute: (r.value_text, r.value_num) for r in quote_table(rows, prices, prices.select("symbol")).collect()}
     assert got["Quote Price"] == ("12345678.5", 12345678.5)
 
 

@@ -46,8 +46,9 @@ def company_ratios(rows: DataFrame) -> DataFrame:
     repeated label the first table wins, and within a table the later row.
     """
     t = rows.filter(F.col("table_class") == RATIO_TABLE_CLASS)
+    # Tables are ranked before short and long rows go, so an odd table keeps its place.
     rank = F.dense_rank().over(Window.partitionBy("payload_id").orderBy("table_pos"))
-    t = t.withColumn("table_rank", rank).filter(F.col("table_rank") <= 2)
+    t = t.withColumn("table_rank", rank).filter((F.col("table_rank") <= 2) & (F.size("cells") == 4))
     pairs = t.select(
         "payload_id", "symbol", "table_rank", "row_pos",
         F.inline(F.array(
@@ -196,31 +197,23 @@ def _plain_text(c: str) -> F.Column:
     return F.when(text.contains("E"), full).otherwise(text)
 
 
-def quote_table(rows: DataFrame, prices: DataFrame) -> DataFrame:
+def quote_table(rows: DataFrame, prices: DataFrame, symbols: DataFrame) -> DataFrame:
     """Label/value list of each quote page's first two tables plus a ``Quote Price`` row.
 
-    ``prices`` has (symbol, close).  Repeated (attribute, value_text) pairs
-    appear once; ``rank`` orders by attribute, then value_text.
+    ``prices`` has (symbol, close).  ``symbols`` lists every symbol with a
+    quote page: one whose page has no tables still gets its price.  Repeated
+    (attribute, value_text) pairs appear once; ``rank`` orders by attribute,
+    then value_text.
     """
-    def pair(attribute, value, is_price):
-        return F.struct(attribute.cast("string").alias("attribute"),
-                        value.cast("string").alias("value_text"), F.lit(is_price).alias("is_price"))
-
-    listed = (F.col("table_pos") <= 1) & (F.size("cells") == 2)
-    # Every page also gives an empty pair that takes the price, so pages are parsed once.
-    slot = pair(F.lit("Quote Price"), F.lit(None), True)
-    found = rows.select("symbol", F.inline(
-        F.when(listed, F.array(pair(F.get("cells", 0), F.get("cells", 1), False), slot))
-        .otherwise(F.array(slot)))).distinct()
-    quote = prices.select("symbol", _plain_text("close").alias("price"))
-    allp = (found.join(quote, "symbol", "left")
-            .filter(~F.col("is_price") | F.col("price").isNotNull())
-            .select("symbol", "attribute",
-                    F.when(F.col("is_price"), F.col("price")).otherwise(F.col("value_text"))
-                    .alias("value_text")).distinct())
+    listed = rows.filter((F.col("table_pos") <= 1) & (F.size("cells") == 2)).select(
+        "symbol", F.get("cells", 0).alias("attribute"), F.get("cells", 1).alias("value_text"))
+    quoted = (prices.filter(F.col("close").isNotNull()).join(symbols, "symbol", "left_semi")
+              .select("symbol", F.lit("Quote Price").alias("attribute"),
+                      _plain_text("close").alias("value_text")))
+    pairs = listed.unionByName(quoted).distinct()
     rank = F.row_number().over(Window.partitionBy("symbol").orderBy("attribute", "value_text"))
-    return allp.select("symbol", rank.cast("int").alias("rank"), "attribute", "value_text",
-                       plain_number("value_text").alias("value_num"))
+    return pairs.select("symbol", rank.cast("int").alias("rank"), "attribute", "value_text",
+                        plain_number("value_text").alias("value_num"))
 
 
 def coerce_cells(rows: DataFrame) -> DataFrame:

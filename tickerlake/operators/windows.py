@@ -4,10 +4,10 @@ Frames count rows (bars), not calendar days.  All features use one window
 partitioning (symbol, ordered by ts), so Spark evaluates them with a single
 sort per partition and no extra shuffle.
 
-Trailing means come from running decimal sums: the sum over rows
-[i+lo, i+hi] is S(i+hi) - S(i+lo-1), where S is the running sum.  Decimal
-addition is exact, so this equals the frame's own sum, and it costs one pass
-per row instead of one pass over the frame per row.
+Trailing means come from running exact sums: the sum over rows [i+lo, i+hi]
+is S(i+hi) - S(i+lo-1), where S is the running sum.  This equals the frame's
+own sum, and it costs one pass per row instead of one pass over the frame
+per row.
 """
 
 from __future__ import annotations
@@ -15,6 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerlake.functions.exact_sums import PARTS, addends
+from tickerlake.functions.exact_sums import exact_mean as _mean
+
+SUMMED = (*PARTS, "n_parts", "n")
 
 
 def by_symbol():
@@ -22,47 +26,35 @@ def by_symbol():
     return Window.partitionBy("symbol").orderBy("ts")
 
 
-def _summable(c: str) -> F.Column:
-    """A price as a decimal with 18 places, for sums that do not depend on their order.
-
-    Prices of 1e15 and more are left out of every mean, like missing ones.
-    """
-    return F.when(F.abs(F.col(c)) < 1e15, F.col(c).cast("decimal(38,18)"))
-
-
-def exact_mean(c: str, frame) -> F.Column:
-    """Mean over a frame, summed exactly as decimals before one division.
-
-    Summing as decimals makes the mean independent of the order in which an
-    engine adds the values, so strict comparisons against it are stable.
-    """
-    total = F.sum(_summable(c)).over(frame).cast("double")
-    return total / F.count(_summable(c)).over(frame)
-
-
 def with_trailing_means(bars: DataFrame, c: str, frames: dict[str, tuple[int, int]]) -> DataFrame:
     """Add, per name, the exact mean of ``c`` over rows [lo, hi] before each row (hi <= 0).
 
-    Equal to :func:`exact_mean` over ``rowsBetween(lo, hi)``: NULL values do
-    not count, and a frame without values gives NULL.
+    NULL, NaN and infinite values do not count, and a frame without values
+    gives NULL.  Values of any size count, and the order in which they are
+    stored does not matter, so strict comparisons against a mean are stable.
     """
-    run = by_symbol().rowsBetween(Window.unboundedPreceding, 0)
     w = by_symbol()
-    df = bars.withColumns({
-        "_run_sum": F.coalesce(F.sum(_summable(c)).over(run),
-                               F.lit(0).cast("decimal(38,18)")),
-        "_run_n": F.count(_summable(c)).over(run)})
-
-    def at(col: str, back: int) -> F.Column:
-        zero = F.lit(0).cast("decimal(38,18)") if col == "_run_sum" else F.lit(0)
-        return F.col(col) if back == 0 else F.coalesce(F.lag(col, back).over(w), zero)
-
+    run = w.rowsBetween(Window.unboundedPreceding, 0)
+    df = bars.withColumn("_x", addends(c))
+    df = df.withColumn("_run", F.struct(*[F.sum(f"_x.{p}").over(run).alias(p) for p in SUMMED]))
+    # Values too large or fine for whole numbers, each with its place among the counted ones.
+    other = F.when(F.col("_x.other").isNotNull(), F.struct(F.col("_run.n").alias("at"), F.col("_x.other").alias("x")))
+    df = df.withColumn("_others", F.collect_list(other).over(run))
+    zero = F.struct(*[F.lit(0).cast("long").alias(p) for p in SUMMED])
+
+    def at(back: int) -> F.Column:
+        return F.col("_run") if back == 0 else F.coalesce(F.lag("_run", back).over(w), zero)
+
+    df = df.withColumns({f"_{name}_{end}": at(back) for name, (lo, hi) in frames.items()
+                         for end, back in (("to", -hi), ("from", 1 - lo))})
     means = {}
-    for name, (lo, hi) in frames.items():
-        total = at("_run_sum", -hi) - at("_run_sum", 1 - lo)
-        count = at("_run_n", -hi) - at("_run_n", 1 - lo)
-        means[name] = F.when(count > 0, total.cast("double") / count)
-    return df.withColumns(means).drop("_run_sum", "_run_n")
+    for name in frames:
+        to, start = F.col(f"_{name}_to"), F.col(f"_{name}_from")
+        total = {p: to[p] - start[p] for p in SUMMED}
+        others = F.transform(F.filter("_others", lambda o: (o["at"] > start["n"]) & (o["at"] <= to["n"])),
+                             lambda o: o["x"])
+        means[name] = _mean(total, others)
+    return df.withColumns(means).select(*bars.columns, *frames)
 
 
 def last_bars(bars: DataFrame, k: int) -> DataFrame:

@@ -342,7 +342,8 @@ def quote_table(spark, data_dir):
     """Label/value list of each symbol's newest quote page plus its latest price."""
     payloads, bar_feed = _tables(spark, data_dir, "payloads", "bar_feed")
     rows = html_rows(newest_payloads(payloads, "quote_page"))
-    return P.quote_table(rows, B.latest_price(bar_feed))
+    symbols = of_kind(payloads, "quote_page").select("symbol")
+    return P.quote_table(rows, B.latest_price(bar_feed), symbols)
 
 
 def coerce_numbers(spark, data_dir):

@@ -3,7 +3,7 @@
 Spark has no HTML reader, and its ``xpath`` functions need well-formed XML,
 which these pages are not (``&nbsp;``, unclosed cells).  Pages are parsed in
 Arrow batches with the standard library's ``html.parser`` inside
-``mapInPandas``; everything downstream works on the resulting rows with
+``mapInArrow``; everything downstream works on the resulting rows with
 native expressions.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 import sys
 from html.parser import HTMLParser
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 HTML_ROWS_SCHEMA = ("payload_id long, kind string, symbol string, table_pos int, row_pos int, "
                     "table_class string, is_header boolean, cells array<string>")
+PAGE_COLUMNS = ("payload_id", "kind", "symbol", "body")
+ARROW_TYPES = {"payload_id": pa.int64(), "kind": pa.string(), "symbol": pa.string(),
+               "table_pos": pa.int32(), "row_pos": pa.int32(), "table_class": pa.string(),
+               "is_header": pa.bool_(), "cells": pa.list_(pa.string())}
 
 
 class _TableParser(HTMLParser):
@@ -110,22 +114,15 @@ def parse_tables(body: str | None) -> list:
 
 
 def _rows_of_batches(batches):
-    for pdf in batches:
-        out = {k: [] for k in ("payload_id", "kind", "symbol", "table_pos", "row_pos",
-                               "table_class", "is_header", "cells")}
-        for pid, kind, symbol, body in zip(pdf["payload_id"], pdf["kind"], pdf["symbol"],
-                                           pdf["body"]):
-            for tpos, (cls, rows) in enumerate(parse_tables(body)):
-                for rpos, (is_header, cells) in enumerate(rows):
-                    out["payload_id"].append(pid)
-                    out["kind"].append(kind)
-                    out["symbol"].append(symbol)
-                    out["table_pos"].append(tpos)
-                    out["row_pos"].append(rpos)
-                    out["table_class"].append(cls)
-                    out["is_header"].append(bool(is_header))
-                    out["cells"].append(cells)
-        yield pd.DataFrame(out)
+    for batch in batches:
+        rows = [(pid, kind, symbol, tpos, rpos, cls, bool(is_header), cells)
+                for pid, kind, symbol, body in zip(*(batch[c].to_pylist() for c in PAGE_COLUMNS))
+                for tpos, (cls, table) in enumerate(parse_tables(body))
+                for rpos, (is_header, cells) in enumerate(table)]
+        if rows:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(values, ARROW_TYPES[c]) for c, values in zip(ARROW_TYPES, zip(*rows))],
+                list(ARROW_TYPES))
 
 
 def html_rows(pages: DataFrame) -> DataFrame:
@@ -133,10 +130,10 @@ def html_rows(pages: DataFrame) -> DataFrame:
 
     ``pages`` needs payload_id, kind, symbol and body.  Cell text has
     entities decoded, tags removed and surrounding white space trimmed;
-    ``&nbsp;`` counts as a space and empty cells stay as empty strings.
+    ``&nbsp;`` counts as a space and empty cells stay as empty strings.  Pages
+    without tables, or without a body, give no rows.
     """
-    return (pages.select("payload_id", "kind", "symbol", "body")
-            .mapInPandas(_rows_of_batches, HTML_ROWS_SCHEMA))
+    return pages.select(*PAGE_COLUMNS).mapInArrow(_rows_of_batches, HTML_ROWS_SCHEMA)
 
 
 def page_rows(payloads: DataFrame, kind_filter) -> DataFrame:

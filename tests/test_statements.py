@@ -4,7 +4,7 @@ import datetime as dt
 import json
 
 from tickerlake.operators import statements as ST
-from tickerlake.sources.embedded import store_entries, store_modules
+from tickerlake.sources.embedded import quote_modules, store_entries, store_modules
 
 SCHEMA = "payload_id long, symbol string, kind string, fetched_at timestamp, body string"
 
@@ -39,11 +39,12 @@ def test_company_info_strongest_module_wins_even_empty(spark):
 def test_esg_scores_skip_objects_and_label_period(spark):
     store = {"esgScores": {"maxAge": 1, "ratingYear": 2026, "ratingMonth": 3,
                            "totalEsg": w(21.5), "peerGroup": "Banks", "gmo": False,
-                           "nested": {"a": 1}, "list": [1], "empty": {}}}
-    rows = ST.esg_scores(store_entries(pages(spark, store))).collect()
+                           "whole": w(38.0), "text": w("7"), "nested": {"a": 1}, "list": [1], "empty": {}}}
+    rows = ST.esg_scores(quote_modules(pages(spark, store))).collect()
     got = {r.attribute: (r.period, r.value_text, r.value_num) for r in rows}
     assert got == {"totalEsg": ("2026-3", "21.5", 21.5), "peerGroup": ("2026-3", "Banks", None),
-                   "gmo": ("2026-3", "false", None)}
+                   "gmo": ("2026-3", "false", None), "whole": ("2026-3", "38.0", 38.0),
+                   "text": ("2026-3", "7", None)}
 
 
 def test_statements_items_and_growth(spark):
@@ -91,3 +92,21 @@ def test_title_labels(spark):
                                "item string")
     got = {r.item: r.title for r in ST.title_labels(st).collect()}
     assert got == {"netIncome": "Net Income", "netPPE": "Net Ppe", "52WeekChange": "52Week Change"}
+
+
+def test_wrapped_and_unwrapped_modules_give_the_same_rows_without_python(spark):
+    # Made-up modules with missing, empty and plain values.
+    store = {
+        "earnings": {"financialsChart": {"yearly": [{"date": 2025, "revenue": w(5), "earnings": {}}, {"date": 2026}]},
+                     "earningsChart": {"quarterly": [{"date": "1Q2026", "actual": w(0.5), "estimate": 0.25}]}},
+        "calendarEvents": {"earnings": {"earningsDate": [w(1799539200), w(1799884800)], "earningsLow": {},
+                                        "earningsAverage": w(1.5)}},
+        "upgradeDowngradeHistory": {"history": [{"epochGradeDate": 1799539200, "firm": "F", "toGrade": "Buy",
+                                                 "fromGrade": "", "action": "up"}]},
+        "cashflowStatementHistory": {"cashflowStatements": [{"endDate": w(1798675200), "netIncome": w(-3)}]}}
+    page = pages(spark, store)
+    for operator in (ST.earnings_history, ST.earnings_calendar, ST.recommendations, ST.financial_statements):
+        got = operator(quote_modules(page))
+        assert got.count() and sorted(got.collect()) == sorted(operator(store_modules(page)).collect())
+        assert "Python" not in got._jdf.queryExecution().toString()
+        assert "InPandas" not in got._jdf.queryExecution().toString()

@@ -1,9 +1,9 @@
 """Company data from the quote pages' embedded state: statements, earnings,
 sustainability, calendar, analyst ratings and the merged profile.
 
-Inputs are the rows of :mod:`tickerlake.sources.embedded`: per page, each
-module (or each key of a module) as compact JSON text with wrapped numbers
-already unwrapped.  Everything here is native ``from_json`` and expressions.
+Most operators take the rows of :func:`tickerlake.sources.embedded.quote_modules`,
+each module's JSON text with wrapped numbers, and read the fields they need as
+VARIANT.  :func:`company_info` takes unwrapped entries.  Everything here is native.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerlake.functions.json import unwrap_raw, variant_number, variant_text
 from tickerlake.functions.text import title_label
 
 # Statement modules: module name -> (statement, frequency, array holding the records).
@@ -59,12 +60,6 @@ def json_num(v) -> Column:
     return F.when(t.rlike(NUMBER_TEXT), t.cast("double"))
 
 
-def text_number(t) -> Column:
-    """Text holding a number (as from_json renders one) as a double, else NULL."""
-    t = F.trim(_col(t))
-    return F.when(t.rlike(NUMBER_TEXT), t.cast("double"))
-
-
 def _period_end(t) -> Column:
     t = _col(t)
     epoch = F.to_date(F.timestamp_seconds(F.floor(t.cast("double")).cast("long")))
@@ -88,88 +83,86 @@ def financial_statements(modules: DataFrame) -> DataFrame:
         "payload_id", "symbol", statement[F.col("module")].alias("statement"),
         freq[F.col("module")].alias("freq"), F.explode(records).alias("rec"))
     df = df.select("payload_id", "symbol", "statement", "freq",
-                   _period_end(F.col("rec")["endDate"]).alias("period_end"),
+                   _period_end(unwrap_raw(F.col("rec")["endDate"])).alias("period_end"),
                    F.posexplode("rec").alias("item_pos", "item", "raw"))
     return df.filter(~F.col("item").isin(*NON_ITEMS)).select(
         "payload_id", "symbol", "statement", "freq", "period_end", "item",
-        F.col("item_pos").cast("int").alias("item_pos"), text_number("raw").alias("value"))
+        F.col("item_pos").cast("int").alias("item_pos"),
+        variant_number(F.try_parse_json("raw")).alias("value"))
+
+
+EARNINGS_SERIES = {  # series: its path in the module and the numbers of its elements
+    "yearly": ("$.financialsChart.yearly", ("revenue", "earnings")),
+    "quarterly": ("$.financialsChart.quarterly", ("revenue", "earnings")),
+    "results": ("$.earningsChart.quarterly", ("actual", "estimate")),
+}
+EARNINGS_NUMBERS = ("revenue", "earnings", "actual", "estimate")
 
 
-EARNINGS_SCHEMA = (
-    "struct<financialsChart: struct<"
-    "yearly: array<struct<date: string, revenue: double, earnings: double>>, "
-    "quarterly: array<struct<date: string, revenue: double, earnings: double>>>, "
-    "earningsChart: struct<quarterly: array<struct<date: string, actual: double, "
-    "estimate: double>>>>")
+def _module(modules: DataFrame, name: str) -> DataFrame:
+    """One module of each page, parsed once into a VARIANT column ``v``."""
+    return modules.filter(F.col("module") == name).select(
+        "payload_id", "symbol", F.try_parse_json("value_json").alias("v"))
 
 
 def earnings_history(modules: DataFrame) -> DataFrame:
     """Yearly and quarterly revenue and earnings, and quarterly actual against estimate."""
-    e = modules.filter(F.col("module") == "earnings").select(
-        "payload_id", "symbol", F.from_json("value_json", EARNINGS_SCHEMA).alias("e"))
-
-    def series(name, path, *fields):
+    def series(name, path, fields):
         def row(x, i):
-            numbers = [(x[f] if f in fields else F.lit(None)).cast("double").alias(f)
-                       for f in ("revenue", "earnings", "actual", "estimate")]
+            numbers = [(variant_number(x[f]) if f in fields else F.lit(None).cast("double")).alias(f)
+                       for f in EARNINGS_NUMBERS]
             return F.struct(F.lit(name).alias("series"), i.cast("int").alias("pos"),
-                            x["date"].alias("period"), *numbers)
-        return F.transform(F.col(path), row)
+                            variant_text(x["date"]).alias("period"), *numbers)
+        members = ", ".join(f"{f}: variant" for f in ("date", *fields))
+        return F.transform(F.try_variant_get("v", path, f"array<struct<{members}>>"), row)
 
-    rows = F.array(series("yearly", "e.financialsChart.yearly", "revenue", "earnings"),
-                   series("quarterly", "e.financialsChart.quarterly", "revenue", "earnings"),
-                   series("results", "e.earningsChart.quarterly", "actual", "estimate"))
-    return e.select("payload_id", "symbol", F.inline(F.flatten(F.array_compact(rows))))
+    rows = F.array(*[series(name, path, fields) for name, (path, fields) in EARNINGS_SERIES.items()])
+    return _module(modules, "earnings").select("payload_id", "symbol", F.inline(F.flatten(F.array_compact(rows))))
 
 
-def esg_scores(entries: DataFrame) -> DataFrame:
+def esg_scores(modules: DataFrame) -> DataFrame:
     """Scalar sustainability scores per page, labelled ``<ratingYear>-<ratingMonth>``."""
-    esg = entries.filter(F.col("module") == "esgScores").withColumn(
-        "kind", json_kind("value_json"))
-    page = Window.partitionBy("payload_id")
-
     def part(name):
-        v = F.max(F.when(F.col("key") == name, json_num("value_json"))).over(page)
-        return v.cast("long").cast("string")
-
-    esg = esg.withColumn("period", F.concat(part("ratingYear"), F.lit("-"), part("ratingMonth")))
-    keep = (~F.col("key").isin("maxAge", "ratingYear", "ratingMonth")
-            & F.col("kind").isin("string", "number", "boolean"))
-    return esg.filter(keep).select(
-        "payload_id", "symbol", "period", F.col("key").alias("attribute"),
-        json_text("value_json").alias("value_text"), json_num("value_json").alias("value_num"))
+        return F.try_variant_get("v", f"$.{name}", "long").cast("string")
 
-
-CALENDAR_SCHEMA = ("struct<earnings: struct<earningsDate: array<double>, earningsAverage: double, "
-                   "earningsLow: double, earningsHigh: double, revenueAverage: double>>")
+    # The text map keeps numbers as they were written; the VARIANT tells them from text.
+    entries = modules.filter(F.col("module") == "esgScores").select(
+        "payload_id", "symbol", F.try_parse_json("value_json").alias("v"),
+        F.explode(F.from_json("value_json", "map<string,string>")).alias("attribute", "text"))
+    value = F.try_variant_get("v", "$", "map<string,variant>")[F.col("attribute")]
+    scores = entries.filter(~F.col("attribute").isin("maxAge", "ratingYear", "ratingMonth")).select(
+        "payload_id", "symbol", F.concat(part("ratingYear"), F.lit("-"), part("ratingMonth")).alias("period"),
+        "attribute", F.when(variant_text(value).isNotNull(), unwrap_raw("text")).alias("value_text"),
+        variant_number(value).alias("value_num"))
+    return scores.filter(F.col("value_text").isNotNull())
 
 
 def earnings_calendar(modules: DataFrame) -> DataFrame:
     """Each upcoming earnings date per page with its estimates."""
-    c = modules.filter(F.col("module") == "calendarEvents").select(
-        "payload_id", "symbol", F.from_json("value_json", CALENDAR_SCHEMA)["earnings"].alias("e"))
-    return c.select("payload_id", "symbol", F.posexplode("e.earningsDate").alias("pos", "d"),
-                    "e").select(
+    def estimate(name, alias):
+        return variant_number(F.try_variant_get("v", f"$.earnings.{name}", "variant")).alias(alias)
+
+    dates = _module(modules, "calendarEvents").select(
+        "payload_id", "symbol", "v",
+        F.posexplode(F.try_variant_get("v", "$.earnings.earningsDate", "array<variant>")).alias("pos", "day"))
+    return dates.select(
         "payload_id", "symbol", F.col("pos").cast("int").alias("pos"),
-        F.timestamp_seconds(F.col("d").cast("long")).alias("earnings_date"),
-        F.col("e.earningsAverage").alias("earnings_avg"),
-        F.col("e.earningsLow").alias("earnings_low"),
-        F.col("e.earningsHigh").alias("earnings_high"),
-        F.col("e.revenueAverage").alias("revenue_avg"))
+        F.timestamp_seconds(variant_number(F.col("day")).cast("long")).alias("earnings_date"),
+        estimate("earningsAverage", "earnings_avg"), estimate("earningsLow", "earnings_low"),
+        estimate("earningsHigh", "earnings_high"), estimate("revenueAverage", "revenue_avg"))
 
 
-RATINGS_SCHEMA = ("struct<history: array<struct<epochGradeDate: double, firm: string, "
-                  "toGrade: string, fromGrade: string, action: string>>>")
+RATING_FIELDS = {"firm": "firm", "toGrade": "to_grade", "fromGrade": "from_grade", "action": "action"}
 
 
 def recommendations(modules: DataFrame) -> DataFrame:
     """Analyst rating changes per symbol in time order (one page per symbol)."""
-    h = modules.filter(F.col("module") == "upgradeDowngradeHistory").select(
-        "symbol", F.explode(F.from_json("value_json", RATINGS_SCHEMA)["history"]).alias("x"))
-    h = h.select("symbol",
-                 F.timestamp_seconds(F.col("x.epochGradeDate").cast("long")).alias("graded_at"),
-                 F.col("x.firm").alias("firm"), F.col("x.toGrade").alias("to_grade"),
-                 F.col("x.fromGrade").alias("from_grade"), F.col("x.action").alias("action"))
+    members = ", ".join(f"{f}: variant" for f in ("epochGradeDate", *RATING_FIELDS))
+    history = _module(modules, "upgradeDowngradeHistory").select(
+        "symbol", F.explode(F.try_variant_get("v", "$.history", f"array<struct<{members}>>")).alias("x"))
+    h = history.select("symbol",
+                       F.timestamp_seconds(variant_number(F.col("x.epochGradeDate")).cast("long")).alias("graded_at"),
+                       *[variant_text(F.col(f"x.{f}")).alias(name) for f, name in RATING_FIELDS.items()])
     w = Window.partitionBy("symbol").orderBy("graded_at", "firm", "to_grade", "from_grade",
                                              "action")
     return h.select("symbol", F.row_number().over(w).cast("int").alias("rank"), "graded_at",

@@ -498,19 +498,20 @@ def corporate_actions(spark, data_dir, which="actions"):
 
 
 def _all_modules(payloads):
-    from tickerlake.sources.embedded import quote_pages, store_modules
-    return store_modules(quote_pages(payloads))
+    from tickerlake.sources.embedded import quote_modules, quote_pages
+    return quote_modules(quote_pages(payloads))
 
 
 def _newest_modules(payloads):
-    from tickerlake.sources.embedded import newest_quote_pages, store_modules
-    return store_modules(newest_quote_pages(payloads))
+    from tickerlake.sources.embedded import newest_quote_pages, quote_modules
+    return quote_modules(newest_quote_pages(payloads))
 
 
 def embedded_store(spark, data_dir):
     """Quote-summary modules of every quote page as unwrapped JSON text."""
+    from tickerlake.sources.embedded import quote_pages, store_modules
     (payloads,) = _tables(spark, data_dir, "payloads")
-    return _all_modules(payloads)
+    return store_modules(quote_pages(payloads))
 
 
 def financial_statements(spark, data_dir):
@@ -530,9 +531,8 @@ def earnings_history(spark, data_dir):
 def esg_scores(spark, data_dir):
     """Scalar sustainability scores of every quote page."""
     from tickerlake.operators.statements import esg_scores as _esg
-    from tickerlake.sources.embedded import quote_pages, store_entries
     (payloads,) = _tables(spark, data_dir, "payloads")
-    return _esg(store_entries(quote_pages(payloads)))
+    return _esg(_all_modules(payloads))
 
 
 def earnings_calendar(spark, data_dir):

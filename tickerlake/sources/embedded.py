@@ -4,10 +4,11 @@ A quote page carries its data as ``root.App.main = {...};`` inside a script.
 The quote-summary modules sit under ``context.dispatcher.stores.QuoteSummaryStore``;
 numbers are wrapped as ``{"raw": ..., "fmt": ...}`` and missing ones are ``{}``.
 
-Cutting the object out and unwrapping values by structure needs a real JSON
-parser with recursion, which Spark's JSON functions do not offer, so one
-small helper runs in Arrow batches (``mapInPandas``) and emits compact,
-unwrapped JSON text.  Everything downstream reads that text natively.
+:func:`quote_modules` gives the modules as delivered, with Spark's own JSON
+functions.  Jobs that know the fields they want read them from there as
+VARIANT.  Jobs that return whole documents need every value unwrapped at any
+depth, which takes recursion; for those a small helper runs in Arrow batches
+(``mapInPandas``) and emits compact, unwrapped JSON text.
 """
 
 from __future__ import annotations
@@ -131,6 +132,20 @@ def _apply(pages: DataFrame, level: str, schema: str) -> DataFrame:
         lambda it: _explode_store(it, level), schema)
 
 
+def quote_modules(pages: DataFrame) -> DataFrame:
+    """One row per quote-summary module of each page, its value as JSON text with wrapped numbers.
+
+    The JSON reader stops at the end of the embedded object, so the script
+    and markup after it do no harm.
+    """
+    start = F.instr("body", STORE_MARKER) + len(STORE_MARKER)
+    store = F.get_json_object(F.substring(F.col("body"), start, F.length("body")),
+                              "$." + ".".join(STORE_PATH))
+    return pages.filter(F.col("body").contains(STORE_MARKER)).select(
+        "payload_id", "symbol",
+        F.explode(F.from_json(store, "map<string,string>")).alias("module", "value_json"))
+
+
 def store_modules(pages: DataFrame) -> DataFrame:
     """One row per quote-summary module with its unwrapped value as compact JSON text."""
     return _apply(pages, "modules", MODULES_SCHEMA)

@@ -5,6 +5,7 @@
     python -m tickerlake.cli company-metrics --data DIR --out DIR [--as-of ...]
     python -m tickerlake.cli merge-bars --data DIR --store DIR
     python -m tickerlake.cli ingest --source DIR --store DIR --checkpoint DIR [--glob PATTERN]
+    python -m tickerlake.cli prepare-payloads --data DIR [--source TABLE]
     python -m tickerlake.cli run JOB --data DIR --out DIR       (any job, written as Parquet)
 
 ``--master`` picks the Spark master (default: the one spark-submit provides).
@@ -49,6 +50,9 @@ def main(argv=None) -> int:
     p.add_argument("--store", required=True)
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--glob")
+    p = sub.add_parser("prepare-payloads")
+    p.add_argument("--data", required=True)
+    p.add_argument("--source")
     p = sub.add_parser("run")
     p.add_argument("job")
     p.add_argument("--data", required=True)
@@ -74,6 +78,8 @@ def main(argv=None) -> int:
         print("version", merge_feed(spark, args.store, read_table(spark, args.data, "bar_feed")))
     elif args.cmd == "ingest":
         run_ingest(spark, args.source, args.store, args.checkpoint, file_glob=args.glob)
+    elif args.cmd == "prepare-payloads":
+        print("new responses:", jobs.prepare_payloads(spark, args.data, args.source))
     else:
         getattr(jobs, args.job)(spark, args.data).write.mode("overwrite").parquet(args.out)
     return 0

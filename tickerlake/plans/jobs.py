@@ -24,6 +24,7 @@ from tickerlake.operators import pages as P
 from tickerlake.operators import screens as S
 from tickerlake.operators import universe as U
 from tickerlake.operators import windows as W
+from tickerlake.plans.sinks import path_exists
 from tickerlake.sources.html import html_rows, html_tables
 from tickerlake.sources.payloads import newest_payloads, of_kind
 from tickerlake.sources.payloads import scan_payloads as _scan_payloads
@@ -31,7 +32,26 @@ from tickerlake.sources.tables import read_table
 
 
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, n) for n in names]
+    return [_payloads(spark, data_dir) if n == "payloads" else read_table(spark, data_dir, n) for n in names]
+
+
+def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved responses, from the prepared table where the folder has one."""
+    from tickerlake.plans.prepared_payloads import read_prepared
+    prepared = f"{data_dir.rstrip('/')}/payloads.prepared"
+    if path_exists(spark, prepared):
+        return read_prepared(spark, prepared)
+    return read_table(spark, data_dir, "payloads")
+
+
+def prepare_payloads(spark, data_dir, source=None):
+    """Add the responses of ``source`` that are new to the folder's prepared table; returns their number.
+
+    ``source`` is a Parquet table, by default the folder's own ``payloads``.
+    """
+    from tickerlake.plans.prepared_payloads import prepare
+    payloads = spark.read.parquet(source) if source else read_table(spark, data_dir, "payloads")
+    return prepare(spark, payloads, f"{data_dir.rstrip('/')}/payloads.prepared")
 
 
 def _as_date(value) -> dt.date | None:

@@ -167,4 +167,5 @@ def quote_pages(payloads: DataFrame) -> DataFrame:
 
 def newest_quote_pages(payloads: DataFrame) -> DataFrame:
     """Per symbol the newest quote page that holds embedded state."""
-    return newest_payloads(payloads, "quote_page", F.col("body").contains(STORE_MARKER))
+    usable = F.col("usable") if "usable" in payloads.columns else F.col("body").contains(STORE_MARKER)
+    return newest_payloads(payloads, "quote_page", usable)

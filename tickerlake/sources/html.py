@@ -22,6 +22,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 HTML_ROWS_SCHEMA = ("payload_id long, kind string, symbol string, table_pos int, row_pos int, "
                     "table_class string, is_header boolean, cells array<string>")
+TABLE_ROW = ("struct<table_pos: int, row_pos: int, table_class: string, is_header: boolean, "
+             "cells: array<string>>")
 PAGE_COLUMNS = ("payload_id", "kind", "symbol", "body")
 ARROW_TYPES = {"payload_id": pa.int64(), "kind": pa.string(), "symbol": pa.string(),
                "table_pos": pa.int32(), "row_pos": pa.int32(), "table_class": pa.string(),
@@ -125,14 +127,27 @@ def _rows_of_batches(batches):
                 list(ARROW_TYPES))
 
 
+def parsed_tables(bodies: pa.Array) -> pa.Array:
+    """The table rows of each page as one array of structs (:data:`TABLE_ROW`)."""
+    kind = pa.list_(pa.struct({c: t for c, t in ARROW_TYPES.items() if c not in PAGE_COLUMNS}))
+    return pa.array([[{"table_pos": tpos, "row_pos": rpos, "table_class": cls,
+                       "is_header": bool(is_header), "cells": cells}
+                      for tpos, (cls, table) in enumerate(parse_tables(body))
+                      for rpos, (is_header, cells) in enumerate(table)]
+                     for body in bodies.to_pylist()], kind)
+
+
 def html_rows(pages: DataFrame) -> DataFrame:
     """One row per table row of each page, keeping table, row and cell order.
 
     ``pages`` needs payload_id, kind, symbol and body.  Cell text has
     entities decoded, tags removed and surrounding white space trimmed;
     ``&nbsp;`` counts as a space and empty cells stay as empty strings.  Pages
-    without tables, or without a body, give no rows.
+    without tables, or without a body, give no rows.  Prepared pages hold
+    their rows in ``tables`` and are not parsed again.
     """
+    if "tables" in pages.columns:
+        return pages.select("payload_id", "kind", "symbol", F.inline("tables"))
     return pages.select(*PAGE_COLUMNS).mapInArrow(_rows_of_batches, HTML_ROWS_SCHEMA)
 
 

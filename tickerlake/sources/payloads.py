@@ -4,8 +4,8 @@ The ``payloads`` table holds every response a collector saved: one row per
 fetch with its symbol, kind, time and unchanged body.  Most jobs want the
 newest response per symbol and kind; :func:`newest_payloads` finds it from
 the narrow key columns first and only then brings in the bodies, so large
-bodies are never shuffled to pick a winner.  The winning ids are counted
-first and broadcast to the body scan when there are at most
+bodies are never shuffled to pick a winner.  The winning ids are found once,
+kept in the checkpoint folder where the session has one, and broadcast to the body scan when there are at most
 :data:`MAX_BROADCAST_IDS` of them (one per symbol, so they grow with the
 universe, not with fetches); bodies are then read where they lie.  Beyond
 that the join sort-merges and each candidate body is shuffled once.
@@ -45,7 +45,13 @@ def newest_ids(payloads: DataFrame, keys=("symbol", "kind"), where: Column | Non
 
 
 def _small_or_plain(ids: DataFrame) -> DataFrame:
-    """``ids`` marked for broadcast when counted at most :data:`MAX_BROADCAST_IDS` rows."""
+    """``ids`` marked for broadcast when counted at most :data:`MAX_BROADCAST_IDS` rows.
+
+    Counting them and using them would search the responses twice, so they
+    are checkpointed in between.
+    """
+    if ids.sparkSession.sparkContext.getCheckpointDir():
+        ids = ids.checkpoint()
     return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
 
 

@@ -155,6 +155,39 @@ def test_latest_price_stream_keeps_state_across_restarts(spark, sf001):
     assert spark_rows(got) == spark_rows(latest_price(feed).select(*got.columns))
 
 
+def test_latest_prices_write_changed_symbols_only(spark):
+    """Ten symbols at first, then one at a time; a full copy every third batch, and a restart."""
+    day = dt.datetime(2026, 1, 5)
+    schema = "symbol string, interval string, ts timestamp, close double, fetched_at timestamp, source string"
+    run = scratch()
+    os.makedirs(f"{run}/src")
+
+    def arrive(n, rows):
+        folder = f"{run}/staged-{n}"
+        spark.createDataFrame([(s, "1d", day + dt.timedelta(t), c, day, "s") for s, t, c in rows],
+                              schema).coalesce(1).write.parquet(folder)
+        (file,) = [f for f in os.listdir(folder) if f.startswith("part-")]
+        os.utime(f"{folder}/{file}", (1_600_000_000 + n, 1_600_000_000 + n))
+        os.rename(f"{folder}/{file}", f"{run}/src/{n}-{file}")
+
+    def latest():
+        got = run_latest_prices(spark, f"{run}/src", f"{run}/table", f"{run}/ck", file_glob="*.parquet",
+                                max_files_per_trigger=1, compact_every=3)
+        return {r.symbol: r.close for r in got.collect()}
+
+    want = {f"S{k}": float(k) for k in range(10)}
+    arrive(0, [(s, 0, c) for s, c in want.items()])
+    for n in range(1, 5):
+        arrive(n, [(f"S{n}", n, 100.0 + n)])
+        want[f"S{n}"] = 100.0 + n
+    assert latest() == want
+    arrive(5, [("S1", 0, -1.0), ("S7", 9, 7.5)])  # the first one is older than what is known
+    assert latest() == want | {"S7": 7.5}
+    written = [spark.read.parquet(f"{run}/table/changes/batch={b}").count() for b in range(6)]
+    assert written == [10, 1, 1, 1, 1, 2]
+    assert sorted(d for d in os.listdir(f"{run}/table/full")) == ["batch=2", "batch=5"]
+
+
 def test_ingest_resumes_without_duplicates(spark, sf001):
     payloads = spark.read.parquet(f"{sf001}/payloads.parquet")
     run = scratch()

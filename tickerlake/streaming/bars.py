@@ -5,7 +5,7 @@
   watermark (one hour behind the newest bar) passes its end.  State holds
   only open buckets.
 * :func:`latest_price_stream` keeps each symbol's newest close; its state is
-  one row per symbol.
+  one row per symbol, published as changed rows with a full copy now and then.
 
 Both read a folder of Parquet files as they appear and keep their progress
 in a checkpoint, so a restart resumes without emitting anything twice.
@@ -77,35 +77,66 @@ def latest_price_stream(bars: DataFrame) -> DataFrame:
     return best.select("symbol", F.col("b.ts").alias("ts"), F.col("b.close").alias("close"))
 
 
-def _publish(table_dir: str):
+LATEST_SCHEMA = "symbol string, ts timestamp, close double"
+
+
+def _finished(spark: SparkSession, folder: str) -> list[int]:
+    """Numbers of the finished batches in a folder, in order."""
+    return sorted(int(d.removeprefix("batch=")) for d in list_dirs(spark, folder)
+                  if d.startswith("batch=") and path_exists(spark, f"{folder}/{d}/_COMMITTED"))
+
+
+def _write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
+    """Write one batch, again if a crash left a part of it, and mark it finished."""
+    target = f"{folder}/batch={batch_id}"
+    rows.write.mode("overwrite").parquet(target)
+    write_marker(rows.sparkSession, f"{target}/_COMMITTED")
+
+
+def _publish(table_dir: str, compact_every: int):
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = f"{table_dir}/batch={batch_id:09d}"
-        batch.write.mode("overwrite").parquet(target)
-        write_marker(batch.sparkSession, f"{target}/_COMMITTED")
+        spark = batch.sparkSession
+        _write_batch(batch, f"{table_dir}/changes", batch_id)
+        last = max((b for b in _finished(spark, f"{table_dir}/full") if b < batch_id), default=-1)
+        if batch_id - last >= compact_every:
+            _write_batch(read_latest_prices(spark, table_dir, batch_id), f"{table_dir}/full", batch_id)
     return write
 
 
-def read_latest_prices(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The per-symbol state table as last published."""
-    done = [d for d in list_dirs(spark, table_dir)
-            if d.startswith("batch=") and path_exists(spark, f"{table_dir}/{d}/_COMMITTED")]
-    if not done:
+def read_latest_prices(spark: SparkSession, table_dir: str, upto: int | None = None) -> DataFrame:
+    """The latest price per symbol after the newest finished batch, or after batch ``upto``.
+
+    Reads the newest full copy and the changes since; a symbol's later row stands.
+    """
+    found = {kind: [b for b in _finished(spark, f"{table_dir}/{kind}") if upto is None or b <= upto]
+             for kind in ("full", "changes")}
+    full = max(found["full"], default=-1)
+    since = [b for b in found["changes"] if b > full]
+    if full < 0 and not since:
         raise FileNotFoundError(f"no published state under {table_dir}")
-    return spark.read.parquet(f"{table_dir}/{max(done)}")
+    paths = [f"{table_dir}/changes/batch={b}" for b in since]
+    if full >= 0:
+        paths.append(f"{table_dir}/full/batch={full}")
+    number = F.regexp_extract(F.input_file_name(), "/batch=([0-9]+)/[^/]*$", 1).cast("long")
+    rows = spark.read.schema(LATEST_SCHEMA).parquet(*paths).withColumn("batch", number)
+    last = rows.groupBy("symbol").agg(F.max(F.struct("batch", "ts", "close")).alias("b"))
+    return last.select("symbol", "b.ts", "b.close")
 
 
 def run_latest_prices(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                      file_glob: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      file_glob: str | None = None, max_files_per_trigger: int | None = None,
+                      compact_every: int = 20) -> DataFrame:
     """Keep the per-symbol table current over all available files, then stop.
 
-    Each micro-batch publishes the whole state (one row per symbol) as a new
-    committed folder, so readers always see a complete table.
+    Each micro-batch writes only the symbols it has bars of.  Every
+    ``compact_every`` batches the table is written whole once, so readers
+    open one full copy and fewer than that many small ones.  Older copies
+    are left to the table's owner.
     """
     schema = spark.read.option("pathGlobFilter", file_glob or "*").parquet(source_dir).schema
     stream = latest_price_stream(read_stream(spark, source_dir, schema, file_glob,
                                              max_files_per_trigger))
-    q = (stream.writeStream.outputMode("complete").foreachBatch(_publish(table_dir))
+    q = (stream.writeStream.outputMode("update").foreachBatch(_publish(table_dir, compact_every))
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     q.awaitTermination()
     return read_latest_prices(spark, table_dir)

@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from tickerlake.operators.bars import daily_bars, price_panel
+from tickerlake.operators.bars import daily_bars, panel_blocks, panel_dictionary, price_panel
 from tickerlake.plans.sinks import KEEP_SPACES, write_snapshot
 from tickerlake.sources.tables import LISTING_SCHEMA, read_delimited
 
@@ -34,6 +34,42 @@ def test_panel_grouped_by_field(spark, odd):
     assert cols == ["ts"] + [f"{s}_{f}" for s in syms for f in ("open", "close")]
 
 
+def test_panel_blocks_hold_every_price(spark, odd):
+    """Blocks of three symbols, put side by side, against the bars one by one."""
+    days = daily_bars(spark.read.parquet(f"{odd}/bar_feed.parquet"), by_symbol=False)
+    dictionary = panel_dictionary(days, 3)
+    names = {(r.block, r.place): r.symbol for r in dictionary.collect()}
+    assert [names[k] for k in sorted(names)] == sorted(names.values())
+    blocks = panel_blocks(days, dictionary, width=3).collect()
+    assert len({(r.ts, r.block) for r in blocks}) == len(blocks)
+    got = {(names[r.block, k], r.ts): str(p) for r in blocks for k, p in enumerate(r.prices) if p is not None}
+    assert got == {(r.symbol, r.ts): str(r.close) for r in days.collect() if r.close is not None}
+
+
+def test_panel_blocks_name_their_symbols(spark, odd):
+    from tickerlake.plans import jobs
+    rows = jobs.price_panel_blocks(spark, odd, "narrow").collect()
+    wide = {r.ts: r.asDict() for r in jobs.price_panel(spark, odd, "narrow").collect()}
+    assert len(rows) == len(wide) and all(len(r.symbols) == len(r.prices) for r in rows)
+    assert all(str(wide[r.ts][s]) == str(p) for r in rows for s, p in zip(r.symbols, r.prices))
+
+
+def test_realigned_bars_read_the_feed_once(spark, odd):
+    """Every symbol stands at every timestamp of the longest history."""
+    from tickerlake.plans import jobs
+    days = daily_bars(spark.read.parquet(f"{odd}/bar_feed.parquet"))
+    got = jobs.realign_bars(spark, odd)
+    bars = {(r.symbol, r.ts): str(r.close) for r in days.collect()}
+    stamps = {}
+    for symbol, ts in bars:
+        stamps.setdefault(symbol, set()).add(ts)
+    longest = min(stamps, key=lambda s: (-len(stamps[s]), s))
+    assert {(r.symbol, r.ts): str(r.close) for r in got.collect()} == {
+        (s, ts): bars.get((s, ts), "None") for s in stamps for ts in stamps[longest]}
+    final = got._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("ReusedExchange") == 1
+
+
 def test_snapshot_round_trip(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     day = dt.date(2026, 12, 31)

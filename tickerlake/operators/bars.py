@@ -246,33 +246,38 @@ def calendar_bars(daily: DataFrame, zones: DataFrame, unit: str = "1wk") -> Data
                     "volume", "n_days"))
 
 
-def reference_timestamps(daily: DataFrame) -> DataFrame:
-    """One row holding the timestamps of the symbol with the most bars (ties: lowest symbol).
+BAR_VALUES = ("open", "high", "low", "close", "adj_close", "volume")
 
-    The array is one symbol's daily history, so its size is bounded by the
-    number of trading days, not by the number of symbols.
-    """
-    counts = daily.groupBy("symbol").agg(F.count(F.lit(1)).alias("n"))
-    ref = counts.agg(F.min(F.struct((-F.col("n")).alias("neg_n"), "symbol")).alias("r"))
-    ref = ref.select(F.col("r.symbol").alias("ref_symbol"))
-    return (daily.join(ref, daily.symbol == ref.ref_symbol)
-            .agg(F.sort_array(F.collect_list("ts")).alias("ref_ts")))
+
+def packed_series(daily: DataFrame) -> DataFrame:
+    """One row per symbol with all its bars in one array, whose size its trading days bound."""
+    return daily.groupBy("symbol").agg(F.collect_list(F.struct("ts", *BAR_VALUES)).alias("bars"))
+
+
+def reference_timestamps(packed: DataFrame) -> DataFrame:
+    """One row holding the timestamps of the symbol with the most bars (ties: lowest symbol)."""
+    longest = F.min(F.struct((-F.size("bars")).alias("n"), "symbol", F.col("bars.ts").alias("ref_ts")))
+    return packed.agg(longest.alias("r")).select("r.ref_ts")
 
 
 def realign_bars(daily: DataFrame) -> DataFrame:
     """Reindex every symbol onto the reference symbol's timestamps; gaps are NULL.
 
     The output is by definition every symbol times every reference
-    timestamp: the reference timestamps are one scalar subquery (a bounded
-    array), each symbol row explodes it, and bars are attached with an
-    equi-join on (symbol, ts).
+    timestamp.  Each symbol's packed bars and the reference timestamps (one
+    bounded array, found in a subquery) are unpacked together and meet in a
+    grouping on (symbol, ts).  With ``daily`` hashed on symbol, as
+    :func:`daily_bars` gives it, all of this and the subquery share its one
+    shuffle, so the feed is read once.
     """
-    symbols = daily.select("symbol").distinct()
-    ref_ts = reference_timestamps(daily).scalar()
-    grid = symbols.select("symbol", F.explode(ref_ts).alias("ts"))
-    cols = ["open", "high", "low", "close", "adj_close", "volume"]
-    return grid.join(daily.select("symbol", "ts", *cols), ["symbol", "ts"], "left") \
-        .select("symbol", "ts", *cols)
+    packed = packed_series(daily)
+    bar_type = packed.schema["bars"].dataType.elementType.simpleString()
+    slots = reference_timestamps(packed).select(F.transform("ref_ts", lambda ts: F.struct(
+        ts.alias("ts"), F.lit(None).cast(bar_type).alias("bar")))).scalar()
+    bars = F.transform("bars", lambda b: F.struct(b["ts"].alias("ts"), b.alias("bar")))
+    rows = packed.select("symbol", F.explode(F.concat(slots, bars)).alias("x")).groupBy("symbol", "x.ts").agg(
+        F.max(F.col("x.bar").isNull()).alias("wanted"), F.max("x.bar").alias("bar"))
+    return rows.filter("wanted").select("symbol", "ts", *[F.col(f"bar.{c}").alias(c) for c in BAR_VALUES])
 
 
 def latest_price(bars: DataFrame) -> DataFrame:
@@ -362,3 +367,32 @@ def price_panel(daily: DataFrame, symbols: list[str], field: str = "close",
         # Columns grouped by field first: <field>_<symbol>.
         return wide.select("ts", *[F.col(f"`{s}_{f}`").alias(f"{f}_{s}") for f in fields for s in symbols])
     return wide
+
+
+BLOCK_WIDTH = 128
+
+
+def panel_dictionary(symbols: DataFrame, width: int = BLOCK_WIDTH) -> DataFrame:
+    """Each distinct symbol with its block and its place within it, in order of the symbols.
+
+    Numbering them takes one task, which sees one short row per symbol.
+    """
+    n = F.row_number().over(Window.orderBy("symbol")) - 1
+    return symbols.select("symbol").distinct().select(
+        "symbol", F.floor(n / width).cast("int").alias("block"), (n % width).alias("place"))
+
+
+def panel_blocks(daily: DataFrame, dictionary: DataFrame, field: str = "close",
+                 width: int = BLOCK_WIDTH) -> DataFrame:
+    """Symbols side by side on the union of their timestamps, in blocks of ``width`` symbols.
+
+    One row per timestamp and block that has a bar: ``prices`` holds one value
+    per place of the dictionary, NULL where the symbol has no bar.  The plan is
+    as wide as a block however many symbols there are, and a correlation of two
+    symbols reads two blocks.
+    """
+    placed = daily.select("symbol", "ts", field).join(dictionary, "symbol")
+    names = [str(k) for k in range(width)]
+    wide = (placed.groupBy("ts", "block").pivot("place", list(range(width)))
+            .agg(F.first(field, ignorenulls=True)))
+    return wide.select("ts", "block", F.array(*names).alias("prices"))

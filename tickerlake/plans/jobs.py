@@ -147,7 +147,7 @@ def calendar_bars(spark, data_dir, unit="1wk"):
 def realign_bars(spark, data_dir):
     """Every symbol on the timestamps of the symbol with the longest daily history."""
     (bar_feed,) = _tables(spark, data_dir, "bar_feed")
-    return B.realign_bars(B.daily_bars(bar_feed, by_symbol=False).drop("fetched_at", "source"))
+    return B.realign_bars(B.daily_bars(bar_feed))
 
 
 def latest_price(spark, data_dir):
@@ -781,19 +781,36 @@ def stream_latest_price(spark, data_dir):
     return run_latest_prices(spark, f"{data_dir}/bar_feed.parque[t]", f"{run}/table", f"{run}/checkpoint")
 
 
+def _members(listings: DataFrame, universe: str | None) -> DataFrame:
+    chosen = listings.filter(F.col("universe") == universe) if universe else listings
+    return chosen.select(F.upper(F.trim("symbol")).alias("symbol")).distinct()
+
+
 def price_panel(spark, data_dir, universe="narrow", field="close"):
     """Daily closes of one universe's symbols side by side, one column per symbol.
 
-    The universe's symbols are read first (a short list, one row per
-    member) and become the pivot's explicit column list.
+    For universes of up to a few hundred symbols: the list of symbols is read
+    first and becomes the columns.  ``price_panel_blocks`` has no such limit.
     """
     bar_feed, listings = _tables(spark, data_dir, "bar_feed", "listings")
-    members = (listings.filter(F.col("universe") == universe)
-               .select(F.upper(F.trim("symbol")).alias("s")).distinct().orderBy("s"))
-    symbols = [r.s for r in members.collect()]
+    symbols = [r.symbol for r in _members(listings, universe).orderBy("symbol").collect()]
     return B.price_panel(B.daily_bars(bar_feed, by_symbol=False), symbols, field)
 
 
+def price_panel_blocks(spark, data_dir, universe=None, field="close"):
+    """Daily closes of all listed symbols on the union of their timestamps, in blocks of symbols.
+
+    Each row holds the prices of one block at one timestamp beside the
+    block's symbols, in the same order.
+    """
+    bar_feed, listings = _tables(spark, data_dir, "bar_feed", "listings")
+    dictionary = B.panel_dictionary(_members(listings, universe))
+    symbols = dictionary.groupBy("block").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("place", "symbol"))), lambda s: s["symbol"]).alias("symbols"))
+    blocks = B.panel_blocks(B.daily_bars(bar_feed, by_symbol=False), dictionary, field)
+    return blocks.join(symbols, "block").select("ts", "block", "symbols", F.slice("prices", 1, F.size("symbols")).alias("prices"))
+
+
 # ---------------------------------------------------------------- analysis across sources
 
 

@@ -20,10 +20,12 @@ PAGE_AND_CHART_JOBS = ("html_tables_job", "key_stats", "company_ratios", "quote_
 def test_of_two_appends_one_wins(spark):
     log = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     with ThreadPoolExecutor(8) as pool:
-        won = list(pool.map(lambda k: append(spark, log, 0, f"run {k}"), range(8)))
+        won = list(pool.map(lambda k: append(spark, log, {}, f"run {k}"), range(8)))
     assert sum(won) == 1
-    assert entries(spark, log) == [f"run {won.index(True)}"]
-    assert append(spark, log, 1, "next") and entries(spark, log)[1] == "next"
+    first = entries(spark, log)
+    assert first == {1: f"run {won.index(True)}"}
+    assert append(spark, log, first, "next") and not append(spark, log, first, "late")
+    assert entries(spark, log) == first | {2: "next"}
 
 
 @pytest.fixture(scope="module")

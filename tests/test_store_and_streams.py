@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
@@ -228,6 +229,39 @@ def test_snapshot_skips_existing_partitions(spark):
     assert back.count() == 2
 
 
+def test_merges_at_the_same_time_lose_nothing(spark, odd):
+    feed = spark.read.parquet(f"{odd}/bar_feed.parquet")
+    parts = feed.randomSplit([0.3, 0.3, 0.4], seed=3)
+    store, whole = scratch(), scratch()
+    with ThreadPoolExecutor(3) as pool:
+        numbers = list(pool.map(lambda part: merge_feed(spark, store, part), parts))
+    assert len(set(numbers)) == 3
+    merge_feed(spark, whole, feed)
+    assert spark_rows(read_bars(spark, store)) == spark_rows(read_bars(spark, whole))
+
+
+def test_of_two_runs_at_once_one_result_stands(spark):
+    """Each run would write other rows; what is there afterwards comes from one of them."""
+    day = dt.date(2026, 12, 31)
+    schema = "as_of date, universe string, rule string, symbol string"
+    runs = [spark.createDataFrame([(day, u, "cross_above", f"{u}{k}") for u in ("broad", "narrow")], schema)
+            for k in range(4)]
+    with ThreadPoolExecutor(4) as pool:
+        root = scratch()
+        won = list(pool.map(lambda run: write_reports(run, root, day), runs))
+        assert sum(won) == 1
+        back = spark.read.option("sep", "\t").option("header", True).csv(f"{root}/as_of={day}")
+        k = won.index(True)
+        assert sorted(r.symbol for r in back.collect()) == [f"broad{k}", f"narrow{k}"]
+        root = scratch()
+        won = list(pool.map(lambda run: write_snapshot(run, root, day, ("universe",)), runs))
+        assert sorted(sum(won, [])) == ["broad", "narrow"]
+        back = spark.read.option("sep", "\t").option("header", True).csv(f"{root}/as_of={day}")
+        assert sorted(r.symbol for r in back.collect()) == sorted(
+            f"{u}{k}" for k, universes in enumerate(won) for u in universes)
+    assert os.listdir(f"{root}/_attempts") == []
+
+
 def test_merge_writes_one_file_per_bucket(spark, odd):
     feed = spark.read.parquet(f"{odd}/bar_feed.parquet")
     small = scratch()

@@ -4,16 +4,19 @@ Layout under the store folder::
 
     bars/interval=<i>/month=<yyyymm>/c=<n>/part-*.parquet   rows of one partition
     quarantine/c=<n>/part-*.parquet                          bad rows of one merge
-    commits/<n>                                              marker: merge n finished
+    numbers/<n>                                              number n is taken by a merge
+    commits/<k>                                              k-th finished merge: its number
 
 A merge touches only the (interval, month) partitions its batch has rows
 in.  For each, it reads the partition's newest committed copy, combines it
 with the batch, keeps one row per (symbol, interval, ts) and writes a new
-copy under a new commit number ``n``, which counts once ``commits/<n>``
-exists.  Readers take every partition from its newest committed copy, so
+copy under a new number ``n``, which counts once the log of commits names
+it.  Readers take every partition from its newest committed copy, so
 they never see a half-written merge, and a crashed merge is simply redone
 under a new number (numbers are never reused, so its leftovers are never
-mixed in).  The cost of a merge grows with the months it touches, not with
+mixed in).  Merges may run at the same time: one that finds a new commit in
+the log when it wants to add its own starts again from the new state, so no
+merge undoes another.  The cost of a merge grows with the months it touches, not with
 the table.
 
 The row kept per key is the greatest in one fixed order (see
@@ -32,7 +35,8 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.numbers import is_missing
 from tickerlake.operators.bars import BAR_KEY, latest_revision
-from tickerlake.plans.sinks import _fs_path, path_exists, write_marker
+from tickerlake.plans.commit_log import append, entries
+from tickerlake.plans.sinks import _fs_path, create_once, path_exists
 
 BAR_COLUMNS = ("symbol", "interval", "ts", "open", "high", "low", "close", "adj_close", "volume",
                "fetched_at", "source")
@@ -70,29 +74,36 @@ def _glob(spark: SparkSession, pattern: str) -> list[str]:
     return [] if found is None else [s.getPath().toString() for s in found]
 
 
-def _committed(spark: SparkSession, store: str) -> set[int]:
-    return {int(p.rsplit("/", 1)[1]) for p in _glob(spark, f"{store}/commits/*")}
+def _numbers(log: dict[int, str]) -> set[int]:
+    """Numbers of finished merges; an entry without text stands for its own number."""
+    return {int(text or k) for k, text in log.items()}
 
 
-def _all_numbers(spark: SparkSession, store: str) -> set[int]:
-    """Every commit number in use, finished or not."""
-    used = set(_committed(spark, store))
-    for p in _glob(spark, f"{store}/bars/interval=*/month=*/c=*"):
-        used.add(int(p.rsplit("=", 1)[1]))
-    for p in _glob(spark, f"{store}/quarantine/c=*"):
-        used.add(int(p.rsplit("=", 1)[1]))
-    return used
+def _committed(spark: SparkSession, store: str) -> set[int]:
+    return _numbers(entries(spark, f"{store}/commits"))
+
+
+def _new_number(spark: SparkSession, store: str) -> int:
+    """A number above all in use, finished or not, that no other merge can take."""
+    used = _committed(spark, store)
+    for pattern in ("bars/interval=*/month=*/c=*", "quarantine/c=*", "numbers/*"):
+        used |= {int(re.search(r"(\d+)$", p).group(1)) for p in _glob(spark, f"{store}/{pattern}")
+                 if p[-1].isdigit()}
+    n = max(used, default=0) + 1
+    while not create_once(spark, f"{store}/numbers/{n}"):
+        n += 1
+    return n
 
 
-def live_copies(spark: SparkSession, store: str,
-                version: int | None = None) -> dict[tuple[str, int], str]:
+def live_copies(spark: SparkSession, store: str, version: int | None = None,
+                done: set[int] | None = None) -> dict[tuple[str, int], str]:
     """Path of the newest committed copy of each (interval, month) partition.
 
     With ``version``, only merges up to that number count, which gives the
     table as it was after that merge.  One glob over partition folders,
     whose number grows with intervals, months and merges, not with rows.
     """
-    done = _committed(spark, store)
+    done = _committed(spark, store) if done is None else done
     if version is not None:
         done = {n for n in done if n <= version}
     best: dict[tuple[str, int], tuple[int, str]] = {}
@@ -166,7 +177,7 @@ def _partition_rows(spark: SparkSession, store: str, good: DataFrame,
 
 def merge_feed(spark: SparkSession, store: str, feed: DataFrame,
                rows_per_file: int = 2_000_000) -> int:
-    """Merge one batch of the feed into the store; returns the new commit number.
+    """Merge one batch of the feed into the store; returns the number of the merge.
 
     The newest row per key wins by (fetched_at, source, then prices), so a
     stored row is replaced only by a later revision.  The batch's partitions
@@ -177,9 +188,19 @@ def merge_feed(spark: SparkSession, store: str, feed: DataFrame,
     store = store.rstrip("/")
     good, bad = validate_bars(feed)
     good = good.withColumn("month", month_key("ts"))
-    live = live_copies(spark, store)
+    while True:
+        log = entries(spark, f"{store}/commits")
+        n = _new_number(spark, store)
+        _write_merge(spark, store, good, live_copies(spark, store, done=_numbers(log)), n, rows_per_file)
+        bad.distinct().write.parquet(f"{store}/quarantine/c={n:06d}")
+        if append(spark, f"{store}/commits", log, str(n)):
+            return n
+
+
+def _write_merge(spark: SparkSession, store: str, good: DataFrame, live: dict[tuple[str, int], str],
+                 n: int, rows_per_file: int) -> None:
+    """Write merge ``n``: the batch's good rows combined with the stored copies they touch."""
     sizes = _partition_rows(spark, store, good, live)
-    n = max(_all_numbers(spark, store), default=0) + 1
     old = [live[k] for k in sorted(sizes) if k in live]
     rows = good if not old else _read_copies(spark, store, old).unionByName(good)
     # Each partition is cut into buckets of symbols sized to its row count.
@@ -198,11 +219,11 @@ def merge_feed(spark: SparkSession, store: str, feed: DataFrame,
     # bounded by the bar starts in a month.
     merged = latest_revision(rows.repartition("interval", "month", "bucket"),
                              (*BAR_KEY, "month", "bucket"), STORED_ORDER).drop("bucket")
+    # All folders c=<n> are new, so overwriting touches no other.  Unlike appending, it gives
+    # each merge a staging folder of its own.
     (merged.withColumn("c", F.lit(n)).sortWithinPartitions("interval", "month", "symbol", "ts")
-     .write.mode("append").partitionBy("interval", "month", "c").parquet(f"{store}/bars"))
-    bad.distinct().write.mode("overwrite").parquet(f"{store}/quarantine/c={n:06d}")
-    write_marker(spark, f"{store}/commits/{n}")
-    return n
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("interval", "month", "c").parquet(f"{store}/bars"))
 
 
 def bar_history(feed: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """A log of commits that several runs can append to at once.
 
-Entry ``n`` is the file ``<log>/<n>``, counted from 1, which can be created only once.  A run
+Entry ``n`` is the file ``<log>/<n>``, which can be created only once.  A run
 reads the log, writes its data under a name of its own, and then tries to create the next entry
 with that name in it.  If another run was first, nothing was committed: the run looks at what
 is new in the log and decides again.  Readers see only what the log names.
@@ -8,57 +8,26 @@ is new in the log and decides again.  Readers see only what the log names.
 
 from __future__ import annotations
 
-import uuid
-
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-from tickerlake.plans.sinks import _fs_path
-
-
-def create_once(spark: SparkSession, path: str, text: str = "") -> bool:
-    """Create a file with its content in one step; False when it exists already."""
-    jvm = spark._jvm
-    fs, target = _fs_path(spark, path)
-    target = fs.makeQualified(target)
-    draft = jvm.org.apache.hadoop.fs.Path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
-    out = fs.create(draft, False)
-    out.write(bytearray(text.encode()))
-    out.close()
-    try:
-        if target.toUri().getScheme() == "file":
-            # A local rename replaces its target, a link never does.
-            paths = jvm.java.nio.file.Paths
-            jvm.java.nio.file.Files.createLink(paths.get(target.toUri()), paths.get(draft.toUri()))
-        else:
-            options = spark.sparkContext._gateway.new_array(
-                getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
-            jvm.org.apache.hadoop.fs.FileContext.getFileContext(
-                target.toUri(), spark._jsc.hadoopConfiguration()).rename(draft, target, options)
-        return True
-    except Py4JJavaError as error:
-        if "AlreadyExists" in error.java_exception.getClass().getName():
-            return False
-        raise
-    finally:
-        fs.delete(draft, False)
+from tickerlake.plans.sinks import _fs_path, create_once
 
 
-def entries(spark: SparkSession, log: str) -> list[str]:
-    """The texts of all entries in order."""
+def entries(spark: SparkSession, log: str) -> dict[int, str]:
+    """The text of every entry by its number, in order."""
     fs, folder = _fs_path(spark, log)
     if not fs.exists(folder):
-        return []
+        return {}
     numbers = sorted(int(s.getPath().getName()) for s in fs.listStatus(folder)
                      if s.getPath().getName().isdigit())
-    texts = []
+    texts = {}
     for n in numbers:
         stream = fs.open(spark._jvm.org.apache.hadoop.fs.Path(folder, str(n)))
-        texts.append(bytes(stream.readAllBytes()).decode())
+        texts[n] = bytes(stream.readAllBytes()).decode()
         stream.close()
     return texts
 
 
-def append(spark: SparkSession, log: str, after: int, text: str) -> bool:
-    """Add an entry behind the first ``after`` ones; False when there is one already."""
-    return create_once(spark, f"{log}/{after + 1}", text)
+def append(spark: SparkSession, log: str, known: dict[int, str], text: str) -> bool:
+    """Add an entry behind the ``known`` ones; False when another run has added one since."""
+    return create_once(spark, f"{log}/{max(known, default=0) + 1}", text)

@@ -55,7 +55,7 @@ def prepare(spark: SparkSession, payloads: DataFrame, store: str) -> int:
     store = store.rstrip("/")
     while True:
         done = entries(spark, f"{store}/commits")
-        known = _read(spark, store, done).select("payload_id")
+        known = _read(spark, store, list(done.values())).select("payload_id")
         new = payloads.select("payload_id").join(known, "payload_id", "left_anti").distinct().checkpoint()
         n = new.count()
         if not n:
@@ -63,7 +63,7 @@ def prepare(spark: SparkSession, payloads: DataFrame, store: str) -> int:
         batch = f"{store}/rows/batch={uuid.uuid4().hex}"
         fresh = payloads.join(_small_or_plain(new), "payload_id", "left_semi").dropDuplicates(["payload_id"])
         _prepared(fresh).write.partitionBy("kind").parquet(batch)
-        if append(spark, f"{store}/commits", len(done), batch.rsplit("=", 1)[1]):
+        if append(spark, f"{store}/commits", done, batch.rsplit("=", 1)[1]):
             return n
         fs, path = _fs_path(spark, batch)
         fs.delete(path, True)
@@ -80,4 +80,5 @@ def _read(spark: SparkSession, store: str, batches: list[str]) -> DataFrame:
 
 def read_prepared(spark: SparkSession, store: str) -> DataFrame:
     """All prepared responses."""
-    return _read(spark, store.rstrip("/"), entries(spark, f"{store.rstrip('/')}/commits"))
+    store = store.rstrip("/")
+    return _read(spark, store, list(entries(spark, f"{store}/commits").values()))

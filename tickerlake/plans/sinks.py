@@ -1,15 +1,21 @@
 """Writing reports and snapshots, and checking what a previous run finished.
 
-A directory counts as done only when Spark's ``_SUCCESS`` marker is in it,
-so a run that crashed mid-write is redone (its partial output is
-overwritten) and a finished day is skipped.
+Every run writes into a folder of its own under ``_attempts`` and then moves
+the finished result to its place, which succeeds only once.  So readers never
+see a part of a result, a crashed run is simply redone, and of two runs at the
+same time one result stands.  A directory counts as done only when Spark's
+``_SUCCESS`` marker is in it.  Moving a folder takes one step on HDFS and local
+disks; object stores copy it file by file.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from contextlib import contextmanager
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -44,6 +50,68 @@ def write_marker(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def create_once(spark: SparkSession, path: str, text: str = "") -> bool:
+    """Create a file with its content in one step; False when it exists already."""
+    jvm = spark._jvm
+    fs, target = _fs_path(spark, path)
+    target = fs.makeQualified(target)
+    draft = jvm.org.apache.hadoop.fs.Path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    try:
+        if target.toUri().getScheme() == "file":
+            # A local rename replaces its target, a link never does.
+            paths = jvm.java.nio.file.Paths
+            jvm.java.nio.file.Files.createLink(paths.get(target.toUri()), paths.get(draft.toUri()))
+            return True
+        return _rename_once(spark, draft, target)
+    except Py4JJavaError as error:
+        if "AlreadyExists" in error.java_exception.getClass().getName():
+            return False
+        raise
+    finally:
+        fs.delete(draft, False)
+
+
+def _rename_once(spark: SparkSession, source, target) -> bool:
+    """Rename a file or folder in one step; False when the target exists."""
+    jvm = spark._jvm
+    try:
+        if target.toUri().getScheme() == "file":
+            paths = jvm.java.nio.file.Paths
+            jvm.java.nio.file.Files.move(paths.get(source.toUri()), paths.get(target.toUri()),
+                                         spark.sparkContext._gateway.new_array(jvm.java.nio.file.CopyOption, 0))
+        else:
+            options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+            jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+                target.toUri(), spark._jsc.hadoopConfiguration()).rename(source, target, options)
+        return True
+    except Py4JJavaError as error:
+        name = error.java_exception.getClass().getName()
+        if "AlreadyExists" in name or "NotEmpty" in name:
+            return False
+        raise
+
+
+def publish(spark: SparkSession, source: str, target: str, complete) -> bool:
+    """Move a finished folder to its place unless another run was first.
+
+    ``complete(target)`` tells a finished folder from what a crashed run left,
+    which is moved aside into the folder of attempts.
+    """
+    fs, done = _fs_path(spark, source)
+    _, place = _fs_path(spark, target)
+    done, place = fs.makeQualified(done), fs.makeQualified(place)
+    fs.mkdirs(place.getParent())
+    while not _rename_once(spark, done, place):
+        if complete(target):
+            return False
+        aside = spark._jvm.org.apache.hadoop.fs.Path(done.getParent(), f"left-{uuid.uuid4().hex}")
+        _rename_once(spark, place, aside)
+    return True
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
 
@@ -51,19 +119,32 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 def write_reports(report: DataFrame, root: str, as_of: dt.date, sep: str = "\t") -> bool:
     """Write one delimited file with header per (universe, rule) under ``root/as_of=<day>``.
 
-    A rule without hits gets no file.  Returns False (and writes nothing)
-    when that day's report is already complete; a crashed earlier attempt
-    is overwritten.
+    A rule without hits gets no file, and one with very many gets several.
+    Returns False when that day's report is already complete, or another run
+    completes it first.
     """
     spark = report.sparkSession
-    target = f"{root.rstrip('/')}/as_of={as_of.isoformat()}"
+    root = root.rstrip("/")
+    target = f"{root}/as_of={as_of.isoformat()}"
     if is_complete(spark, target):
         return False
-    (report.drop("as_of").repartition("universe", "rule")
-     .sortWithinPartitions("universe", "rule", "symbol")
-     .write.mode("overwrite").partitionBy("universe", "rule").options(**KEEP_SPACES)
-     .option("header", True).option("sep", sep).csv(target))
-    return True
+    with _attempt(spark, root) as attempt:
+        (report.drop("as_of").hint("rebalance", "universe", "rule")
+         .sortWithinPartitions("universe", "rule", "symbol")
+         .write.partitionBy("universe", "rule").options(**KEEP_SPACES)
+         .option("header", True).option("sep", sep).csv(f"{attempt}/report"))
+        return publish(spark, f"{attempt}/report", target, lambda path: is_complete(spark, path))
+
+
+@contextmanager
+def _attempt(spark: SparkSession, root: str):
+    """A new folder for one run's unfinished results; what is left in it goes at the end."""
+    folder = f"{root}/_attempts/{uuid.uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        fs, path = _fs_path(spark, folder)
+        fs.delete(path, True)
 
 
 def write_snapshot(snapshot: DataFrame, root: str, as_of: dt.date,
@@ -72,31 +153,34 @@ def write_snapshot(snapshot: DataFrame, root: str, as_of: dt.date,
 
     With ``partition_by`` (for example ``universe``) each partition is a
     snapshot of its own: existing ones are left alone and only new ones are
-    written, each appearing only when its write commits.  Returns the
-    partition values written (``["*"]`` for an unpartitioned snapshot).
+    written, by as many tasks as their size needs, each appearing as a whole.
+    Returns the partition values written (``["*"]`` for an unpartitioned
+    snapshot), without those that another run completed first.
     """
     spark = snapshot.sparkSession
-    target = f"{root.rstrip('/')}/as_of={as_of.isoformat()}"
+    root = root.rstrip("/")
+    target = f"{root}/as_of={as_of.isoformat()}"
     data = snapshot.drop("as_of") if "as_of" in snapshot.columns else snapshot
+    if len(partition_by) > 1:
+        raise ValueError("partition by one column")
     if not partition_by:
         if is_complete(spark, target):
             return []
-        writer = data.write.mode("overwrite")
-        _save(writer, target, fmt)
-        return ["*"]
-    if len(partition_by) != 1:
-        raise ValueError("partition by one column")
+        with _attempt(spark, root) as attempt:
+            _save(data.write, f"{attempt}/snapshot", fmt)
+            won = publish(spark, f"{attempt}/snapshot", target, lambda path: is_complete(spark, path))
+        return ["*"] if won else []
     col = partition_by[0]
     done = {unquote(d.split("=", 1)[1]) for d in list_dirs(spark, target) if d.startswith(f"{col}=")}
     todo = data.filter(~data[col].isin(*done)) if done else data
-    new = sorted(r[0] for r in todo.select(col).distinct().collect())
-    if not new:
-        return []
-    # Dynamic overwrite for this write only: existing partitions are left alone.
-    writer = (todo.repartition(col).write.mode("overwrite")
-              .option("partitionOverwriteMode", "dynamic").partitionBy(col))
-    _save(writer, target, fmt)
-    return new
+    with _attempt(spark, root) as attempt:
+        _save(todo.hint("rebalance", col).write.partitionBy(col), f"{attempt}/snapshot", fmt)
+        # A partition's folder only ever appears whole, so one that exists is complete.
+        new = [d for d in list_dirs(spark, f"{attempt}/snapshot")
+               if publish(spark, f"{attempt}/snapshot/{d}", f"{target}/{d}", lambda path: True)]
+    if new:
+        write_marker(spark, f"{target}/{SUCCESS_MARKER}")
+    return sorted(unquote(d.split("=", 1)[1]) for d in new)
 
 
 def read_written(spark: SparkSession, path: str, schema: StructType,

@@ -1,13 +1,16 @@
 """Sector ranks, return medians and the history of stored bars against plain recomputations."""
 
+import datetime as dt
+import json
 from statistics import median
 
+import pytest
 from pyspark.sql import functions as F
 
 from tickerlake.operators.returns import grouped_median
 from tickerlake.plans import jobs
 from tickerlake.plans.bar_store import bar_history, bars_as_of, merge_feed, read_bars
-from tickerlake.plans.company import sector_ranking
+from tickerlake.plans.company import company_metrics, sector_ranking
 
 from .compare import spark_rows
 
@@ -49,3 +52,42 @@ def test_sector_ranking_covers_every_metric_with_a_value(spark, odd):
     numbers = [f.name for f in metrics.schema if f.dataType.typeName() == "double"]
     values = sum(r[c] is not None for r in metrics.collect() for c in numbers)
     assert jobs.sector_ranking(spark, odd).count() == values
+
+
+def test_company_metrics_by_value(spark):
+    """Every column of a symbol with pages, and a row of NULLs for one without."""
+    wrap = lambda x: {"raw": x, "fmt": "?"}
+    # Made-up pages: a valuation table with an older column, then two-column statistics.
+    row = lambda *cells: "<tr>" + "".join(f"<td>{c}</td>" for c in cells) + "</tr>"
+    stats = ("<table><tr><th></th><th>Current</th><th>Before</th></tr>"
+             + row("Market Cap (intraday)", "1.5B", "9T") + row("Enterprise Value 3", "2,500M", "1")
+             + row("PEG Ratio", "1.25", "1") + row("Price/Book (mrq)", "N/A", "1") + row("Price/Sales", "3.5", "1")
+             + row("Forward P/E", "12", "1") + row("Trailing P/E", "14.5", "1") + "</table><table>"
+             + row("Shares Outstanding", "7k") + row("Quarterly Revenue Growth", "5%")
+             + row("Average Dividend Yield", "2.5%") + row("% Held by Insiders", "10%")
+             + row("% Held by Institutions", "60%") + row("Gross Profit (ttm)", "4M") + "</table><table>"
+             + row("Quarterly Earnings Growth", "-8%") + row("EBITDA", "-3M") + row("Total Cash (mrq)", "6M")
+             + row("Total Cash Per Share", "1") + row("Diluted EPS", "0.75") + "</table>")
+    record = lambda end, **items: {"endDate": wrap(end), **{k: wrap(v) for k, v in items.items()}}
+    store = {
+        "balanceSheetHistoryQuarterly": {"balanceSheetStatements": [record(1790726400, cash=80.0), record(1798675200, cash=100.0)]},
+        "incomeStatementHistory": {"incomeStatementHistory": [record(1798675200, ebit=5.0, netIncome=4.0)]},
+        "incomeStatementHistoryQuarterly": {"incomeStatementHistory": [
+            record(1798675200, ebit=2.0, netIncome=-1.0), record(1790726400, ebit=9.0, netIncome=9.0)]}}
+    quote = "root.App.main = " + json.dumps({"context": {"dispatcher": {"stores": {"QuoteSummaryStore": store}}}}) + ";"
+    day = dt.datetime(2026, 1, 1)
+    payloads = spark.createDataFrame(
+        [(1, "AAA", "stats_page", day, stats), (2, "AAA", "stats_page", day - dt.timedelta(1), "<p>older</p>"),
+         (3, "AAA", "quote_page", day, quote), (4, "AAA", "quote_page", day + dt.timedelta(1), "<p>no state</p>")],
+        "payload_id long, symbol string, kind string, fetched_at timestamp, body string")
+    listings = spark.createDataFrame([(" AAA", "Tech", "Chips"), ("BBB", None, None)],
+                                     "symbol string, sector string, industry string")
+    got = {r.symbol: r.asDict() for r in company_metrics(listings, payloads).collect()}
+    assert got["AAA"] == pytest.approx({
+        "symbol": "AAA", "sector": "Tech", "industry": "Chips", "market_cap": 1.5e9, "enterprise_value": 2.5e9,
+        "peg_ratio": 1.25, "price_book": None, "price_sales": 3.5, "forward_pe": 12.0, "trailing_pe": 14.5,
+        "shares_outstanding": 7e3, "quarterly_revenue_growth": 0.05, "avg_dividend_yield": 0.025,
+        "held_by_insiders": 0.1, "held_by_institutions": 0.6, "gross_profit": 4e6, "ebitda": -3e6,
+        "quarterly_earnings_growth": -0.08, "total_cash": 6e6, "diluted_eps": 0.75, "cash": 100.0,
+        "cash_growth": 0.25, "ebit_q": 2.0, "ebit_y": 5.0, "net_income_q": -1.0, "net_income_y": 4.0})
+    assert {k for k, v in got["BBB"].items() if v is not None} == {"symbol"}

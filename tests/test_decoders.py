@@ -176,7 +176,7 @@ def test_store_modules_unwrap_by_structure(spark):
     entries = {(r.module, r.key): r.value_json for r in store_entries(p).collect()}
     assert entries[("summaryDetail", "gone")] == "null"
     leaves = {r.path: (r.value_text, r.value_num) for r in store_leaves(p).collect()}
-    assert leaves["summaryDetail.open"] == ("1.50", 1.5)
+    assert leaves["summaryDetail.open"] == ("1.5", 1.5)
     assert leaves["summaryDetail.gone"] == (None, None)
     assert leaves["earnings.financialsChart.yearly.0.revenue"] == ("10", 10.0)
     assert leaves["earnings.financialsChart.yearly.0.date"] == ("2025", 2025.0)

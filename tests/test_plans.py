@@ -12,9 +12,7 @@ from tickerlake.plans import jobs
 PARSED = {"html_tables_job", "company_ratios", "key_stats", "valuation_measures", "holder_tables",
           "analyst_estimates", "market_tables", "top_market_cap", "index_members", "quote_table",
           "parse_magnitudes", "parse_percents", "metric_lookup", "sector_median", "daily_screen",
-          "embedded_store", "financial_statements", "earnings_history", "esg_scores",
-          "earnings_calendar", "recommendations", "company_info", "latest_statement_items",
-          "period_growth", "title_labels", "unwrap_values", "website_domains", "option_tables",
+          "embedded_store", "company_info", "unwrap_values", "website_domains", "option_tables",
           "fundamentals_snapshot", "company_metrics"}
 BATCH_JOBS = ["dedupe_bars", "clean_bars", "auto_adjust", "back_adjust", "history_range",
               "regular_session", "resample_bars", "calendar_bars", "realign_bars", "latest_price",
@@ -23,7 +21,9 @@ BATCH_JOBS = ["dedupe_bars", "clean_bars", "auto_adjust", "back_adjust", "histor
               "merge_listings", "universe_difference", "exchange_symbols", "normalize_symbols",
               "scan_payloads", "chart_bars", "chart_errors", "price_history", "bars_with_actions",
               "option_chain", "option_expirations", "quote_history", "offset_bars",
-              "symbol_directory", "isin_lookup", "top_movers"] + sorted(PARSED - {"company_metrics"})
+              "symbol_directory", "isin_lookup", "top_movers", "financial_statements", "earnings_history",
+              "esg_scores", "earnings_calendar", "recommendations", "latest_statement_items",
+              "period_growth", "title_labels"] + sorted(PARSED)
 
 
 def plan_text(df) -> str:
@@ -39,7 +39,7 @@ def test_plan_shape(spark, sf001, name):
     physical = text.split("== Physical Plan ==", 1)[1]
     assert "BatchEvalPython" not in physical and "ArrowEvalPython" not in physical
     if name not in PARSED:
-        assert "MapInPandas" not in physical
+        assert "MapInPandas" not in physical and "MapInArrow" not in physical
     for spec in re.findall(r"Window \[.*?\], \[(.*?)\], \[", physical):
         assert spec.strip(), f"{name}: window without a partition key"
 

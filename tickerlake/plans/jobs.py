@@ -246,17 +246,23 @@ def screen_backtest(spark, data_dir):
     return S.backtest_counts(S.screen_features(B.screen_bars(bar_feed)))
 
 
-def _ratio_columns(payloads: DataFrame) -> DataFrame:
+def _ratio_columns(payloads: DataFrame, symbols: DataFrame | None = None) -> DataFrame:
     """Company ratios of each symbol's newest ratios page, one row per symbol and label."""
-    return P.company_ratios(html_rows(newest_payloads(payloads, "ratios_page")))
+    return P.company_ratios(html_rows(newest_payloads(payloads, "ratios_page", symbols=symbols)))
 
 
 def daily_screen(spark, data_dir, as_of=None):
-    """The daily report: latest-bar screen hits with listing names and fundamentals."""
+    """The daily report: latest-bar screen hits with listing names and fundamentals.
+
+    The hits are found first, so that only their symbols' ratio pages are parsed.
+    """
     bar_feed, listings, payloads = _tables(spark, data_dir, "bar_feed", "listings", "payloads")
     as_of = _resolve_as_of(bar_feed, as_of)
-    hits = S.latest_hits(S.latest_features(B.screen_bars(bar_feed, as_of)))
-    ratios = _ratio_columns(payloads).groupBy("symbol").agg(
+    hits = S.latest_hits(S.latest_features(B.screen_bars(bar_feed, as_of))).select(
+        "symbol", "rule", "ts", "adj_close", "ma", "volume")
+    if spark.sparkContext.getCheckpointDir():
+        hits = hits.checkpoint()
+    ratios = _ratio_columns(payloads, hits).groupBy("symbol").agg(
         F.max(F.when(F.col("attribute") == "P/E Ratio", F.col("value_num"))).alias("pe_ratio"),
         F.max(F.when(F.col("attribute") == "ROCE (%)", F.col("value_num"))).alias("roce"))
     out = (hits.join(U.universe_members(listings), "symbol")
@@ -465,18 +471,30 @@ def price_history(spark, data_dir, auto_adjust=True, actions=True, back_adjust=F
     return _in_range(spark, data_dir, out, period, start, end, as_of)
 
 
+def _requested_charts(spark, data_dir) -> tuple[DataFrame, DataFrame]:
+    """Responses for the symbols on any watch list, under the symbol as requested, and those symbols."""
+    watchlists, payloads = _tables(spark, data_dir, "watchlists", "payloads")
+    requested = U.requested_symbols(watchlists)
+    return payloads.withColumn("symbol", F.upper(F.trim("symbol"))).join(requested, "symbol", "left_semi"), requested
+
+
+def bulk_download_failures(spark, data_dir, interval="1d"):
+    """Symbols on a watch list for which ``bulk_download`` has no bars, each with the reason."""
+    from tickerlake.sources import chart as C
+    charts, requested = _requested_charts(spark, data_dir)
+    return C.request_failures(C.decode_chart(charts), requested, interval)
+
+
 def bulk_download(spark, data_dir, interval="1d", period="max", start=None, end=None, as_of=None,
                   auto_adjust=False, back_adjust=False, rounding=False, actions=False):
     """Price history of every symbol on a watch list, raw unless adjustments are asked for.
 
     Symbols without a chart response of the wanted interval give no rows;
-    ``price_history_failures`` tells why responses failed.
+    ``bulk_download_failures`` lists them.
     """
     from tickerlake.operators.history import price_history as _history
     from tickerlake.sources.chart import newest_decodable_charts
-    watchlists, payloads = _tables(spark, data_dir, "watchlists", "payloads")
-    charts = payloads.withColumn("symbol", F.upper(F.trim("symbol"))).join(
-        U.requested_symbols(watchlists), "symbol", "left_semi")
+    charts, _ = _requested_charts(spark, data_dir)
     out = _history(newest_decodable_charts(charts, interval), auto_adjust, actions, back_adjust,
                    rounding)
     out = _in_range(spark, data_dir, out, period, start, end, as_of)

@@ -35,15 +35,18 @@ ENTRIES_SCHEMA = ("payload_id long, symbol string, module string, pos int, key s
 LEAVES_SCHEMA = "payload_id long, symbol string, path string, value_text string, value_num double"
 
 
-def load_store(body: str | None):
-    """The QuoteSummaryStore object of one page, or None when absent or unreadable."""
+def load_store(body: str | None, **numbers):
+    """The QuoteSummaryStore object of one page, or None when absent or unreadable.
+
+    ``numbers`` holds the JSON decoder's own settings for numbers.
+    """
     if not body:
         return None
     i = body.find(STORE_MARKER)
     if i < 0:
         return None
     try:
-        doc, _ = json.JSONDecoder().raw_decode(body, i + len(STORE_MARKER))
+        doc, _ = json.JSONDecoder(**numbers).raw_decode(body, i + len(STORE_MARKER))
     except ValueError:
         return None
     for key in STORE_PATH:
@@ -70,21 +73,29 @@ def compact(value) -> str:
     return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
 
 
+class _Written(float):
+    """A JSON number that keeps its text."""
+
+    def __new__(cls, text):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
+
+
+def _leaf(value):
+    """(text, number) of a scalar: text as it is written in the document."""
+    if isinstance(value, _Written):
+        return value.text, float(value)
+    if value is None or isinstance(value, str):
+        return value, None
+    return compact(value), None
+
+
 def _leaves(value, path):
     """(path, value_text, value_num) for each scalar, wrapped value or ``{}`` below ``path``."""
     if isinstance(value, dict):
         if "raw" in value:
-            raw = value["raw"]
-            fmt = value.get("fmt")
-            num = float(raw) if isinstance(raw, (int, float)) and not isinstance(raw, bool) \
-                else None
-            if isinstance(fmt, str):
-                text = fmt
-            elif raw is None:
-                text = None
-            else:
-                text = raw if isinstance(raw, str) else compact(raw)
-            yield path, text, num
+            yield path, *_leaf(value["raw"])
         elif not value:
             yield path, None, None
         else:
@@ -94,20 +105,15 @@ def _leaves(value, path):
         for i, v in enumerate(value):
             yield from _leaves(v, f"{path}.{i}" if path else str(i))
     else:
-        num = float(value) if isinstance(value, (int, float)) and not isinstance(value, bool) \
-            else None
-        if value is None or isinstance(value, str):
-            text = value
-        else:
-            text = compact(value)
-        yield path, text, num
+        yield path, *_leaf(value)
 
 
 def _explode_store(batches, level: str):
+    numbers = {"parse_float": _Written, "parse_int": _Written} if level == "leaves" else {}
     for pdf in batches:
         rows = []
         for pid, symbol, body in zip(pdf["payload_id"], pdf["symbol"], pdf["body"]):
-            store = load_store(body)
+            store = load_store(body, **numbers)
             if store is None:
                 continue
             if level == "leaves":

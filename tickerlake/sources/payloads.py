@@ -55,10 +55,17 @@ def _small_or_plain(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
 
 
-def newest_payloads(payloads: DataFrame, kind: str, where: Column | None = None) -> DataFrame:
-    """Per symbol the newest payload of ``kind`` (optionally among those matching ``where``)."""
+def newest_payloads(payloads: DataFrame, kind: str, where: Column | None = None,
+                    symbols: DataFrame | None = None) -> DataFrame:
+    """Per symbol the newest payload of ``kind``, optionally among those matching ``where``.
+
+    With ``symbols`` (a table with that column) only theirs are read.
+    """
     p = of_kind(payloads, kind)
-    ids = newest_ids(p, ("symbol",), where).select("payload_id")
+    ids = newest_ids(p, ("symbol",), where)
+    if symbols is not None:
+        ids = ids.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
+    ids = ids.select("payload_id")
     return p.join(_small_or_plain(ids), "payload_id", "left_semi")
 
 

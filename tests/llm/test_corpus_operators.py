@@ -1,10 +1,12 @@
 """The corpus operators against brute force, reference encoders and held-out rows."""
 
 import hashlib
+import itertools
 import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -50,6 +52,17 @@ def test_texts_without_letters_have_no_language(spark):
     assert not any(got[k][1] for k in (1, 2, 3))
 
 
+def test_languages_do_not_depend_on_neighbouring_texts(spark, sf001):
+    """Very short texts and a long one, in other orders and partitions."""
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang", "text")
+    model = language_id.train(docs)
+    cut = docs.selectExpr("doc_id", "substring(text, 1, 1 + doc_id % 12) as text").unionByName(
+        docs.where("doc_id < 5").selectExpr("-1 - doc_id as doc_id", "repeat(text, 90) as text"))
+    want = sorted(map(tuple, language_id.identify(cut, model).drop("text").collect()))
+    for other in (cut.orderBy("text").coalesce(1), cut.repartition(40, "text")):
+        assert sorted(map(tuple, language_id.identify(other, model).drop("text").collect())) == want
+
+
 def test_exact_groups_keep_the_largest_id(spark):
     got = {r.doc_id: (r.keep_id, r.group_size, r.kept)
            for r in exact_dedup.duplicate_groups(documents(spark, ["Ab", "aB", "É", "é", None, ""])).collect()}
@@ -109,6 +122,38 @@ def test_near_duplicates_match_brute_force(spark, sf001):
     assert all(sets[a] & sets[b] for a, b in classes.items())
 
 
+def test_components_of_chains_stars_and_pairs(spark):
+    """A long chain in order, one in random order, a star, and links of a node to itself."""
+    chain, mixed = list(range(100, 400)), random.Random(2).sample(range(1000, 1300), 300)
+    links = [*zip(chain, chain[1:]), *zip(mixed, mixed[1:]), *((k, 7) for k in range(20, 60)), (5, 5), (7, 20)]
+    got = {r.a: r.label for r in near_dedup.connected(spark.createDataFrame(links, "a long, b long")).collect()}
+    want = {**dict.fromkeys(chain, 100), **dict.fromkeys(mixed, 1000), **dict.fromkeys([7, *range(20, 60)], 7), 5: 5}
+    assert got == want
+
+
+def test_near_duplicates_reach_their_recall_at_the_threshold(spark, sf001):
+    """All pairs that share a shingle of fewer than 200 texts, compared by the operator's own weights."""
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    frequencies = near_dedup.document_frequencies(docs)
+    rows = sorted((r.doc_id, r.text) for r in docs.select("doc_id", "text").collect())
+    grams, weights, bounds = near_dedup.weigh(pa.array([t for _, t in rows], pa.string()), frequencies)
+    sets = [dict(zip(grams[a:b].tolist(), weights[a:b].tolist())) for a, b in zip(bounds, bounds[1:])]
+    holders = {}
+    for k, held in enumerate(sets):
+        for gram in held:
+            holders.setdefault(gram, []).append(k)
+    pairs = {pair for held in holders.values() if len(held) < 200 for pair in itertools.combinations(held, 2)}
+
+    def similarity(a, b):
+        shared = sum(min(w, b[g]) for g, w in a.items() if g in b)
+        return shared / (sum(a.values()) + sum(b.values()) - shared)
+
+    alike = [(rows[a][0], rows[b][0]) for a, b in pairs if similarity(sets[a], sets[b]) >= 0.8]
+    classes = {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(docs).collect()}
+    found = sum(classes[a] == classes[b] for a, b in alike)
+    assert len(alike) > 50 and found >= 0.98 * len(alike)
+
+
 def test_near_duplicates_in_a_band_of_one_template(spark):
     rng = random.Random(5)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(8))

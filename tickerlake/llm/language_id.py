@@ -24,6 +24,7 @@ GRAMS = (3, 4)
 BUCKETS = 1 << 15
 UNKNOWN = "und"
 _GAP = 32
+LONG_TEXT = 1 << 16  # bytes from which on a text's buckets are counted instead of looked up one by one
 
 # Letters keep their byte, everything else in ASCII becomes a gap.
 _LETTERS = np.full(256, _GAP, dtype=np.uint8)
@@ -42,8 +43,10 @@ class LanguageModel:
 
 
 def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Letters of all texts with gaps, and offsets by text."""
-    raw, offsets = joined_bytes(texts)
+    """Letters of all texts, each between gaps, and offsets by text."""
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    gap = pa.scalar("\n", pa.large_string())
+    raw, offsets = joined_bytes(pc.binary_join_element_wise(gap, texts, pa.scalar("", pa.large_string())))
     return _LETTERS[raw].astype(np.uint32), offsets
 
 
@@ -52,27 +55,39 @@ def _has_letters(texts: pa.Array) -> np.ndarray:
     return pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
 
 
-def _buckets(letters: np.ndarray, size: int) -> np.ndarray:
-    """The bucket of the n-gram starting at each letter; those over the end count as gaps."""
-    value = np.full(len(letters), size, dtype=np.uint32)
-    for k in range(size):
-        part = letters[k:] if k else letters
+def _hash(value: np.ndarray, size: int, letters: list[np.ndarray]) -> np.ndarray:
+    for part in letters:
         value[:len(part)] = value[:len(part)] * np.uint32(0x01000193) ^ part
     value *= np.uint32(0x9E3779B1)
     return value >> np.uint32(32 - (BUCKETS.bit_length() - 1))
 
 
+def _buckets(letters: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
+    """The bucket of the n-gram starting at each letter; beyond the end of its text are gaps."""
+    buckets = _hash(np.full(len(letters), size, np.uint32), size, [letters[k:] for k in range(size)])
+    # The last letters of a text are hashed again, without the text that follows it.
+    for back in range(1, size):
+        last = offsets[1:] - back
+        last = last[last >= offsets[:-1]]
+        rest = [letters[last + k] if k < back else np.full(len(last), _GAP, np.uint32) for k in range(size)]
+        buckets[last] = _hash(np.full(len(last), size, np.uint32), size, rest)
+    return buckets
+
+
 def _averages(texts: pa.Array, embeddings: np.ndarray) -> np.ndarray:
-    """Average embedding of each text."""
+    """Average embedding of each text, which depends on that text alone."""
     letters, offsets = _grams(texts)
+    sizes = np.diff(offsets)
+    long = sizes > LONG_TEXT
     total = np.zeros((len(texts), embeddings.shape[1]), np.float64)
     for size in GRAMS:
-        buckets = _buckets(letters, size)
-        if len(texts) == 1:  # a long text: count its buckets instead of copying embeddings
-            total += np.bincount(buckets, minlength=BUCKETS) @ embeddings
-        else:
-            total += np.add.reduceat(embeddings[buckets], offsets[:-1])
-    return total / (len(GRAMS) * np.diff(offsets))[:, None]
+        buckets = _buckets(letters, offsets, size)
+        for k in np.flatnonzero(long):
+            total[k] += np.bincount(buckets[offsets[k]:offsets[k + 1]], minlength=BUCKETS) @ embeddings
+        if not long.all():
+            short = buckets[np.repeat(~long, sizes)] if long.any() else buckets
+            total[~long] += np.add.reduceat(embeddings[short], np.cumsum(sizes[~long]) - sizes[~long])
+    return total / (len(GRAMS) * sizes)[:, None]
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -86,8 +101,8 @@ def _sparse_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         rows = {"key": [], "label": [], "buckets": [], "shares": []}
         taught = chunk.filter(pa.array(_has_letters(chunk["text"])))
         for key, label, text in zip(taught["key"], taught["label"], taught["text"]):
-            letters, _ = _grams(pa.array([text.as_py()], pa.string()))
-            found = np.concatenate([_buckets(letters, size) for size in GRAMS])
+            letters, offsets = _grams(pa.array([text.as_py()], pa.string()))
+            found = np.concatenate([_buckets(letters, offsets, size) for size in GRAMS])
             buckets, times = np.unique(found, return_counts=True)
             rows["key"].append(key.as_py())
             rows["label"].append(label.as_py())
@@ -179,7 +194,8 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
             average, letters = _averages(chunk["text"], table), _has_letters(chunk["text"])
             chances = _softmax((average @ model.weights + model.bias) / model.temperature)
             best = chances.argmax(axis=1)
-            score = np.where(letters, chances[np.arange(len(best)), best], 0.0)
+            # Rounded, as a matrix product's last bits depend on how many rows it has.
+            score = np.where(letters, chances[np.arange(len(best)), best], 0.0).round(6)
             names = [model.labels[k] if known else UNKNOWN for k, known in zip(best, letters)]
             yield pa.RecordBatch.from_arrays(
                 [*chunk.columns, pa.array(names, pa.string()), pa.array(score),

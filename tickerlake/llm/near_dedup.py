@@ -161,23 +161,28 @@ def rarest(texts: pa.Array, frequencies: Frequencies, similarity: float) -> dict
 def connected(links: DataFrame) -> DataFrame:
     """The smallest node of each node's connected component, for links (a, b).
 
-    Labels start as the nodes themselves, and each step takes the smallest among neighbours.
-    Labels only fall, so an unchanged sum means that all have settled.
+    In every round each node joins its neighbour that comes first in a random order, and links
+    within what has joined disappear.  A fixed share of the nodes goes each time, so a chain of
+    links needs a number of rounds that grows with the logarithm of its length, and later rounds
+    are small.
     """
     links = links.select("a", "b")
-    both = saved(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-                 .unionByName(links.select("a", F.col("a").alias("b")))
-                 .unionByName(links.select(F.col("b").alias("a"), "b")).distinct())
-    labels = both.groupBy("a").agg(F.min("b").alias("label"))
-    before = None
-    while True:
-        labels = saved(labels)
-        total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
-        if total == before:
-            return labels
-        before = total
-        labels = (both.join(labels.withColumnRenamed("a", "b"), "b").groupBy("a")
-                  .agg(F.min("label").alias("label")))
+    members = saved(links.select(F.explode(F.array("a", "b")).alias("a")).distinct().withColumn("joined", F.col("a")))
+    links = saved(links.where("a != b").distinct())
+    step = 0
+    while not links.isEmpty():
+        place = lambda c: F.struct(F.xxhash64(F.lit(step), c), F.col(c).alias("node"))
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        first = saved(both.groupBy("a").agg(F.min(place("b")).alias("next"))
+                      .select("a", F.least("next", place("a"))["node"].alias("to")))
+        ends = first.select(F.col("a").alias("b"), F.col("to").alias("end"))
+        links = saved(links.join(first, "a").join(ends, "b").where("to != end")
+                      .select(F.least("to", "end").alias("a"), F.greatest("to", "end").alias("b")).distinct())
+        members = saved(members.join(first.select(F.col("a").alias("joined"), "to"), "joined", "left")
+                        .select("a", F.coalesce("to", "joined").alias("joined")))
+        step += 1
+    smallest = members.groupBy("joined").agg(F.min("a").alias("label"))
+    return members.join(smallest, "joined").select("a", "label")
 
 
 def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8, bands: int = 12,
@@ -271,15 +276,15 @@ def _linked(member: DataFrame, texts: DataFrame, shared, similarity: float) -> D
     listed = saved(texts.join(mixed.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").mapInArrow(
         list_rarest, "node long, gram long, held double, after double, weight double, short boolean")
         .join(mixed, "node"))
-    # What two texts can share at most: the listed shingles in common, and all after the last of them.
-    most = F.sum(F.least("heavy.held", "light.held")) + F.least(F.min("heavy.after"), F.min("light.after"))
-    both = F.first(F.col("heavy.weight") + F.col("light.weight"))
+    # Counted at the first shingle that two texts share, in the common order, what they share is at
+    # most that shingle and all that follows it.  So pairs too far apart for that are left out at
+    # every shingle, and no link is lost.  This keeps a shingle that very many texts hold from
+    # joining them all.
+    most = F.least("heavy.held", "light.held") + F.least("heavy.after", "light.after")
+    needed = (F.col("heavy.weight") + F.col("light.weight")) * (similarity / (1 + similarity)) - 1e-6
     pairs = listed.alias("heavy").join(listed.where("short").alias("light"), F.expr(
         "heavy.gram = light.gram and heavy.class_id != light.class_id"
-        " and (heavy.weight, heavy.node) > (light.weight, light.node)")
-        & (F.col("light.weight") >= F.col("heavy.weight") * (similarity - 1e-6))
-    ).groupBy(F.greatest("heavy.node", "light.node").alias("a"), F.least("heavy.node", "light.node").alias("b")).agg(
-        most.alias("most"), both.alias("both")
-    ).where(F.col("most") >= F.col("both") * (similarity / (1 + similarity) - 1e-6)).select("a", "b")
+        " and (heavy.weight, heavy.node) > (light.weight, light.node)") & (most >= needed)
+    ).select(F.greatest("heavy.node", "light.node").alias("a"), F.least("heavy.node", "light.node").alias("b")).distinct()
     more = check(pairs.join(tried, ["a", "b"], "left_anti")).where("linked").select("a", "b")
     return connected(links.unionByName(more)).select(F.col("a").alias("node"), F.col("label").alias("class_id"))

@@ -28,7 +28,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.llm.frames import saved
+from tickerlake.llm.frames import saved, written
 from tickerlake.llm.text import CHUNK_BYTES, mix, owner, shingles, text_chunks, words
 
 SHINGLE = 5
@@ -164,22 +164,24 @@ def connected(links: DataFrame) -> DataFrame:
     In every round each node joins its neighbour that comes first in a random order, and links
     within what has joined disappear.  A fixed share of the nodes goes each time, so a chain of
     links needs a number of rounds that grows with the logarithm of its length, and later rounds
-    are small.
+    are small.  Rounds are handed on as Parquet: what Spark knows about the values of a checkpoint
+    would grow with every round.
     """
     links = links.select("a", "b")
-    members = saved(links.select(F.explode(F.array("a", "b")).alias("a")).distinct().withColumn("joined", F.col("a")))
-    links = saved(links.where("a != b").distinct())
+    members = written(links.select(F.explode(F.array("a", "b")).alias("a")).distinct()
+                      .withColumn("joined", F.col("a")), "members")
+    links = written(links.where("a != b").distinct(), "links")
     step = 0
     while not links.isEmpty():
         place = lambda c: F.struct(F.xxhash64(F.lit(step), c), F.col(c).alias("node"))
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        first = saved(both.groupBy("a").agg(F.min(place("b")).alias("next"))
-                      .select("a", F.least("next", place("a"))["node"].alias("to")))
+        first = written(both.groupBy("a").agg(F.min(place("b")).alias("next"))
+                        .select("a", F.least("next", place("a"))["node"].alias("to")), "first")
         ends = first.select(F.col("a").alias("b"), F.col("to").alias("end"))
-        links = saved(links.join(first, "a").join(ends, "b").where("to != end")
-                      .select(F.least("to", "end").alias("a"), F.greatest("to", "end").alias("b")).distinct())
-        members = saved(members.join(first.select(F.col("a").alias("joined"), "to"), "joined", "left")
-                        .select("a", F.coalesce("to", "joined").alias("joined")))
+        links = written(links.join(first, "a").join(ends, "b").where("to != end")
+                        .select(F.least("to", "end").alias("a"), F.greatest("to", "end").alias("b")).distinct(), "links")
+        members = written(members.join(first.select(F.col("a").alias("joined"), "to"), "joined", "left")
+                          .select("a", F.coalesce("to", "joined").alias("joined")), "members")
         step += 1
     smallest = members.groupBy("joined").agg(F.min("a").alias("label"))
     return members.join(smallest, "joined").select("a", "label")

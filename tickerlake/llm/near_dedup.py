@@ -161,10 +161,10 @@ def rarest(texts: pa.Array, frequencies: Frequencies, similarity: float) -> dict
 def connected(links: DataFrame) -> DataFrame:
     """The smallest node of each node's connected component, for links (a, b).
 
-    In every round each node joins its neighbour that comes first in a random order, and links
-    within what has joined disappear.  A fixed share of the nodes goes each time, so a chain of
-    links needs a number of rounds that grows with the logarithm of its length, and later rounds
-    are small.  Rounds are handed on as Parquet: what Spark knows about the values of a checkpoint
+    In every round each node joins its neighbour that comes first in some order, and links within
+    what has joined disappear.  By turns that is the order of the nodes themselves, which settles
+    the texts linked to one leader at once, and a random order, which halves a chain of links
+    however long it is.  So the rounds grow with the logarithm of the longest chain.  Rounds are handed on as Parquet: what Spark knows about the values of a checkpoint
     would grow with every round.
     """
     links = links.select("a", "b")
@@ -173,7 +173,8 @@ def connected(links: DataFrame) -> DataFrame:
     links = written(links.where("a != b").distinct(), "links")
     step = 0
     while not links.isEmpty():
-        place = lambda c: F.struct(F.xxhash64(F.lit(step), c), F.col(c).alias("node"))
+        place = lambda c: F.struct((F.xxhash64(F.lit(step), c) if step % 2 else F.col(c)).alias("order"),
+                                   F.col(c).alias("node"))
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         first = written(both.groupBy("a").agg(F.min(place("b")).alias("next"))
                         .select("a", F.least("next", place("a"))["node"].alias("to")), "first")

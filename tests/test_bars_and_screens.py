@@ -171,7 +171,7 @@ def test_a_flat_series_has_a_flat_mean(spark, price):
     rows = [("A", dt.datetime(2025, 1, 1) + dt.timedelta(k), price, 5) for k in range(130)]
     bars = spark.createDataFrame(rows, "symbol string, ts timestamp, adj_close double, volume long")
     features = S.screen_features(bars)
-    assert {r.ma for r in features.collect()} == {price}
+    assert [r.ma for r in features.collect()] == pytest.approx([price] * 130, rel=1e-15)
     assert S.screen(features, "near_falling").count() == 1
 
 

@@ -1,10 +1,9 @@
-"""Sums of doubles that do not depend on the order in which values are added.
+"""Sums of prices that do not depend on the order in which they are added.
 
-A value between 2**-80 and 2**40 in steps of 2**-80 is cut into three whole numbers of 40 bits
-each.  Whole numbers add exactly, so totals of the three can be kept as running sums, merged and
-subtracted without rounding; only the mean rounds, once.  Every double from 4e-9 to 1e12 is such
-a value.  The rest, which hardly any price needs, are carried along as they are and
-added in the order of their size.
+A price is a decimal number, though it is stored as a double.  Below 1e15 and with up to 18 places
+it becomes that decimal again, and decimals add exactly, so their totals can be kept as
+running sums, merged and subtracted without rounding.  The rest, which hardly any price needs, are
+carried along as they are and added in the order of their size.
 """
 
 from __future__ import annotations
@@ -14,57 +13,29 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BITS = 40
-STEP = float(2 ** BITS)
-PARTS = ("top", "middle", "low")  # in units of 1, 2**-40 and 2**-80
-#: Values summed at most per group, so that no total overflows.
-MOST_VALUES = 2 ** (63 - BITS)
-
-
-def _cut(x: Column) -> dict[str, Column]:
-    """The three whole numbers of a value below 2**40 in size, cut off below 2**-80."""
-    size = F.abs(x)
-    sign = F.when(x < 0, -1).otherwise(1)
-    top = F.floor(size)
-    rest = (size - top) * STEP
-    middle = F.floor(rest)
-    low = F.floor((rest - middle) * STEP)
-    return {"top": sign * top, "middle": sign * middle, "low": sign * low}
-
-
-def _joined(parts: dict[str, Column]) -> Column:
-    return parts["top"] + (parts["middle"] + parts["low"] / STEP) / STEP
+LIMIT = 1e15
+DECIMAL = "decimal(38,18)"
+#: What is summed of each value, and the type of its total.
+SUMMED = {"total": DECIMAL, "n_exact": "bigint", "n": "bigint"}
 
 
 def addends(c: str) -> Column:
-    """A value as whole numbers, its count (0 for NULL, NaN and infinity) and itself where it has no such parts."""
+    """A value as a decimal, its count (0 for NULL, NaN and infinity), and itself where no decimal equals it."""
     x = F.col(c)
     counts = x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
-    near = counts & (F.abs(x) < STEP)
-    parts = _cut(x)
-    fits = near & (_joined(parts) == x)
-    return F.struct(*[F.when(fits, parts[p]).otherwise(0).cast("long").alias(p) for p in PARTS],
-                    F.when(fits, 1).otherwise(0).cast("long").alias("n_parts"),
-                    F.when(counts, 1).otherwise(0).cast("long").alias("n"),
+    exact = F.when(counts & (F.abs(x) < LIMIT), x.try_cast(DECIMAL))
+    fits = F.coalesce(exact.cast("double") == x, F.lit(False))
+    return F.struct(F.when(fits, exact).otherwise(F.lit(0).cast(DECIMAL)).alias("total"),
+                    fits.cast("bigint").alias("n_exact"), counts.cast("bigint").alias("n"),
                     F.when(counts & ~fits, x).alias("other"))
 
 
-def exact_mean(total: Mapping[str, Column], others: Column) -> Column:
-    """The mean of the values behind `total` (summed :func:`addends`) and the array `others`.
-
-    NULL without values.  The mean of equal values is that value.
-    """
-    n = total["n"].cast("double")
-    parts = {p: total[p] for p in PARTS}
-    guess = _cut(_joined(parts) / n)
-    # What the guess leaves over, in whole numbers, corrects its rounding.
-    over = ((parts["top"] - total["n"] * guess["top"]) * F.lit(2 ** BITS)
-            + parts["middle"] - total["n"] * guess["middle"])
-    low = parts["low"] - total["n"] * guess["low"]
-    near = _joined(guess) + (over + low / STEP) / STEP / n
-
+def exact_mean(sums: Mapping[str, Column], others: Column) -> Column:
+    """The mean of the values behind the summed :func:`addends` and the array ``others``; NULL without values."""
+    total, n = sums["total"].cast("double"), sums["n"].cast("double")
     ordered = F.array_sort(others)
     add = lambda start, values: F.aggregate(values, start, lambda a, x: a + x)
-    rough = add(_joined(parts) / n, F.transform(ordered, lambda x: x / n))
-    left = add(_joined(parts) - total["n_parts"] * rough, F.transform(ordered, lambda x: x - rough))
-    return F.when(total["n"] > 0, F.when(total["n"] == total["n_parts"], near).otherwise(rough + left / n))
+    # Each value is divided first, so that no sum overflows; what that rounds is put right after.
+    rough = add(total / n, F.transform(ordered, lambda x: x / n))
+    left = add(total - sums["n_exact"] * rough, F.transform(ordered, lambda x: x - rough))
+    return F.when(sums["n"] > 0, F.when(sums["n"] == sums["n_exact"], total / n).otherwise(rough + left / n))

@@ -15,11 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerlake.functions.exact_sums import PARTS, addends
+from tickerlake.functions.exact_sums import SUMMED, addends
 from tickerlake.functions.exact_sums import exact_mean as _mean
 
-SUMMED = (*PARTS, "n_parts", "n")
-
 
 def by_symbol():
     """Each symbol's bars in time order."""
@@ -36,11 +34,11 @@ def with_trailing_means(bars: DataFrame, c: str, frames: dict[str, tuple[int, in
     w = by_symbol()
     run = w.rowsBetween(Window.unboundedPreceding, 0)
     df = bars.withColumn("_x", addends(c))
-    df = df.withColumn("_run", F.struct(*[F.sum(f"_x.{p}").over(run).alias(p) for p in SUMMED]))
-    # Values too large or fine for whole numbers, each with its place among the counted ones.
+    df = df.withColumn("_run", F.struct(*[F.sum(f"_x.{p}").over(run).cast(t).alias(p) for p, t in SUMMED.items()]))
+    # Values too large or fine for such decimals, each with its place among the counted ones.
     other = F.when(F.col("_x.other").isNotNull(), F.struct(F.col("_run.n").alias("at"), F.col("_x.other").alias("x")))
     df = df.withColumn("_others", F.collect_list(other).over(run))
-    zero = F.struct(*[F.lit(0).cast("long").alias(p) for p in SUMMED])
+    zero = F.struct(*[F.lit(0).cast(t).alias(p) for p, t in SUMMED.items()])
 
     def at(back: int) -> F.Column:
         return F.col("_run") if back == 0 else F.coalesce(F.lag("_run", back).over(w), zero)

@@ -71,12 +71,12 @@ def test_history_options(spark, market):
 
 
 def test_requested_symbols_without_bars_are_listed_with_a_reason(spark, market):
-    got = lambda interval: {r.symbol: r.reason for r in jobs.bulk_download_failures(spark, market, interval).collect()}
+    got = lambda interval: {r.symbol: r.reason for r in jobs.download_failures(spark, market, interval).collect()}
     assert got("1d") == {"ZZ": "no_response"}
     assert got("1m") == {"ZZ": "no_response", "AA": "other_interval"}
     # Made-up responses: an error for one requested symbol, an outage page for one nobody asked for.
     error = json.dumps({"chart": {"result": None, "error": {"code": "Not Found", "description": "No data found"}}})
     spark.createDataFrame([(2, "ZZ", "chart", DAY, error), (3, "YY", "chart", DAY, "<html>Will be right back</html>")],
                           PAYLOAD).write.mode("append").parquet(f"{market}/payloads.parquet")
-    rows = jobs.bulk_download_failures(spark, market).collect()
-    assert [tuple(r) for r in rows] == [("ZZ", 2, "provider_error", "No data found")]
+    rows = jobs.download_failures(spark, market).collect()
+    assert [tuple(r) for r in rows] == [("ZZ", "provider_error", "No data found", 2)]

@@ -161,9 +161,9 @@ def history_range(bars: DataFrame, lo: dt.date | None, hi: dt.date) -> DataFrame
     return out
 
 
-def regular_session(intraday: DataFrame, zones: DataFrame, session_hours: DataFrame,
-                    prepost: bool = False) -> DataFrame:
-    """Keep intraday bars inside their exchange's regular session (any session with prepost).
+def in_session(intraday: DataFrame, zones: DataFrame, session_hours: DataFrame,
+               prepost: bool = False) -> DataFrame:
+    """Intraday bars inside their exchange's regular session (any with prepost), with zone and session.
 
     ``zones`` has one row per symbol (symbol, zone).  ``session_hours`` is a
     small fixed table of sessions per zone and is broadcast.  Bars of symbols
@@ -175,12 +175,31 @@ def regular_session(intraday: DataFrame, zones: DataFrame, session_hours: DataFr
     bars = intraday.join(zones, "symbol").withColumn(
         "_minute", F.hour(F.from_utc_timestamp("ts", F.col("zone"))) * 60
         + F.minute(F.from_utc_timestamp("ts", F.col("zone"))))
-    s = F.broadcast(sessions.select(F.col("exchange_tz").alias("zone"), "session",
-                                    "start_minute", "end_minute"))
-    joined = bars.join(s, (bars.zone == s.zone) & (bars._minute >= s.start_minute)
+    s = F.broadcast(sessions.select("exchange_tz", "session", "start_minute", "end_minute"))
+    joined = bars.join(s, (bars.zone == s.exchange_tz) & (bars._minute >= s.start_minute)
                        & (bars._minute < s.end_minute))
-    return joined.select("symbol", "interval", "ts", "session", "open", "high", "low",
-                         "close", "volume")
+    return joined.drop("exchange_tz", "_minute", "start_minute", "end_minute")
+
+
+def regular_session(intraday: DataFrame, zones: DataFrame, session_hours: DataFrame,
+                    prepost: bool = False) -> DataFrame:
+    """Keep intraday bars inside their exchange's regular session (any session with prepost)."""
+    return in_session(intraday, zones, session_hours, prepost).select(
+        "symbol", "interval", "ts", "session", "open", "high", "low", "close", "volume")
+
+
+def session_days(bars: DataFrame) -> DataFrame:
+    """Daily bars from the intraday bars of :func:`in_session`, by the exchange's own date.
+
+    Intervals are never mixed.  ``vwap`` is NULL where nothing was traded.
+    """
+    day = F.to_date(F.from_utc_timestamp("ts", F.col("zone"))).alias("trade_date")
+    traded = F.sum("volume")
+    return bars.groupBy("symbol", "interval", day).agg(
+        F.min_by("open", "ts").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max_by("close", "ts").alias("close"), F.max_by("adj_close", "ts").alias("adj_close"),
+        traded.alias("volume"), F.try_divide(F.sum(F.col("close") * F.col("volume")), traded).alias("vwap"),
+        F.count(F.lit(1)).alias("n_bars"))
 
 
 def _rollup_aggs(count_name: str | None = None) -> list:

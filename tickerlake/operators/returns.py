@@ -69,18 +69,26 @@ def screen_performance(bars: DataFrame, horizons=(5, 20)) -> DataFrame:
         *keys, "n_hits", "mean_return", F.col("median").alias("median_return"), "win_rate")
 
 
+def daily_prices(bars: DataFrame) -> DataFrame:
+    """One price per symbol and UTC date, that of the date's last bar."""
+    return bars.groupBy("symbol", F.to_date("ts").alias("trade_date")).agg(F.max_by("adj_close", "ts").alias("price"))
+
+
+def daily_returns(bars: DataFrame) -> DataFrame:
+    """Daily prices with their return since the symbol's previous date; the first has none."""
+    before = F.lag("price").over(Window.partitionBy("symbol").orderBy("trade_date"))
+    return daily_prices(bars).withColumn("ret", F.col("price") / before - 1)
+
+
 def risk_report(bars: DataFrame) -> DataFrame:
     """Volatility, market beta and deepest fall of each symbol; the last bar of a UTC date counts.
 
     The market's return on a date is the plain mean over all symbols.  Figures that need two
     returns, or a market that moved, are NULL without them.
     """
-    days = bars.groupBy("symbol", F.to_date("ts").alias("trade_date")).agg(
-        F.max_by("adj_close", "ts").alias("price"))
     order = Window.partitionBy("symbol").orderBy("trade_date")
     peak = F.max("price").over(order.rowsBetween(Window.unboundedPreceding, 0))
-    days = days.select("symbol", "trade_date", (F.col("price") / F.lag("price").over(order) - 1).alias("ret"),
-                       (F.col("price") / peak - 1).alias("fall"))
+    days = daily_returns(bars).select("symbol", "trade_date", "ret", (F.col("price") / peak - 1).alias("fall"))
     market = days.groupBy("trade_date").agg(F.avg("ret").alias("market"))
     both = days.join(market, "trade_date").withColumn("market", F.when(F.col("ret").isNotNull(), F.col("market")))
     spread = F.var_samp("market")
@@ -89,3 +97,31 @@ def risk_report(bars: DataFrame) -> DataFrame:
         F.count("ret").alias("n_returns"), F.when(enough, F.stddev_samp("ret")).alias("volatility"),
         F.when(enough & (spread > 0), F.try_divide(F.covar_samp("ret", "market"), spread)).alias("beta"),
         F.min("fall").alias("max_drawdown"))
+
+
+def rating_outcomes(changes: DataFrame, bars: DataFrame, horizons=(5, 20)) -> DataFrame:
+    """Mean return after each firm's rating changes, also less that of all symbols meanwhile.
+
+    A change enters at its symbol's first bar dated after it.  Bars and changes of a symbol are
+    read once together from the newest back, so each change finds its bar without a range join.
+    """
+    order = Window.partitionBy("symbol").orderBy("trade_date")
+    later = F.array(*[F.struct(F.lit(h).alias("horizon"), (F.lead("price", h).over(order) / F.col("price") - 1).alias("ret"))
+                      for h in horizons])
+    priced = daily_prices(bars).select("symbol", "trade_date", later.alias("later"))
+    market = (priced.select("trade_date", F.explode("later").alias("r")).filter("r.ret is not null")
+              .groupBy("trade_date", "r.horizon").agg(F.avg("r.ret").alias("market")))
+    distinct = changes.filter("graded_at is not null").select(
+        "symbol", "graded_at", "firm", "to_grade", "from_grade", "action").distinct()
+    graded = distinct.select("symbol", F.to_date("graded_at").alias("day"), F.struct("firm", "action").alias("call"))
+    entries = priced.select("symbol", F.col("trade_date").alias("day"), F.struct("trade_date", "later").alias("entry"))
+    # On the day itself the change comes first, so it does not see that day's bar.
+    back = Window.partitionBy("symbol").orderBy(F.desc("day"), F.col("entry").isNotNull())
+    next_bar = F.last("entry", ignorenulls=True).over(back.rowsBetween(Window.unboundedPreceding, 0))
+    entered = (graded.unionByName(entries, allowMissingColumns=True).withColumn("next", next_bar)
+               .filter("call is not null and next is not null")
+               .select("call.firm", "call.action", "next.trade_date", F.explode("next.later").alias("r"))
+               .select("firm", "action", "trade_date", "r.horizon", "r.ret").filter("ret is not null"))
+    return entered.join(market, ["trade_date", "horizon"]).groupBy("firm", "action", "horizon").agg(
+        F.count(F.lit(1)).alias("n_changes"), F.avg("ret").alias("mean_return"),
+        F.avg(F.col("ret") - F.col("market")).alias("mean_excess"))

@@ -478,11 +478,11 @@ def _requested_charts(spark, data_dir) -> tuple[DataFrame, DataFrame]:
     return payloads.withColumn("symbol", F.upper(F.trim("symbol"))).join(requested, "symbol", "left_semi"), requested
 
 
-def bulk_download_failures(spark, data_dir, interval="1d"):
+def download_failures(spark, data_dir, interval="1d"):
     """Symbols on a watch list for which ``bulk_download`` has no bars, each with the reason."""
     from tickerlake.sources import chart as C
     charts, requested = _requested_charts(spark, data_dir)
-    return C.request_failures(C.decode_chart(charts), requested, interval)
+    return C.download_failures(C.decode_chart(charts), requested, interval)
 
 
 def bulk_download(spark, data_dir, interval="1d", period="max", start=None, end=None, as_of=None,
@@ -490,7 +490,7 @@ def bulk_download(spark, data_dir, interval="1d", period="max", start=None, end=
     """Price history of every symbol on a watch list, raw unless adjustments are asked for.
 
     Symbols without a chart response of the wanted interval give no rows;
-    ``bulk_download_failures`` lists them.
+    ``download_failures`` lists them.
     """
     from tickerlake.operators.history import price_history as _history
     from tickerlake.sources.chart import newest_decodable_charts
@@ -864,6 +864,61 @@ def sector_ranking(spark, data_dir):
     return _sr(company_metrics(spark, data_dir))
 
 
+def session_days(spark, data_dir):
+    """Daily bars made from intraday bars of the regular session, by the exchange's own date."""
+    from tickerlake.plans.bar_store import STORED_ORDER, validate_bars
+    bar_feed, listings, sessions = _tables(spark, data_dir, "bar_feed", "listings", "session_hours")
+    good, _ = validate_bars(bar_feed.filter(F.col("interval").isin("1m", "15m")))
+    bars = B.latest_revision(good, by=STORED_ORDER)
+    return B.session_days(B.in_session(bars, U.symbol_zones(listings), sessions))
+
+
+def option_sentiment(spark, data_dir):
+    """Put/call ratios and the price at which all options pay least, per symbol and expiry."""
+    from tickerlake.operators.company_analysis import option_sentiment as _os
+    from tickerlake.sources.options import dated_option_chain
+    (payloads,) = _tables(spark, data_dir, "payloads")
+    return _os(dated_option_chain(payloads))
+
+
+def fund_portfolios(spark, data_dir):
+    """What each fund or institution owns across all companies, with each holding's weight."""
+    from tickerlake.operators.company_analysis import fund_portfolios as _fp
+    (payloads,) = _tables(spark, data_dir, "payloads")
+    return _fp(P.holder_tables(html_rows(newest_payloads(payloads, "holders_page"))))
+
+
+def trailing_financials(spark, data_dir):
+    """Trailing-year revenue, profit and free cash flow of each company, with three ratios."""
+    from tickerlake.operators.company_analysis import trailing_financials as _tf
+    from tickerlake.operators.statements import financial_statements as _fs
+    (payloads,) = _tables(spark, data_dir, "payloads")
+    return _tf(_fs(_newest_modules(payloads)))
+
+
+def rating_outcomes(spark, data_dir, horizons=(5, 20)):
+    """Returns after each firm's rating changes, also less what all symbols returned meanwhile."""
+    from tickerlake.operators import returns as R
+    (bar_feed,) = _tables(spark, data_dir, "bar_feed")
+    return R.rating_outcomes(recommendations(spark, data_dir), R.priced_daily_bars(bar_feed), horizons)
+
+
+def watchlist_performance(spark, data_dir):
+    """Mean return of every watch list's symbols since it was made, beside that of all symbols."""
+    from tickerlake.operators.returns import priced_daily_bars
+    from tickerlake.operators.watchlists import watchlist_performance as _wp
+    watchlists, bar_feed = _tables(spark, data_dir, "watchlists", "bar_feed")
+    return _wp(watchlists, priced_daily_bars(bar_feed))
+
+
+def watchlist_correlations(spark, data_dir):
+    """Correlation of daily returns for every pair of symbols that shares a watch list."""
+    from tickerlake.operators.returns import daily_returns, priced_daily_bars
+    from tickerlake.operators.watchlists import watchlist_correlations as _wc
+    watchlists, bar_feed = _tables(spark, data_dir, "watchlists", "bar_feed")
+    return _wc(watchlists, daily_returns(priced_daily_bars(bar_feed)))
+
+
 def bar_store_history(spark, data_dir):
     """Every state the stored bars have had when the feed is merged once per arrival date."""
     from tickerlake.plans.bar_store import bar_history

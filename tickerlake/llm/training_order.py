@@ -6,7 +6,8 @@ slot: a reproducible shuffle of the whole corpus that needs no sort by random nu
 inverted.  Each range of slots becomes one file in which slot s starts at a known offset, so
 training reads sequentially and resumes at any step.
 
-Ids are little-endian 32-bit integers.  The model's own end id closes each text.  Texts are encoded
+Ids are little-endian integers of 16 bits where the vocabulary allows, else of 32; the ending of a
+shard's name says which.  The model's own end id closes each text.  Texts are encoded
 once, into a stored table that is then counted and cut.
 """
 
@@ -29,7 +30,7 @@ from tickerlake.llm.frames import saved
 from tickerlake.llm.pieces import compiled
 from tickerlake.llm.text import mix, text_chunks
 
-ID = np.dtype("<i4")
+ID_TYPES = {"i16": np.dtype("<i2"), "i32": np.dtype("<i4")}  # by ending of the shard's name
 PAD_ID = -1  # no piece: fills the last sequence of an input partition
 
 
@@ -64,27 +65,31 @@ class SlotPermutation:
         return self._walk(slots, self._keys[::-1])
 
 
-def _encoded(documents: DataFrame, model_path: str) -> DataFrame:
-    """doc_id and the ids of each text, closed by the end id, as a stored table."""
+def _encoded(documents: DataFrame, model_path: str) -> tuple[DataFrame, str]:
+    """doc_id and the ids of each text, closed by the end id, as a stored table; and the type of the ids."""
     with open(model_path, "rb") as file:
         model = file.read()
-    end = sentencepiece.SentencePieceProcessor(model_proto=model).eos_id()
+    reader = sentencepiece.SentencePieceProcessor(model_proto=model)
+    end = reader.eos_id()
     if end < 0:
         raise ValueError(f"{model_path} has no end id")
+    kind = next(k for k, t in ID_TYPES.items() if reader.vocab_size() - 1 <= np.iinfo(t).max)
+    stored = ID_TYPES[kind]
     shared = documents.sparkSession.sparkContext.broadcast(model)  # one vocabulary
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = compiled(shared.value)
         for chunk in text_chunks(batches):
-            ids = [np.array([*machine.encode(text), end], ID).tobytes() for text in chunk["text"].to_pylist()]
+            ids = [np.array([*machine.encode(text), end], stored).tobytes() for text in chunk["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([chunk["doc_id"], pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
-    return saved(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary"))
+    rows = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary")
+    return saved(rows), kind
 
 
-def _pack(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[bytes, list]]:
+def _pack(batches: Iterator[pa.RecordBatch], length: int, stored: np.dtype) -> Iterator[tuple[bytes, list]]:
     """Sequences of `length` ids with the ids of the documents that each one touches."""
-    rest, touched, width = bytearray(), [], length * ID.itemsize
+    rest, touched, width = bytearray(), [], length * stored.itemsize
     for batch in batches:
         for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"]):
             rest += ids.as_py()
@@ -96,7 +101,7 @@ def _pack(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[byte
                 touched = [doc_id] if len(rest) > start else []
             del rest[:start]
     if rest:
-        yield bytes(rest) + np.full((width - len(rest)) // ID.itemsize, PAD_ID, ID).tobytes(), touched
+        yield bytes(rest) + np.full((width - len(rest)) // stored.itemsize, PAD_ID, stored).tobytes(), touched
 
 
 def write_in_training_order(documents: DataFrame, folder: str, key: str, model_path: str,
@@ -110,8 +115,9 @@ def write_in_training_order(documents: DataFrame, folder: str, key: str, model_p
     SentencePiece model at `model_path`.
     A null text counts as empty and adds its end id alone.  An empty table gives no rows.
     """
-    rows = _encoded(documents, model_path)
-    ids = F.sum(F.octet_length("ids").cast("long") / ID.itemsize).cast("long")
+    rows, kind = _encoded(documents, model_path)
+    stored = ID_TYPES[kind]
+    ids = F.sum(F.octet_length("ids").cast("long") / stored.itemsize).cast("long")
     counts = {row["part"]: -(-row["ids"] // length) for row in
               rows.groupBy(F.spark_partition_id().alias("part")).agg(ids.alias("ids")).collect()}
     first, total = {}, 0
@@ -129,7 +135,7 @@ def write_in_training_order(documents: DataFrame, folder: str, key: str, model_p
                 [pa.array(slots // per_shard), pa.array(slots), pa.array(touched, pa.list_(pa.int64())),
                  pa.array(packed, pa.binary())], names=["shard", "slot", "doc_ids", "ids"])
 
-        for sequence, documents_in_it in _pack(batches, length):
+        for sequence, documents_in_it in _pack(batches, length, stored):
             made += 1
             packed.append(squeeze.compress(sequence))
             touched.append(documents_in_it)
@@ -156,7 +162,7 @@ def write_in_training_order(documents: DataFrame, folder: str, key: str, model_p
             for number, packed in zip(batch["shard"].to_pylist(), batch["ids"]):
                 if number != shard:
                     finish()
-                    shard, name = number, f"shard-{number:08d}.bin"
+                    shard, name = number, f"shard-{number:08d}.{kind}"
                     draft = f"{root}/.{name}.{uuid.uuid4().hex}"
                     file = store.open_output_stream(draft)
                 sequence = plain.decompress(packed.as_py())
@@ -165,7 +171,7 @@ def write_in_training_order(documents: DataFrame, folder: str, key: str, model_p
                 digests.append(hashlib.sha256(sequence).hexdigest())
             slots = batch["slot"].to_numpy()
             yield pa.RecordBatch.from_arrays(
-                [batch["slot"], pa.array(names), pa.array(slots % per_shard * length * ID.itemsize), batch["doc_ids"],
+                [batch["slot"], pa.array(names), pa.array(slots % per_shard * length * stored.itemsize), batch["doc_ids"],
                  pa.array(digests)], names=["slot", "shard", "byte_offset", "doc_ids", "sequence_sha256"])
         finish()
 
@@ -179,16 +185,18 @@ def write_in_training_order(documents: DataFrame, folder: str, key: str, model_p
 def read_slots(folder: str, start: int, count: int, length: int = 2048, per_shard: int = 8192) -> np.ndarray:
     """`count` sequences from slot `start` on, as rows of ids; fewer at the end of the corpus."""
     store, root = pyarrow.fs.FileSystem.from_uri(folder)
-    parts, slot = [], start
+    found = (k for k in ID_TYPES if store.get_file_info(f"{root}/shard-{0:08d}.{k}").type == pyarrow.fs.FileType.File)
+    kind = next(found, "i32")
+    stored, parts, slot = ID_TYPES[kind], [], start
     while slot < start + count:
-        name = f"{root}/shard-{slot // per_shard:08d}.bin"
+        name = f"{root}/shard-{slot // per_shard:08d}.{kind}"
         if store.get_file_info(name).type == pyarrow.fs.FileType.NotFound:
             break
         with store.open_input_file(name) as file:
-            file.seek(slot % per_shard * length * ID.itemsize)
-            data = file.read(min(start + count - slot, per_shard - slot % per_shard) * length * ID.itemsize)
+            file.seek(slot % per_shard * length * stored.itemsize)
+            data = file.read(min(start + count - slot, per_shard - slot % per_shard) * length * stored.itemsize)
         if not data:
             break
-        parts.append(np.frombuffer(data, ID).reshape(-1, length))
+        parts.append(np.frombuffer(data, stored).reshape(-1, length))
         slot += len(parts[-1])
-    return np.concatenate(parts) if parts else np.zeros((0, length), ID)
+    return np.concatenate(parts) if parts else np.zeros((0, length), stored)

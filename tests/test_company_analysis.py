@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+import numpy as np
 import pytest
 
 from tickerlake.operators.bars import session_days
@@ -80,6 +81,19 @@ def test_pairs_on_a_list_correlate_over_common_dates(spark):
     assert got == {("A", "B"): (2, 3, pytest.approx(1.0)), ("A", "C"): (1, 3, None), ("B", "C"): (1, 4, None)}
 
 
+def test_pairs_are_not_joined_date_by_date(spark):
+    """Every pair of 40 symbols over 60 dates: rows in between grow with symbols, not with pairs times dates."""
+    rng = np.random.default_rng(3)
+    moves = {f"S{k:02d}": rng.normal(size=60) for k in range(40)}
+    returns = spark.createDataFrame([(s, dt.date(2026, 1, 1) + dt.timedelta(k), float(v)) for s, vs in moves.items()
+                                     for k, v in enumerate(vs)], "symbol string, trade_date date, ret double")
+    lists = spark.createDataFrame([(" ".join(moves),)], "symbols_text string")
+    pairs = watchlist_correlations(lists, returns)
+    assert "trade_date" not in pairs._jdf.queryExecution().optimizedPlan().toString()
+    got = {(r.symbol_a, r.symbol_b): r.correlation for r in pairs.collect()}
+    assert got == {(a, b): pytest.approx(np.corrcoef(moves[a], moves[b])[0, 1]) for a in moves for b in moves if a < b}
+
+
 def test_a_rating_change_enters_on_the_next_day(spark):
     bars = spark.createDataFrame([("A", at(d), p) for d, p in ((1, 1.0), (2, 2.0), (4, 3.0))]
                                  + [("B", at(2), 1.0), ("B", at(3), 1.0)], BARS)

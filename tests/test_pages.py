@@ -2,7 +2,10 @@
 
 import datetime as dt
 
+import pyarrow as pa
+
 from tickerlake.operators import pages as P
+from tickerlake.sources.embedded import _explode_store
 from tickerlake.sources.html import html_rows
 
 SCHEMA = "payload_id long, symbol string, kind string, fetched_at timestamp, body string"
@@ -104,3 +107,18 @@ def test_quote_page_without_tables_keeps_its_price(spark):
     symbols = spark.createDataFrame([("A",), ("A",), ("C",)], "symbol string")
     got = P.quote_table(rows_of(spark, "quote_page", "<p>no table</p>"), prices, symbols).collect()
     assert [tuple(r) for r in got] == [("A", 1, "Quote Price", "12.5", 12.5)]
+
+
+def page_batch(body: str, n: int) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"payload_id": list(range(n)), "kind": ["made_up_page"] * n, "symbol": ["A"] * n,
+                                       "body": [body] * n})
+
+
+def test_embedded_values_of_many_pages_come_in_pieces(spark):
+    """400 pages of 20 kB arrive in one batch; no piece holds the values of more than about 1 MB of them."""
+    store = '{"context": {"dispatcher": {"stores": {"QuoteSummaryStore": {"price": {"x": {"raw": 1.50}, "y": {}}}}}}}'
+    body = f"root.App.main = {store};" + " " * 20_000
+    pieces = list(_explode_store([page_batch(body, 400)], "leaves"))
+    assert max(p.num_rows for p in pieces) <= 2 * 54
+    assert [r for p in pieces for r in zip(*p.to_pydict().values())] == [
+        r for k in range(400) for r in ((k, "A", "price.x", "1.50", 1.5), (k, "A", "price.y", None, None))]

@@ -6,7 +6,7 @@ import pyarrow as pa
 
 from tickerlake.operators import pages as P
 from tickerlake.sources.embedded import _explode_store
-from tickerlake.sources.html import html_rows
+from tickerlake.sources.html import _rows_of_batches, html_rows
 
 SCHEMA = "payload_id long, symbol string, kind string, fetched_at timestamp, body string"
 
@@ -122,3 +122,12 @@ def test_embedded_values_of_many_pages_come_in_pieces(spark):
     assert max(p.num_rows for p in pieces) <= 2 * 54
     assert [r for p in pieces for r in zip(*p.to_pydict().values())] == [
         r for k in range(400) for r in ((k, "A", "price.x", "1.50", 1.5), (k, "A", "price.y", None, None))]
+
+
+def test_rows_of_many_pages_come_in_pieces(spark):
+    """As above, for table rows; every row of every page is there, in order."""
+    body = "<table><tr><td>a</td></tr><tr><td>1</td></tr></table>" + " " * 20_000
+    pieces = list(_rows_of_batches([page_batch(body, 400)]))
+    assert max(p.num_rows for p in pieces) <= 2 * 54
+    assert [r for p in pieces for r in zip(p["payload_id"].to_pylist(), p["row_pos"].to_pylist(), p["cells"].to_pylist())] == [
+        r for k in range(400) for r in ((k, 0, ["a"]), (k, 1, ["1"]))]

@@ -4,12 +4,13 @@ import os
 import tempfile
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tickerlake.plans import jobs
 from tickerlake.plans.commit_log import append, entries
-from tickerlake.plans.prepared_payloads import prepare, read_prepared
+from tickerlake.plans.prepared_payloads import _with_tables, prepare, read_prepared
 
 from .compare import spark_rows
 
@@ -69,3 +70,11 @@ def test_a_late_older_response_displaces_nothing(spark, prepared):
     before = spark_rows(jobs._scan_payloads(read_prepared(spark, store)).drop("n_fetches"))
     prepare(spark, everything, store)
     assert spark_rows(jobs._scan_payloads(read_prepared(spark, store)).drop("n_fetches")) == before
+
+
+def test_pages_are_prepared_in_pieces():
+    """400 made-up pages of 20 kB arrive in one batch; about 1 MB of them is parsed at a time."""
+    body = "<table><tr><td>a</td></tr></table>" + " " * 20_000
+    pieces = list(_with_tables([pa.RecordBatch.from_pydict({"payload_id": list(range(400)), "body": [body] * 400})]))
+    assert max(p.num_rows for p in pieces) <= 54 and sum(p.num_rows for p in pieces) == 400
+    assert all(tables[0]["cells"] == ["a"] for p in pieces for tables in p["tables"].to_pylist())

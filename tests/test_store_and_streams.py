@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import functions as F
 
 from tickerlake.operators.bars import latest_price, resample_bars
-from tickerlake.plans.bar_store import (BAR_COLUMNS, live_copies, merge_feed, read_bars,
+from tickerlake.plans.bar_store import (BAR_COLUMNS, _new_number, live_copies, merge_feed, read_bars,
                                         read_quarantine)
 from tickerlake.plans.sinks import write_reports, write_snapshot
 from tickerlake.sources.chart import chart_bars, decode_chart
@@ -229,6 +229,14 @@ def test_snapshot_skips_existing_partitions(spark):
     assert back.count() == 2
 
 
+def test_a_draft_of_another_merge_is_no_number(spark, tmp_path):
+    """A draft's made-up name may end in digits."""
+    (tmp_path / "numbers").mkdir()
+    for name in ("3", "_draft-0f6558025703"):
+        (tmp_path / "numbers" / name).touch()
+    assert _new_number(spark, str(tmp_path)) == 4
+
+
 def test_merges_at_the_same_time_lose_nothing(spark, odd):
     feed = spark.read.parquet(f"{odd}/bar_feed.parquet")
     parts = feed.randomSplit([0.3, 0.3, 0.4], seed=3)

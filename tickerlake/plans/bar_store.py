@@ -87,8 +87,9 @@ def _new_number(spark: SparkSession, store: str) -> int:
     """A number above all in use, finished or not, that no other merge can take."""
     used = _committed(spark, store)
     for pattern in ("bars/interval=*/month=*/c=*", "quarantine/c=*", "numbers/*"):
-        used |= {int(re.search(r"(\d+)$", p).group(1)) for p in _glob(spark, f"{store}/{pattern}")
-                 if p[-1].isdigit()}
+        # The whole name counts: another merge's draft may end in digits as well.
+        found = [re.search(r"/(?:c=)?(\d+)$", p) for p in _glob(spark, f"{store}/{pattern}")]
+        used |= {int(m.group(1)) for m in found if m}
     n = max(used, default=0) + 1
     while not create_once(spark, f"{store}/numbers/{n}"):
         n += 1

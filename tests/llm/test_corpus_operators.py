@@ -210,6 +210,23 @@ def test_piece_encoding_equals_the_reference_encoder():
         assert machine.decode(ids) == text.replace("▁", " ")
 
 
+def test_new_words_of_many_texts_are_composed_together(monkeypatch):
+    """Short words in blocks, long ones by themselves, and fewer remembered than a call brings."""
+    with open(jobs.piece_model(), "rb") as file:
+        model = file.read()
+    machine, reference = pieces.PieceTransducer(model, max_words=2000), sentencepiece.SentencePieceProcessor(model_proto=model)
+    alone, one_by_one = [], machine._new_path
+    monkeypatch.setattr(machine, "_new_path", lambda word: alone.append(word) or one_by_one(word))
+    monkeypatch.setattr(pieces, "_BLOCK", 5000)
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choice("abcdeéßtheinrstou.,") for _ in range(rng.choice([1, 5, 9, 14])))
+    texts = [None, "", *(" ".join(word() for _ in range(rng.randint(1, 60))) for _ in range(300)), "ab" * 400, " \n \n"]
+    for _ in range(2):
+        ids, bounds = machine.encode_all(texts)
+        assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [reference.encode(t or "") for t in texts]
+    assert {len(w) for w in alone} <= {0, 1, 801}
+
+
 def test_personal_data_patterns():
     # Made-up addresses and numbers.
     text = "a.b@c.example, 10.0.0.7 and 999.1.1.1; 4111 1111 1111 1111 or +1 (202) 555-0143 token = \"7b52009b64fd0a2a49e6d8a939753077792b0554\""

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.llm.frames import saved
-from tickerlake.llm.pieces import compiled
+from tickerlake.llm.pieces import CHUNK_BYTES, compiled
 from tickerlake.llm.text import mix, text_chunks
 
 ID_TYPES = {"i16": np.dtype("<i2"), "i32": np.dtype("<i4")}  # by ending of the shard's name
@@ -79,8 +79,9 @@ def _encoded(documents: DataFrame, model_path: str) -> tuple[DataFrame, str]:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = compiled(shared.value)
-        for chunk in text_chunks(batches):
-            ids = [np.array([*machine.encode(text), end], stored).tobytes() for text in chunk["text"].to_pylist()]
+        for chunk in text_chunks(batches, limit=CHUNK_BYTES):
+            ids, bounds = machine.encode_all(chunk["text"].to_pylist())
+            ids = [np.append(ids[a:b], end).astype(stored).tobytes() for a, b in zip(bounds, bounds[1:])]
             yield pa.RecordBatch.from_arrays([chunk["doc_id"], pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     rows = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary")

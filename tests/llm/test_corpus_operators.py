@@ -169,6 +169,24 @@ def test_near_duplicates_in_a_band_of_one_template(spark):
     assert {(r.node, r.class_id) for r in found} == {(40, 40), (41, 40)}
 
 
+def test_profiles_tell_texts_of_one_template_apart():
+    """The bound never falls below what two texts share, and leaves out pairs well below the threshold."""
+    rng = random.Random(8)
+    template = [str(rng.random()) for _ in range(200)]
+    texts = pa.array([" ".join(template[:170] + [str(rng.random()) for _ in range(30)]) for _ in range(30)]
+                     + [" ".join(template[:199 - k]) for k in range(3)])
+    even = near_dedup.Frequencies(1000, np.ones(1 << near_dedup.SLOT_BITS))
+    grams, weights, bounds = near_dedup.weigh(texts, even)
+    sets = [dict(zip(grams[a:b].tolist(), weights[a:b].tolist())) for a, b in zip(bounds, bounds[1:])]
+    slots, left = near_dedup.profiles(texts, even), set()
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        most = np.minimum(slots[a], slots[b]).sum()
+        assert most >= sum(min(w, sets[b][g]) for g, w in sets[a].items() if g in sets[b]) - 1e-3
+        if most >= (slots[a].sum() + slots[b].sum()) * 0.8 / 1.8:
+            left.add((a, b))
+    assert {(30, 31), (30, 32), (31, 32)} <= left and len(left) < 50
+
+
 def test_benchmark_items_are_found_with_small_changes(spark):
     rng = random.Random(2)
     words = ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(2000)]

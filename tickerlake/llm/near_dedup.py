@@ -7,8 +7,9 @@ classes.
 
 Texts of the same words are one node from the start.  Within a band every text is first
 compared with one leader, which links most copies of a large group without listing its pairs.
-The texts of bands that are still mixed are then joined exactly: two texts above the threshold
-share one of their rarest shingles, so no link depends on which leaders were taken.
+In bands that are still mixed, texts of different classes are then compared pair by pair, so no link
+depends on which leaders were taken.  A profile of each text bounds what two texts can share, which
+leaves out most pairs below the threshold before their texts are read.
 
 Document frequencies of all texts are summed in a table of fixed size, which tells how common
 a shingle is to within a small share of the corpus at any size.  A shingle counts for less only
@@ -33,6 +34,7 @@ from tickerlake.llm.text import CHUNK_BYTES, mix, owner, shingles, text_chunks,
 
 SHINGLE = 5
 SLOT_BITS = 17
+PROFILE_SLOTS = 256
 _GRAM_BITS = 44
 
 _rng = np.random.default_rng(20)
@@ -137,25 +139,15 @@ def similarities(first: pa.Array, second: pa.Array, frequencies: Frequencies) ->
     return shared / (total - shared)
 
 
-def rarest(texts: pa.Array, frequencies: Frequencies, similarity: float) -> dict[str, np.ndarray]:
-    """The rarest shingles of each text, one of which any similar text must share.
+def profiles(texts: pa.Array, frequencies: Frequencies) -> np.ndarray:
+    """A row per text: the weight of its shingles by slot of their hash.
 
-    Shingles are taken in one order for all texts.  Two texts of at least the given similarity
-    have a shingle in common that is in the list of the heavier text and in the short list of
-    the lighter one: what follows either list weighs less than the two must share.  `after` is
-    the weight of all shingles of the text that come later in the order.
+    What two texts share in a slot is at most the lesser of their weights there, so the sum of
+    those is never less than what they share.
     """
     grams, weights, bounds = weigh(texts, frequencies)
-    text = owner(bounds)
-    order = np.lexsort((grams, -frequencies.rarity(grams), text))
-    grams, weights = grams[order], weights[order]
-    total = np.add.reduceat(weights, bounds[:-1])[text]
-    before = np.cumsum(weights) - weights
-    before -= before[bounds[:-1]][text]
-    share = before / total - 1e-6
-    out = {"text": text, "gram": grams.view(np.int64), "held": weights, "after": total - before - weights,
-           "weight": total, "short": share <= 1 - 2 * similarity / (1 + similarity)}
-    return {name: values[share <= 1 - similarity] for name, values in out.items()}
+    slot = owner(bounds) * PROFILE_SLOTS + (grams % np.uint64(PROFILE_SLOTS)).astype(np.int64)
+    return np.bincount(slot, weights, len(texts) * PROFILE_SLOTS).astype(np.float32).reshape(-1, PROFILE_SLOTS)
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -255,13 +247,14 @@ def _linked(member: DataFrame, texts: DataFrame, shared, similarity: float) -> D
             yield pa.RecordBatch.from_arrays([chunk["a"], chunk["b"], pa.array(alike >= similarity)],
                                              names=["a", "b", "linked"])
 
-    def list_rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         plain = zstandard.ZstdDecompressor()
         for chunk in text_chunks(batches, limit=CHUNK_BYTES // 4):
-            own = pa.array([plain.decompress(text).decode() for text in chunk["text"].to_pylist()], pa.string())
-            found = rarest(own, shared.value, similarity)
-            node = chunk["doc_id"].take(pa.array(found.pop("text")))
-            yield pa.RecordBatch.from_arrays([node, *map(pa.array, found.values())], names=["node", *found])
+            found = profiles(pa.array([plain.decompress(text).decode() for text in chunk["text"].to_pylist()], pa.string()),
+                             shared.value)
+            parts = pa.ListArray.from_arrays(np.arange(0, found.size + 1, PROFILE_SLOTS, dtype=np.int32), found.ravel())
+            yield pa.RecordBatch.from_arrays([chunk["doc_id"], pa.array(found.sum(axis=1, dtype=np.float64)), parts],
+                                             names=["node", "weight", "parts"])
 
     def check(pairs: DataFrame) -> DataFrame:
         return saved(pairs.join(texts.select(F.col("doc_id").alias("a"), "text"), "a")
@@ -275,19 +268,18 @@ def _linked(member: DataFrame, texts: DataFrame, shared, similarity: float) -> D
     classes = connected(links).select(F.col("a").alias("node"), F.col("label").alias("class_id"))
     known = member.join(classes, "node", "left").withColumn("class_id", F.coalesce("class_id", "node"))
     mixed = known.groupBy("key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low != high")
-    mixed = saved(known.join(mixed, "key").select("node", "class_id").distinct())
-    listed = saved(texts.join(mixed.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").mapInArrow(
-        list_rarest, "node long, gram long, held double, after double, weight double, short boolean")
-        .join(mixed, "node"))
-    # Counted at the first shingle that two texts share, in the common order, what they share is at
-    # most that shingle and all that follows it.  So pairs too far apart for that are left out at
-    # every shingle, and no link is lost.  This keeps a shingle that very many texts hold from
-    # joining them all.
-    most = F.least("heavy.held", "light.held") + F.least("heavy.after", "light.after")
-    needed = (F.col("heavy.weight") + F.col("light.weight")) * (similarity / (1 + similarity)) - 1e-6
-    pairs = listed.alias("heavy").join(listed.where("short").alias("light"), F.expr(
-        "heavy.gram = light.gram and heavy.class_id != light.class_id"
-        " and (heavy.weight, heavy.node) > (light.weight, light.node)") & (most >= needed)
-    ).select(F.greatest("heavy.node", "light.node").alias("a"), F.least("heavy.node", "light.node").alias("b")).distinct()
+    mixed = known.join(mixed.select("key"), "key").groupBy("node", "class_id").agg(F.collect_set("key").alias("keys"))
+    mixed = saved(mixed)
+    profiled = texts.join(mixed.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").mapInArrow(
+        profile, "node long, weight double, parts array<float>")
+    listed = saved(mixed.join(profiled, "node")).withColumn("key", F.explode("keys"))
+    # A pair is listed once, in the first band that it shares.
+    most = F.aggregate(F.zip_with("one.parts", "other.parts", lambda a, b: F.least(a, b)), F.lit(0.0),
+                       lambda total, part: total + part)
+    needed = (F.col("one.weight") + F.col("other.weight")) * (similarity / (1 + similarity) * (1 - 1e-6))
+    pairs = listed.alias("one").join(listed.alias("other"), F.expr(
+        "one.key = other.key and one.node > other.node and one.class_id != other.class_id"
+        " and one.key = array_min(array_intersect(one.keys, other.keys))") & (most >= needed)
+    ).select(F.col("one.node").alias("a"), F.col("other.node").alias("b"))
     more = check(pairs.join(tried, ["a", "b"], "left_anti")).where("linked").select("a", "b")
     return connected(links.unionByName(more)).select(F.col("a").alias("node"), F.col("label").alias("class_id"))

@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -105,6 +106,19 @@ def test_repeated_passages_match_brute_force(spark):
     assert got == brute_repeats(texts, 100)
 
 
+def test_stretches_take_little_memory_and_short_rows():
+    """40,000 texts of made-up bytes: what a task holds must not grow with its share of the corpus."""
+    draw = random.Random(5)
+    texts = [draw.randbytes(300).hex() for _ in range(40_000)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": [t.encode() for t in texts]})
+    tracemalloc.start()
+    longest = max(len(row.as_py() or b"") for out in repeats.packed_stretches(iter([batch]), 100, 1)
+                  for column in ("first", "again") for row in out[column])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert longest < 1 << 20 and peak < 100 << 20
+
+
 def test_near_duplicates_match_brute_force(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     sets = {}

@@ -32,8 +32,12 @@ GRAM = 32
 _BASE = 0x9E3779B97F4A7C15
 _VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 _PLACE = 26  # bits of a position, so that the first of equal grams counts in texts up to 64 MB
-_CHUNK = 2 << 20
-_BUCKET_BYTES = 32 << 20
+# A task holds a few dozen bytes for each byte of a chunk, and for each stretch until it is sent on.
+_CHUNK = 1 << 18
+_HELD = 500_000
+_PIECE = 1 << 14  # stretches in one row of the shuffle, so that rows stay under 1 MB
+_BUCKET_BYTES = 8 << 20
+_SCANNED = 1 << 18  # bytes in one suffix array, unless one core has more
 
 _STRETCH = np.dtype([("core", "<u8"), ("all", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("windows", "<u1")])
 
@@ -205,6 +209,40 @@ def _spans(rows: np.ndarray, length: int, core: bool) -> pa.RecordBatch:
 _SPAN = "doc_id long, start long, end long, core long"
 
 
+def packed_stretches(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Stretches of the texts in compressed pieces: the first of each content by bucket of its core, and repeats."""
+    held, count = [], 0
+
+    def packed() -> Iterator[tuple]:
+        squeeze = zstandard.ZstdCompressor(level=1)
+        first, again = _settle(np.concatenate(held))
+        bucket = (first["core"] >> np.uint64(8)) % np.uint64(buckets)
+        order = np.lexsort((first["start"], first["doc"], bucket))
+        first, bucket = first[order], bucket[order]
+        edges = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
+        for k in np.flatnonzero(np.diff(edges)):
+            for at in range(edges[k], edges[k + 1], _PIECE):
+                yield (int(k), squeeze.compress(_columns(first[at:min(at + _PIECE, edges[k + 1])])), None)
+        for at in range(0, len(again), _PIECE):
+            yield (int(again["doc"][at]) % buckets, None, squeeze.compress(_columns(again[at:at + _PIECE])))
+
+    def batch() -> pa.RecordBatch:
+        rows = list(packed())
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
+            pa.int64(), pa.binary(), pa.binary()))], names=["bucket", "first", "again"])
+
+    for chunk in text_chunks(batches, limit=_CHUNK):
+        found = stretches([t or b"" for t in chunk["text"].to_pylist()], chunk["doc_id"].to_numpy(), length)
+        if len(found):
+            held.append(found)
+            count += len(found)
+        if count > _HELD:
+            yield batch()
+            held, count = [], 0
+    if held:
+        yield batch()
+
+
 def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
     """One row per document: doc_id, n_bytes, n_removed, n_spans, kept_sha256 and kept_text.
 
@@ -218,37 +256,6 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
     size = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, -(-size // _BUCKET_BYTES))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, count = [], 0
-
-        def packed() -> Iterator[pa.RecordBatch]:
-            squeeze = zstandard.ZstdCompressor(level=1)
-            first, again = _settle(np.concatenate(held))
-            bucket = (first["core"] >> np.uint64(8)) % np.uint64(buckets)
-            order = np.lexsort((first["start"], first["doc"], bucket))
-            first, bucket = first[order], bucket[order]
-            edges = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
-            for k in np.flatnonzero(np.diff(edges)):
-                yield (int(k), squeeze.compress(_columns(first[edges[k]:edges[k + 1]])), None)
-            if len(again):
-                yield (int(again["doc"][0]) % buckets, None, squeeze.compress(_columns(again)))
-
-        def batch() -> pa.RecordBatch:
-            rows = list(packed())
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
-                pa.int64(), pa.binary(), pa.binary()))], names=["bucket", "first", "again"])
-
-        for chunk in text_chunks(batches, limit=_CHUNK):
-            found = stretches([t or b"" for t in chunk["text"].to_pylist()], chunk["doc_id"].to_numpy(), length)
-            if len(found):
-                held.append(found)
-                count += len(found)
-            if count > 1_500_000:
-                yield batch()
-                held, count = [], 0
-        if held:
-            yield batch()
-
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, current, plain = [], None, zstandard.ZstdDecompressor()
 
@@ -273,7 +280,8 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
                     held.append(_rows(plain.decompress(first)))
         yield from finish()
 
-    spans = written(named.mapInArrow(cut, "bucket long, first binary, again binary")
+    spans = written(named.mapInArrow(lambda batches: packed_stretches(batches, length, buckets),
+                                     "bucket long, first binary, again binary")
                   .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(settle, _SPAN), "repeat_spans")
 
     def with_text(found: DataFrame, how: str) -> DataFrame:
@@ -284,7 +292,7 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         plain = zstandard.ZstdDecompressor()
-        for batch in batches:
+        for batch in text_chunks(batches):
             rows = {"core": [], "doc_id": [], "start": [], "part": []}
             for doc_id, text, spans, cores in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "spans", "cores"))):
                 text = plain.decompress(text)
@@ -308,7 +316,7 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
 
         for batch in batches:
             for core, *part in zip(*(batch[c].to_pylist() for c in ("core", "doc_id", "start", "part"))):
-                if core != last and count > 1 << 20:  # parts of one core stay together
+                if core != last and count > _SCANNED:  # parts of one core stay together
                     yield finish()
                     held, count = set(), 0
                 last = core
@@ -323,7 +331,7 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         plain = zstandard.ZstdDecompressor()
-        for batch in batches:
+        for batch in text_chunks(batches):
             rows = []
             for doc_id, text, found in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "spans"))):
                 text, at, kept, removed = plain.decompress(text), 0, [], 0
@@ -357,7 +365,7 @@ def _rows(data: bytes) -> np.ndarray:
 
 def _squeezed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     squeeze = zstandard.ZstdCompressor(level=3)
-    for batch in batches:
+    for batch in text_chunks(batches):
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], pa.array([squeeze.compress(t or b"") for t in batch["text"].to_pylist()], pa.binary())],
             names=["doc_id", "text"])

@@ -259,6 +259,19 @@ def test_new_words_of_many_texts_are_composed_together(monkeypatch):
     assert {len(w) for w in alone} <= {0, 1, 801}
 
 
+def test_new_words_take_little_memory():
+    """Made-up words, nearly all of them new: the arrays for composing them must stay small."""
+    draw = random.Random(6)
+    text = " ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(60_000))
+    with open(jobs.piece_model(), "rb") as file:
+        machine = pieces.PieceTransducer(file.read())
+    tracemalloc.start()
+    ids = machine.encode(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert machine.decode(ids) == text and peak < 70 << 20
+
+
 def test_personal_data_patterns():
     # Made-up addresses and numbers.
     text = "a.b@c.example, 10.0.0.7 and 999.1.1.1; 4111 1111 1111 1111 or +1 (202) 555-0143 token = \"7b52009b64fd0a2a49e6d8a939753077792b0554\""

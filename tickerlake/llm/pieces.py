@@ -31,8 +31,8 @@ from tickerlake.llm.text import mix, text_chunks
 MARK = "▁"
 PACKED = np.dtype("<i4")
 _LONG = 64  # characters; longer words are composed one by one
-_BLOCK = 1 << 18  # characters composed together
-CHUNK_BYTES = 1 << 22  # of text encoded together: the more, the fewer words are looked up again
+_BLOCK = 1 << 16  # characters composed together
+CHUNK_BYTES = 1 << 20  # of text encoded together: the more, the fewer words are looked up again
 _NONE = -2  # no path reaches this place
 _START = -1  # before the first piece, and after a character spelled in bytes
 _UNITS = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
@@ -53,7 +53,7 @@ class _Numbers:
     """Numbers by non-negative 64-bit key, looked up and added by whole arrays."""
 
     def __init__(self) -> None:
-        self._count, self._keys, self._values = 0, np.full(1 << 16, -1), np.zeros(1 << 16, np.int64)
+        self._count, self._keys, self._values = 0, np.full(1 << 16, -1), np.zeros(1 << 16, np.int32)
 
     def _slots(self, keys: np.ndarray) -> np.ndarray:
         """The slot that holds each key, or the free one where its search ends."""
@@ -69,16 +69,16 @@ class _Numbers:
     def get(self, keys: np.ndarray) -> np.ndarray:
         """The number of each key, -1 where there is none."""
         slots = self._slots(keys)
-        return np.where(self._keys[slots] == keys, self._values[slots], -1)
+        return np.where(self._keys[slots] == keys, self._values[slots], np.int64(-1))
 
     def add(self, keys: np.ndarray, values: np.ndarray) -> None:
         """Add keys that are new and distinct."""
         self._count += len(keys)
-        if 3 * self._count > len(self._keys):
+        if 2 * self._count > len(self._keys):
             held = self._keys >= 0
             keys, values = np.append(self._keys[held], keys), np.append(self._values[held], values)
-            size = 1 << (6 * self._count).bit_length()
-            self._keys, self._values = np.full(size, -1), np.zeros(size, np.int64)
+            size = 1 << (2 * self._count).bit_length()
+            self._keys, self._values = np.full(size, -1), np.zeros(size, np.int32)
         while len(keys):  # of keys that meet in a free slot one stays, and the others search on
             slots = self._slots(keys)
             self._keys[slots] = keys
@@ -90,7 +90,7 @@ class _Numbers:
 class PieceTransducer:
     """Encodes and decodes with the vocabulary of a serialised SentencePiece BPE model."""
 
-    def __init__(self, model: bytes, max_words: int = 800_000):
+    def __init__(self, model: bytes, max_words: int = 400_000):
         """`max_words` bounds the paths that are remembered; when full, they start afresh."""
         reader = sentencepiece.SentencePieceProcessor(model_proto=model)
         names = [reader.id_to_piece(i) for i in range(reader.vocab_size())]

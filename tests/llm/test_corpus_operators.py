@@ -183,6 +183,33 @@ def test_near_duplicates_in_a_band_of_one_template(spark):
     assert {(r.node, r.class_id) for r in found} == {(40, 40), (41, 40)}
 
 
+def test_a_group_unlike_its_first_text_is_not_compared_pair_by_pair(spark, monkeypatch):
+    rng = random.Random(9)
+    template = [str(rng.random()) for _ in range(200)]
+
+    def changed(run):
+        at = rng.randrange(200 - run)
+        return " ".join([*template[:at], *(str(rng.random()) for _ in range(run)), *template[at + run:]])
+
+    docs = documents(spark, [changed(25), *(changed(4) for _ in range(60))])
+    member = docs.selectExpr("doc_id as node", "1L as key")
+    shared = spark.sparkContext.broadcast(near_dedup.document_frequencies(docs))
+    packed = docs.mapInArrow(near_dedup._squeezed, "doc_id long, text binary")
+    compared, save = [], near_dedup.saved
+
+    def counted(rows):
+        kept = save(rows)
+        if "linked" in rows.columns:
+            compared.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(near_dedup, "saved", counted)
+    shared_folder(spark)
+    found = {r.node: r.class_id for r in near_dedup._linked(member, packed, shared, 0.8).collect()}
+    assert found == dict.fromkeys(range(1, 61), 1)
+    assert sum(compared) < 4 * 61
+
+
 def test_profiles_tell_texts_of_one_template_apart():
     """The bound never falls below what two texts share, and leaves out pairs well below the threshold."""
     rng = random.Random(8)

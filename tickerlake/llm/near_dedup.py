@@ -7,8 +7,9 @@ classes.
 
 Texts of the same words are one node from the start.  Within a band every text is first
 compared with one leader, which links most copies of a large group without listing its pairs.
-In bands that are still mixed, texts of different classes are then compared pair by pair, so no link
-depends on which leaders were taken.  A profile of each text bounds what two texts can share, which
+In bands that are still mixed, texts outside the largest class are compared with several leaders of
+it, and only texts of classes that are still different then pair by pair, so no link depends on which
+leaders were taken.  A profile of each text bounds what two texts can share, which
 leaves out most pairs below the threshold before their texts are read.
 
 Document frequencies of all texts are summed in a table of fixed size, which tells how common
@@ -35,6 +36,8 @@ from tickerlake.llm.text import CHUNK_BYTES, mix, owner, shingles, text_chunks,
 SHINGLE = 5
 SLOT_BITS = 17
 PROFILE_SLOTS = 256
+LEADERS = 8
+LEADER_TURNS = 2
 _GRAM_BITS = 44
 
 _rng = np.random.default_rng(20)
@@ -264,22 +267,55 @@ def _linked(member: DataFrame, texts: DataFrame, shared, similarity: float) -> D
     leaders = member.groupBy("key").agg(F.min("node").alias("leader"))
     tried = check(member.join(leaders, "key").where("node != leader")
                   .select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct())
-    links = tried.where("linked").select("a", "b")
-    classes = connected(links).select(F.col("a").alias("node"), F.col("label").alias("class_id"))
-    known = member.join(classes, "node", "left").withColumn("class_id", F.coalesce("class_id", "node"))
+    classes = _merged(member.select("node", F.col("node").alias("class_id")).distinct(), tried)
+    known = member.join(classes, "node")
     mixed = known.groupBy("key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low != high")
-    mixed = known.join(mixed.select("key"), "key").groupBy("node", "class_id").agg(F.collect_set("key").alias("keys"))
-    mixed = saved(mixed)
+    mixed = saved(known.join(mixed.select("key"), "key").groupBy("node").agg(F.collect_set("key").alias("keys")))
     profiled = texts.join(mixed.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").mapInArrow(
         profile, "node long, weight double, parts array<float>")
-    listed = saved(mixed.join(profiled, "node")).withColumn("key", F.explode("keys"))
-    # A pair is listed once, in the first band that it shares.
+    profiled = saved(mixed.join(profiled, "node"))
+
     most = F.aggregate(F.zip_with("one.parts", "other.parts", lambda a, b: F.least(a, b)), F.lit(0.0),
                        lambda total, part: total + part)
     needed = (F.col("one.weight") + F.col("other.weight")) * (similarity / (1 + similarity) * (1 - 1e-6))
+    near = (F.least("one.weight", "other.weight") >= needed) & (most >= needed)
+
+    for turn in range(LEADER_TURNS):
+        listed = profiled.join(classes, "node").withColumn("key", F.explode("keys"))
+        pairs = listed.alias("one").join(_band_leaders(listed, turn).alias("other"), F.expr(
+            "one.key = other.key and one.class_id != other.class_id") & near
+        ).select(F.col("one.node").alias("a"), F.col("other.node").alias("b")).distinct()
+        classes = _merged(classes, check(pairs.join(tried, ["a", "b"], "left_anti")))
+
+    listed = profiled.join(classes, "node").withColumn("key", F.explode("keys"))
+    # A pair is listed once, in the first band that it shares.
     pairs = listed.alias("one").join(listed.alias("other"), F.expr(
         "one.key = other.key and one.node > other.node and one.class_id != other.class_id"
-        " and one.key = array_min(array_intersect(one.keys, other.keys))") & (most >= needed)
+        " and one.key = array_min(array_intersect(one.keys, other.keys))") & near
     ).select(F.col("one.node").alias("a"), F.col("other.node").alias("b"))
-    more = check(pairs.join(tried, ["a", "b"], "left_anti")).where("linked").select("a", "b")
-    return connected(links.unionByName(more)).select(F.col("a").alias("node"), F.col("label").alias("class_id"))
+    classes = _merged(classes, check(pairs.join(tried, ["a", "b"], "left_anti")))
+    several = classes.where("node != class_id").select("class_id").distinct()
+    return classes.join(several, "class_id", "left_semi").select("node", "class_id")
+
+
+def _band_leaders(listed: DataFrame, turn: int) -> DataFrame:
+    """Up to LEADERS rows of each band (key), from the class that has most texts there, others each turn.
+
+    A text that is not like the first leader of a large group is like some of these, so it joins the
+    group without being compared with all of it.
+    """
+    order = F.xxhash64(F.lit(turn), "key", "node")
+    lots = listed.groupBy("key", "class_id", F.pmod(order, F.lit(LEADERS)).alias("lot")).agg(
+        F.count("*").alias("n"), F.min_by("node", order).alias("leader"))
+    largest = lots.groupBy("key", "class_id").agg(F.sum("n").alias("n"), F.collect_list("leader").alias("leaders")).groupBy(
+        "key").agg(F.max_by("leaders", F.struct("n", "class_id")).alias("leaders"))
+    return listed.join(largest.select("key", F.explode("leaders").alias("node")), ["key", "node"], "left_semi")
+
+
+def _merged(classes: DataFrame, compared: DataFrame) -> DataFrame:
+    """`classes` (node, class_id) after the links among `compared` pairs have joined some of them."""
+    side = lambda c: classes.select(F.col("node").alias(c), F.col("class_id").alias(f"class_{c}"))
+    links = compared.where("linked").join(side("a"), "a").join(side("b"), "b").select(
+        F.col("class_a").alias("a"), F.col("class_b").alias("b"))
+    joined = connected(links).select(F.col("a").alias("class_id"), "label")
+    return saved(classes.join(joined, "class_id", "left").select("node", F.coalesce("label", "class_id").alias("class_id")))
